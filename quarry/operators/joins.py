@@ -1,0 +1,26 @@
+"""Join helpers that keep a broadcast behind an explicit size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest number of rows a derived lookup table may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_lookup(big: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how: str = "inner",
+                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to a derived lookup table, broadcasting it only when it is proven small.
+
+    The lookup is persisted and its rows counted first (a cheap pass over an already-aggregated
+    table). Within the limit it is broadcast, so ``big`` is never shuffled; beyond it the join
+    falls back to a shuffle join, where adaptive execution splits skewed keys.
+    """
+    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = lookup.limit(max_broadcast_rows + 1).count()
+    side = F.broadcast(lookup) if rows <= max_broadcast_rows else lookup
+    return big.join(side, on=on, how=how)
