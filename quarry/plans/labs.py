@@ -187,11 +187,16 @@ def cluster_plot_data_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lab_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Parse the ``lab_lines`` table of ``tables_dir``; see :func:`ingest_lab_lines`."""
+    return ingest_lab_lines(load_table(spark, tables_dir, LAB_TABLE), out_dir)
+
+
+def ingest_lab_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse the exports, write ``valid`` and ``rejected`` lines, return a per-file summary.
 
     Fails with ``ValueError`` when no line at all is valid.
     """
-    classified = classified_lines(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = labs.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     summary = labs.file_summary(classified).persist(StorageLevel.MEMORY_AND_DISK)
     total_valid = summary.agg(F.sum("valid_rows")).first()[0] or 0
     if total_valid == 0:
@@ -216,3 +221,140 @@ def kidney_cluster_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     plots.write.mode("overwrite").parquet(f"{out_dir}/plot_data")
     scores.write.mode("overwrite").parquet(f"{out_dir}/silhouettes")
     return spark.read.parquet(f"{out_dir}/silhouettes")
+
+
+# DuckDB statements of the results above, over the raw ``lab_lines`` table.
+
+#: Classified lines: header per file, ';'-fields, both values parsed when finite decimals.
+CLASSIFIED_LINES_CTE = r"""
+WITH heads AS (
+  SELECT file_name, min(line_no) AS head_no FROM lab_lines GROUP BY file_name),
+split_lines AS (
+  SELECT l.line_id, l.file_name, l.line_no, l.line_no = h.head_no AS is_header,
+         string_split(l.line, ';') AS parts
+  FROM lab_lines l JOIN heads h ON l.file_name = h.file_name),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(parts[1]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(parts[1]) AS DOUBLE) END AS v1,
+    CASE WHEN regexp_full_match(trim(parts[2]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(parts[2]) AS DOUBLE) END AS v2
+  FROM split_lines),
+kinds AS (
+  SELECT *,
+    CASE WHEN is_header THEN 'header'
+         WHEN len(parts) < 2 THEN 'short'
+         WHEN isfinite(v1) AND isfinite(v2) THEN 'valid'
+         ELSE 'unparsable' END AS kind
+  FROM typed),
+valid AS (
+  SELECT line_id, file_name, line_no, v1 AS creatinine, v2 AS hco3 FROM kinds WHERE kind = 'valid')
+"""
+
+
+def _normalised_cte(limit: int | None) -> str:
+    used = (f"SELECT * FROM valid ORDER BY file_name, line_no LIMIT {limit}" if limit
+            else "SELECT * FROM valid")
+    return CLASSIFIED_LINES_CTE + f""",
+used AS ({used}),
+rng AS (SELECT min(creatinine) AS lo0, max(creatinine) AS hi0, min(hco3) AS lo1, max(hco3) AS hi1
+        FROM used),
+pts AS (
+  SELECT line_id,
+         greatest(0.0, least(1.0, (creatinine - lo0) / (hi0 - lo0 + 1e-10))) AS f0,
+         greatest(0.0, least(1.0, (hco3 - lo1) / (hi1 - lo1 + 1e-10))) AS f1
+  FROM used, rng),
+dists AS (
+  SELECT *, sqrt((f0 - 0.2) ^ 2 + (f1 - 0.2) ^ 2) AS d0, sqrt((f0 - 0.8) ^ 2 + (f1 - 0.3) ^ 2) AS d1,
+         sqrt((f0 - 0.5) ^ 2 + (f1 - 0.8) ^ 2) AS d2
+  FROM pts),
+assigned AS (
+  SELECT line_id, f0, f1,
+         CASE WHEN d0 <= d1 AND d0 <= d2 THEN 0 WHEN d1 <= d2 THEN 1 ELSE 2 END AS cluster_id,
+         CASE WHEN d0 <= d1 AND d0 <= d2 THEN d0 WHEN d1 <= d2 THEN d1 ELSE d2 END AS distance
+  FROM dists)
+"""
+
+
+def _silhouette_cte(limit: int) -> str:
+    return _normalised_cte(limit) + """,
+ids AS (SELECT * FROM (VALUES (0), (1), (2)) t(cluster_id)),
+sizes AS (SELECT ids.cluster_id, count(a.line_id) AS size
+          FROM ids LEFT JOIN assigned a ON a.cluster_id = ids.cluster_id GROUP BY ids.cluster_id),
+sums AS (
+  SELECT p.line_id, q.cluster_id, sum(sqrt((p.f0 - q.f0) ^ 2 + (p.f1 - q.f1) ^ 2)) AS total
+  FROM assigned p JOIN assigned q ON true GROUP BY p.line_id, q.cluster_id),
+means AS (
+  SELECT p.line_id, p.cluster_id AS own, s.cluster_id,
+         CASE WHEN s.size = 0 THEN 0.0 ELSE coalesce(m.total, 0.0) / s.size END AS mean_distance
+  FROM assigned p CROSS JOIN sizes s
+  LEFT JOIN sums m ON m.line_id = p.line_id AND m.cluster_id = s.cluster_id),
+scored AS (
+  SELECT line_id, own AS cluster_id,
+         max(CASE WHEN cluster_id = own THEN mean_distance END) AS a,
+         min(CASE WHEN cluster_id <> own THEN mean_distance END) AS b
+  FROM means GROUP BY line_id, own)
+"""
+
+
+#: Valid lab measurements.
+CSV_TOLERANT_SCAN_SQL = CLASSIFIED_LINES_CTE + """
+SELECT line_id, file_name, line_no, creatinine, hco3 FROM valid
+"""
+
+#: Lines that are neither header nor valid, with their raw fields.
+CSV_REJECTED_ROWS_SQL = CLASSIFIED_LINES_CTE + """
+SELECT line_id, file_name, line_no, kind AS reason, array_to_string(parts, ',') AS fields
+FROM kinds WHERE kind IN ('short', 'unparsable')
+"""
+
+#: The first 1000 valid lines in file order.
+FIRST_N_VALID_SQL = CLASSIFIED_LINES_CTE + """
+SELECT line_id, file_name, line_no, creatinine, hco3 FROM valid
+ORDER BY file_name, line_no LIMIT 1000
+"""
+
+#: Feature minimum and maximum over all valid lines.
+FEATURE_RANGES_SQL = CLASSIFIED_LINES_CTE + """
+SELECT 'creatinine' AS feature, min(creatinine) AS min_value, max(creatinine) AS max_value FROM valid
+UNION ALL
+SELECT 'hco3', min(hco3), max(hco3) FROM valid
+"""
+
+#: Both features scaled over all valid lines.
+MINMAX_NORMALIZE_SQL = _normalised_cte(None) + """
+SELECT line_id, f0, f1 FROM pts
+"""
+
+#: Nearest fixed centre of every normalised valid line.
+NEAREST_CENTROID_SQL = _normalised_cte(None) + """
+SELECT line_id, cluster_id, distance FROM assigned
+"""
+
+#: Size and mean of every non-empty fixed-centre cluster.
+CLUSTER_CENTROIDS_SQL = _normalised_cte(None) + """
+SELECT cluster_id, count(*) AS size, avg(f0) AS c0, avg(f1) AS c1 FROM assigned GROUP BY cluster_id
+"""
+
+#: Mean distance of each of the first 5000 points to each cluster.
+CLUSTER_MEAN_DISTANCE_SQL = _silhouette_cte(SILHOUETTE_SAMPLE) + """
+SELECT line_id, cluster_id, mean_distance FROM means
+"""
+
+#: Silhouette of each of the first 5000 points.
+SILHOUETTE_POINTS_SQL = _silhouette_cte(SILHOUETTE_SAMPLE) + """
+SELECT line_id, cluster_id, a, b, (b - a) / greatest(a, b, 1e-10) AS s FROM scored
+"""
+
+#: Mean silhouette of the first 5000 points.
+SILHOUETTE_SCORE_SQL = _silhouette_cte(SILHOUETTE_SAMPLE) + """
+SELECT count(*) AS n, avg((b - a) / greatest(a, b, 1e-10)) AS silhouette FROM scored
+"""
+
+#: Per-file line counts of the ingest job.
+LAB_INGEST_SQL = CLASSIFIED_LINES_CTE + """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'valid') AS valid_rows,
+       count(*) FILTER (WHERE kind = 'short') AS short_rows,
+       count(*) FILTER (WHERE kind = 'unparsable') AS unparsable_rows
+FROM kinds GROUP BY file_name
+"""
