@@ -358,3 +358,15 @@ SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'valid') AS v
        count(*) FILTER (WHERE kind = 'unparsable') AS unparsable_rows
 FROM kinds GROUP BY file_name
 """
+
+
+def lab_ingest_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the lab exports, writing valid and rejected lines to a fresh scratch folder."""
+    from quarry.session import scratch_path
+    return lab_ingest_job(spark, tables_dir, scratch_path(spark, "lab_ingest"))
+
+
+def kidney_cluster_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clustering sweep, writing its outputs to a fresh scratch folder."""
+    from quarry.session import scratch_path
+    return kidney_cluster_job(spark, tables_dir, scratch_path(spark, "kidney_clusters"))

@@ -153,3 +153,9 @@ def sales_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     log.info("rows before cleanup: %d, after: %d", before, after)
 
     return profile.withColumn("selected", F.col("column_name").isin(chosen)).orderBy("position")
+
+
+def sales_report_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole sales analysis, writing its reports to a fresh folder of the checkpoint dir."""
+    from quarry.session import scratch_path
+    return sales_report_job(spark, tables_dir, scratch_path(spark, "sales_report"))
