@@ -47,5 +47,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder name under the shared checkpoint folder for one run's files."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A fresh, unique folder name for one run's output files.
+
+    It lies under the shared checkpoint folder, or, where the cluster names none, under the
+    warehouse folder the cluster uses for tables.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_quarry_scratch"
+    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
