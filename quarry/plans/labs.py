@@ -142,35 +142,44 @@ def kmeans_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cluster_id", "c0", "c1", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
 
 
-def clustering_sweep(spark: SparkSession, valid: DataFrame, sizes=SWEEP_SIZES, ks=SWEEP_KS):
+def clustering_sweep(spark: SparkSession, valid: DataFrame, sizes=SWEEP_SIZES, ks=SWEEP_KS,
+                     parallelism: int = 9):
     """Fit and score every (N, k) on prefixes of ``valid``: returns (scores, centres, plot
     data) DataFrames.
 
-    The longest prefix is taken once and persisted; shorter prefixes are taken from it.
+    The longest prefix is taken once and persisted; shorter prefixes are taken from it. The
+    k-means fits are independent, so they are submitted from a thread pool and run as
+    concurrent Spark jobs; the silhouettes of all fits then run as one job.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if any(k < 2 for k in ks):
+        raise ValueError("the silhouette needs at least two clusters")
     longest = cl.first_n(valid, max(sizes), FILE_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
-    scores, centre_rows, plots = [], [], []
+    prefixes = {}
     for size in sizes:
-        prefix = cl.first_n(longest, size, FILE_ORDER)
-        points = normalised_points(prefix).persist(StorageLevel.MEMORY_AND_DISK)
-        n = points.count()
-        for k in ks:
-            if k < 2:
-                raise ValueError("the silhouette needs at least two clusters")
-            centres = cl.kmeans_centres(points, k)
-            assigned = cl.nearest_centre(points, centres)
-            score = cl.silhouette_score(cl.silhouette_points(assigned, k))
-            scores.append(score.select(F.lit(n).cast("int").alias("n"), F.lit(k).alias("k"),
-                                       "silhouette"))
-            table = cl.centres_table(spark, centres)
-            centre_rows.append(table.select(F.lit(n).cast("int").alias("n"),
-                                            F.lit(k).alias("k"), "cluster_id", "c0", "c1"))
-            plots.append(points.select(F.lit(n).cast("int").alias("n"), F.lit(k).alias("k"),
-                                       F.lit("points").alias("series"),
-                                       F.col("f0").alias("x"), F.col("f1").alias("y")))
-            plots.append(table.select(F.lit(n).cast("int").alias("n"), F.lit(k).alias("k"),
-                                      F.lit("centres").alias("series"),
-                                      F.col("c0").alias("x"), F.col("c1").alias("y")))
+        points = normalised_points(cl.first_n(longest, size, FILE_ORDER)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        prefixes[size] = (points, points.count())
+    runs = [(size, k) for size in sizes for k in ks]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(runs)))) as pool:
+        fitted = list(pool.map(lambda run: cl.kmeans_centres(prefixes[run[0]][0], run[1]), runs))
+    scores, centre_rows, plots = [], [], []
+    for (size, k), centres in zip(runs, fitted):
+        points, n = prefixes[size]
+        assigned = cl.nearest_centre(points, centres)
+        score = cl.silhouette_score(cl.silhouette_points(assigned, k))
+        scores.append(score.select(F.lit(n).cast("int").alias("n"), F.lit(k).alias("k"),
+                                   "silhouette"))
+        table = cl.centres_table(spark, centres)
+        centre_rows.append(table.select(F.lit(n).cast("int").alias("n"),
+                                        F.lit(k).alias("k"), "cluster_id", "c0", "c1"))
+        plots.append(points.select(F.lit(n).cast("int").alias("n"), F.lit(k).alias("k"),
+                                   F.lit("points").alias("series"),
+                                   F.col("f0").alias("x"), F.col("f1").alias("y")))
+        plots.append(table.select(F.lit(n).cast("int").alias("n"), F.lit(k).alias("k"),
+                                  F.lit("centres").alias("series"),
+                                  F.col("c0").alias("x"), F.col("c1").alias("y")))
     return _union(scores), _union(centre_rows), _union(plots)
 
 
