@@ -113,6 +113,10 @@ def _member_sets(members: DataFrame, features: Sequence[str], k: int,
     sizes = {int(r["cluster_id"]): int(r["size"]) for r in
              members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size")).collect()}
     coords = [col_of(c).cast("double").alias(f"p{i}") for i, c in enumerate(features)]
+    if limit is None and sum(sizes.values()) > EXACT_MEMBER_LIMIT:
+        raise ValueError(
+            f"{sum(sizes.values())} members exceed the exact limit of {EXACT_MEMBER_LIMIT}; "
+            "pass reference_limit to score against a seeded sample of each cluster")
     if limit is None:
         chosen = members.select(F.col("cluster_id").cast("int").alias("cluster_id"), *coords)
     else:
@@ -134,6 +138,8 @@ def _member_sets(members: DataFrame, features: Sequence[str], k: int,
     return {cid: sizes.get(cid, 0) for cid in range(k)}, refs
 
 
+#: Largest member set the exact mean distances accept; beyond it pass ``reference_limit``.
+EXACT_MEMBER_LIMIT = 200_000
 #: Largest probe-by-reference block evaluated at once (doubles), to bound task memory.
 DISTANCE_BLOCK = 2_000_000
 

@@ -126,3 +126,27 @@ def test_lab_ingest_fails_without_valid_lines(spark, scratch, tmp_path):
     lines = lines_frame(spark, ["h;h", "x;y", "7"])
     with pytest.raises(ValueError, match="no lab line"):
         labs.ingest_lab_lines(lines, scratch)
+
+
+def test_kidney_cluster_job_laws(spark, sf001, scratch):
+    valid = labs.measurements(spark, sf001).count()
+    rows = labs.kidney_cluster_job(spark, sf001, scratch).collect()
+    assert sorted((r.n, r.k) for r in rows) == sorted(
+        (min(n, valid), k) for n in labs.SWEEP_SIZES for k in labs.SWEEP_KS)
+    assert all(-1 <= r.silhouette <= 1 for r in rows)
+    centres = spark.read.parquet(f"{scratch}/centres")
+    assert centres.count() == sum(labs.SWEEP_KS) * len(labs.SWEEP_SIZES)
+    plot = spark.read.parquet(f"{scratch}/plot_data")
+    points = plot.filter("series = 'points'").groupBy("n", "k").count().collect()
+    assert all(r["count"] == r.n for r in points)
+    assert plot.filter("series = 'centres' AND (x < 0 OR x > 1 OR y < 0 OR y > 1)").count() == 0
+    assert spark.read.parquet(f"{scratch}/rejected").count() > 0
+
+
+def test_exact_distances_refuse_unbounded_member_sets(spark, monkeypatch):
+    monkeypatch.setattr(cl, "EXACT_MEMBER_LIMIT", 3)
+    pts = spark.createDataFrame([(i, 0.1 * i, 0.0, i % 2) for i in range(5)],
+                                "line_id long, f0 double, f1 double, cluster_id int")
+    with pytest.raises(ValueError, match="reference_limit"):
+        cl.silhouette_points(pts, 2)
+    assert cl.silhouette_points(pts, 2, reference_limit=10).count() == 5
