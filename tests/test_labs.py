@@ -138,7 +138,9 @@ def test_kidney_cluster_job_laws(spark, sf001, scratch):
     assert centres.count() == sum(labs.SWEEP_KS) * len(labs.SWEEP_SIZES)
     plot = spark.read.parquet(f"{scratch}/plot_data")
     points = plot.filter("series = 'points'").groupBy("n", "k").count().collect()
-    assert all(r["count"] == r.n for r in points)
+    # Sample sizes above the number of valid lines all use every line, so their n coincide.
+    repeats = {n: sum(min(size, valid) == n for size in labs.SWEEP_SIZES) for n in (r.n for r in points)}
+    assert all(r["count"] == r.n * repeats[r.n] for r in points)
     assert plot.filter("series = 'centres' AND (x < 0 OR x > 1 OR y < 0 OR y > 1)").count() == 0
     assert spark.read.parquet(f"{scratch}/rejected").count() > 0
 
