@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from quarry.functions import clamp, col_of
+from quarry.session import ship_code_by_value
 
 #: Added to a feature's range so a constant feature maps to 0 and the maximum stays below 1.
 NORMALISE_EPSILON = 1e-10
@@ -198,6 +199,7 @@ def mean_distance_to_clusters(probes: DataFrame, members: DataFrame, k: int,
     # Probe sets are bounded (a prefix or a sample), so spreading them over every core is a
     # cheap round-robin shuffle that parallelises the quadratic work.
     spread = rows.repartition(spark.sparkContext.defaultParallelism)
+    ship_code_by_value()
     return spread.mapInPandas(
         lambda it: _mean_distance_batches(it, refs_bc, k, dims, passthrough), out_schema)
 

@@ -32,6 +32,18 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
     return builder.getOrCreate()
 
 
+def ship_code_by_value() -> None:
+    """Send this package's functions to Python workers by value rather than by module name.
+
+    Tasks that run Python (``mapInPandas``) then work on executors where the package is not
+    installed or not on the path, without a separate ``--py-files`` upload.
+    """
+    import quarry
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(quarry)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
