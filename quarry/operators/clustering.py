@@ -102,41 +102,49 @@ def cluster_centroids(assigned: DataFrame, features: Sequence[str] = ("f0", "f1"
     )
 
 
-def _member_sets(members: DataFrame, features: Sequence[str], k: int,
-                 limit: int | None) -> tuple[dict[int, int], dict[int, "np.ndarray"]]:
-    """Per cluster id 0..k-1: full size and the (possibly sampled) member positions.
+#: Name of the internal column that tells apart independent clusterings scored together.
+RUN = "_run"
 
-    Only the bounded reference sets reach the driver: the whole member set when the caller
-    bounds it (a prefix of the points), else at most ``limit`` members per cluster.
-    """
-    import numpy as np
 
-    sizes = {int(r["cluster_id"]): int(r["size"]) for r in
-             members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size")).collect()}
+def _member_sets(members: DataFrame, features: Sequence[str], ks: dict[int, int],
+                 limit: int | None) -> dict[tuple[int, int], "np.ndarray"]:
+    """Member positions per ``(run, cluster id)``, for cluster ids 0..k-1 of every run.
+
+    Only bounded reference sets reach the driver: the whole member set when the caller bounds
+    it (prefixes of the points), else a seeded uniform sample of at most ``limit`` members per
+    cluster. ``members`` carries ``_run``, ``cluster_id`` and, with a limit, the hash ``_u``.
+    """
     coords = [col_of(c).cast("double").alias(f"p{i}") for i, c in enumerate(features)]
-    if limit is None and sum(sizes.values()) > EXACT_MEMBER_LIMIT:
-        raise ValueError(
-            f"{sum(sizes.values())} members exceed the exact limit of {EXACT_MEMBER_LIMIT}; "
-            "pass reference_limit to score against a seeded sample of each cluster")
+    keys = [F.col(RUN).cast("int").alias(RUN), F.col("cluster_id").cast("int").alias("cluster_id")]
     if limit is None:
-        chosen = members.select(F.col("cluster_id").cast("int").alias("cluster_id"), *coords)
+        # One row past the limit is enough to know it is exceeded.
+        frame = members.select(*keys, *coords).limit(EXACT_MEMBER_LIMIT + 1).toPandas()
+        if len(frame) > EXACT_MEMBER_LIMIT:
+            raise ValueError(
+                f"more than {EXACT_MEMBER_LIMIT} members exceed the exact limit; "
+                "pass reference_limit to score against a seeded sample of each cluster")
     else:
+        sizes = {(int(r[RUN]), int(r["cluster_id"])): int(r["size"]) for r in
+                 members.groupBy(RUN, "cluster_id").agg(F.count(F.lit(1)).alias("size")).collect()}
+        # A Bernoulli pre-filter keeps about 1.5x the sample per cluster, so the window that
+        # ranks the survivors never holds more than a bounded number of rows per cluster.
         rate = F.lit(1.0)
-        for cid, size in sizes.items():
-            rate = F.when(F.col("cluster_id") == cid,
+        for (run, cid), size in sizes.items():
+            rate = F.when((F.col(RUN) == run) & (F.col("cluster_id") == cid),
                           F.lit(min(1.0, 1.5 * limit / max(size, 1)))).otherwise(rate)
-        keep = members.filter(F.col("_u") < rate).select(
-            F.col("cluster_id").cast("int").alias("cluster_id"), F.col("_u"), *coords)
+        keep = members.filter(F.col("_u") < rate).select(*keys, F.col("_u"), *coords)
         # Hash order is uniform, so the ``limit`` smallest hashes are a uniform sample.
         ranked = keep.withColumn("_rank", F.row_number().over(
-            Window.partitionBy("cluster_id").orderBy("_u")))
-        chosen = ranked.filter(F.col("_rank") <= limit).drop("_u", "_rank")
-    frame = chosen.toPandas()
+            Window.partitionBy(RUN, "cluster_id").orderBy("_u")))
+        frame = ranked.filter(F.col("_rank") <= limit).drop("_u", "_rank").toPandas()
+    names = [f"p{i}" for i in range(len(features))]
     refs = {}
-    for cid in range(k):
-        part = frame[frame["cluster_id"] == cid]
-        refs[cid] = part[[f"p{i}" for i in range(len(features))]].to_numpy(dtype="float64")
-    return {cid: sizes.get(cid, 0) for cid in range(k)}, refs
+    for run, k in ks.items():
+        in_run = frame[frame[RUN] == run]
+        for cid in range(k):
+            part = in_run[in_run["cluster_id"] == cid]
+            refs[(run, cid)] = part[names].to_numpy(dtype="float64")
+    return refs
 
 
 #: Largest member set the exact mean distances accept; beyond it pass ``reference_limit``.
@@ -145,34 +153,42 @@ EXACT_MEMBER_LIMIT = 200_000
 DISTANCE_BLOCK = 2_000_000
 
 
-def _mean_distance_batches(batches, refs_bc, k: int, dims: int, passthrough: Sequence[str]):
+def _mean_distance_batches(batches, refs_bc, ks: dict[int, int], dims: int,
+                           passthrough: Sequence[str]):
     import numpy as np
     import pandas as pd
 
     refs = refs_bc.value
+    names = [f"_probe{i}" for i in range(dims)]
     for pdf in batches:
-        probes = pdf[[f"_probe{i}" for i in range(dims)]].to_numpy(dtype="float64")
         out = []
-        for cid in range(k):
-            ref = refs[cid]
-            means = np.zeros(len(probes))
-            if len(ref):
-                step = max(1, DISTANCE_BLOCK // len(ref))
-                for lo in range(0, len(probes), step):
-                    block = probes[lo:lo + step]
-                    diff = block[:, None, :] - ref[None, :, :]
-                    means[lo:lo + step] = np.sqrt((diff * diff).sum(axis=2)).mean(axis=1)
-            frame = pdf[list(passthrough)].copy()
-            frame["cluster_id"] = np.int32(cid)
-            frame["mean_distance"] = means
-            out.append(frame)
-        yield pd.concat(out, ignore_index=True)
-
-
-def mean_distance_to_clusters(probes: DataFrame, members: DataFrame, k: int,
+        for run, rows in pdf.groupby(RUN, sort=False):
+            probes = rows[names].to_numpy(dtype="float64")
+            for cid in range(ks[int(run)]):
+                ref = refs[(int(run), cid)]
+                means = np.zeros(len(probes))
+                if len(ref):
+                    step = max(1, DISTANCE_BLOCK // len(ref))
+                    for lo in range(0, len(probes), step):
+                        block = probes[lo:lo + step]
+                        diff = block[:, None, :] - ref[None, :, :]
+                        means[lo:lo + step] = np.sqrt((diff * diff).sum(axis=2)).mean(axis=1)
+                frame = rows[list(passthrough)].copy()
+                frame["cluster_id"] = np.int32(cid)
+                frame["mean_distance"] = means
+                out.append(frame)
+        if out:
+            yield pd.concat(out, ignore_index=True)
+
+
+def _cluster_counts(k: int | dict[int, int]) -> dict[int, int]:
+    return {0: int(k)} if isinstance(k, int) else {int(r): int(v) for r, v in k.items()}
+
+
+def mean_distance_to_clusters(probes: DataFrame, members: DataFrame, k: int | dict[int, int],
                               features: Sequence[str] = ("f0", "f1"), id_col: str = "line_id",
                               reference_limit: int | None = None, seed: int = 7,
-                              carry: Sequence[str] = ()) -> DataFrame:
+                              carry: Sequence[str] = (), run_col: str | None = None) -> DataFrame:
     """Mean Euclidean distance from every probe point to the members of each cluster 0..k-1.
 
     ``members`` carries ``cluster_id``; a probe that is a member counts itself (distance 0) and
@@ -182,14 +198,21 @@ def mean_distance_to_clusters(probes: DataFrame, members: DataFrame, k: int,
     cluster keeps a seeded uniform sample of that many members (the mean is then an unbiased
     estimate); without it the member sets must be bounded by the caller, as for a prefix of
     the points. ``carry`` names probe columns passed through.
+
+    With ``run_col`` both tables hold several independent clusterings told apart by that
+    integer column, ``k`` maps each run to its cluster count, and probes are scored only
+    against members of their own run, all in one pass.
     """
     spark = probes.sparkSession
+    ks = _cluster_counts(k)
+    run = F.col(run_col).cast("int") if run_col else F.lit(0)
+    members = members.withColumn(RUN, run)
     if reference_limit is not None:
         members = members.withColumn("_u", uniform_hash(col_of(id_col), seed))
-    _, refs = _member_sets(members, features, k, reference_limit)
+    refs = _member_sets(members, features, ks, reference_limit)
     refs_bc = spark.sparkContext.broadcast(refs)
     passthrough = [id_col, *carry]
-    rows = probes.select(*[col_of(c) for c in passthrough],
+    rows = probes.select(*[col_of(c) for c in passthrough], run.alias(RUN),
                          *[col_of(c).cast("double").alias(f"_probe{i}")
                            for i, c in enumerate(features)])
     out_schema = T.StructType([rows.schema[c] for c in passthrough] + [
@@ -201,7 +224,7 @@ def mean_distance_to_clusters(probes: DataFrame, members: DataFrame, k: int,
     spread = rows.repartition(spark.sparkContext.defaultParallelism)
     ship_code_by_value()
     return spread.mapInPandas(
-        lambda it: _mean_distance_batches(it, refs_bc, k, dims, passthrough), out_schema)
+        lambda it: _mean_distance_batches(it, refs_bc, ks, dims, passthrough), out_schema)
 
 
 def uniform_hash(key: Column, seed: int) -> Column:
@@ -209,29 +232,33 @@ def uniform_hash(key: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)).cast("double") / float(1 << 52)
 
 
-def silhouette_points(points: DataFrame, k: int, features: Sequence[str] = ("f0", "f1"),
-                      id_col: str = "line_id", reference_limit: int | None = None,
-                      probes: DataFrame | None = None, seed: int = 7) -> DataFrame:
+def silhouette_points(points: DataFrame, k: int | dict[int, int],
+                      features: Sequence[str] = ("f0", "f1"), id_col: str = "line_id",
+                      reference_limit: int | None = None, probes: DataFrame | None = None,
+                      seed: int = 7, run_col: str | None = None) -> DataFrame:
     """Silhouette of every point (or of every ``probes`` row), counting it in its own cluster.
 
     ``a`` = mean distance to the own cluster's members including the point itself (so a
     singleton scores 1), ``b`` = smallest mean distance to another cluster (0 for an empty
-    one), ``s = (b - a) / max(a, b, 1e-10)``. ``points`` carries ``cluster_id``.
+    one), ``s = (b - a) / max(a, b, 1e-10)``. ``points`` carries ``cluster_id``. With
+    ``run_col`` several clusterings are scored in one pass (see
+    :func:`mean_distance_to_clusters`) and the run column is kept in the output.
     """
-    if k < 2:
+    if min(_cluster_counts(k).values()) < 2:
         raise ValueError("the silhouette needs at least two clusters")
     probes = points if probes is None else probes
-    probe_rows = probes.select(id_col, F.col("cluster_id").alias("_own"), *features)
+    runs = [run_col] if run_col else []
+    probe_rows = probes.select(id_col, *runs, F.col("cluster_id").alias("_own"), *features)
     means = mean_distance_to_clusters(probe_rows, points, k, features, id_col, reference_limit,
-                                      seed, carry=("_own",))
+                                      seed, carry=(*runs, "_own"), run_col=run_col)
     # The k rows of a probe leave one batch together, so the partial aggregate folds them
     # before the shuffle.
-    scored = means.groupBy(id_col, F.col("_own").alias("cluster_id")).agg(
+    scored = means.groupBy(id_col, *runs, F.col("_own").alias("cluster_id")).agg(
         F.max(F.when(F.col("cluster_id") == F.col("_own"), F.col("mean_distance"))).alias("a"),
         F.min(F.when(F.col("cluster_id") != F.col("_own"), F.col("mean_distance"))).alias("b"),
     )
     denom = F.greatest(F.col("a"), F.col("b"), F.lit(SILHOUETTE_EPSILON))
-    return scored.select(id_col, F.col("cluster_id").cast("int"), "a", "b",
+    return scored.select(id_col, *runs, F.col("cluster_id").cast("int"), "a", "b",
                          ((F.col("b") - F.col("a")) / denom).alias("s"))
 
 

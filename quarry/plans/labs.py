@@ -149,7 +149,8 @@ def clustering_sweep(spark: SparkSession, valid: DataFrame, sizes=SWEEP_SIZES, k
 
     The longest prefix is taken once and persisted; shorter prefixes are taken from it. The
     k-means fits are independent, so they are submitted from a thread pool and run as
-    concurrent Spark jobs; the silhouettes of all fits then run as one job.
+    concurrent Spark jobs; the silhouettes of all fits are then computed in one pass, keyed
+    by run.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -164,23 +165,27 @@ def clustering_sweep(spark: SparkSession, valid: DataFrame, sizes=SWEEP_SIZES, k
     runs = [(size, k) for size in sizes for k in ks]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(runs)))) as pool:
         fitted = list(pool.map(lambda run: cl.kmeans_centres(prefixes[run[0]][0], run[1]), runs))
-    scores, centre_rows, plots = [], [], []
-    for (size, k), centres in zip(runs, fitted):
+    assigned, centre_rows, plots = [], [], []
+    for run, ((size, k), centres) in enumerate(zip(runs, fitted)):
         points, n = prefixes[size]
-        assigned = cl.nearest_centre(points, centres)
-        score = cl.silhouette_score(cl.silhouette_points(assigned, k))
-        scores.append(score.select(F.lit(n).cast("int").alias("n"), F.lit(k).alias("k"),
-                                   "silhouette"))
+        tag = [F.lit(run).alias("run"), F.lit(n).cast("int").alias("n"), F.lit(k).alias("k")]
+        assigned.append(cl.nearest_centre(points, centres).select(*tag, "line_id", "f0", "f1",
+                                                                  "cluster_id"))
         table = cl.centres_table(spark, centres)
-        centre_rows.append(table.select(F.lit(n).cast("int").alias("n"),
-                                        F.lit(k).alias("k"), "cluster_id", "c0", "c1"))
-        plots.append(points.select(F.lit(n).cast("int").alias("n"), F.lit(k).alias("k"),
-                                   F.lit("points").alias("series"),
+        centre_rows.append(table.select(*tag[1:], "cluster_id", "c0", "c1"))
+        plots.append(points.select(*tag[1:], F.lit("points").alias("series"),
                                    F.col("f0").alias("x"), F.col("f1").alias("y")))
-        plots.append(table.select(F.lit(n).cast("int").alias("n"), F.lit(k).alias("k"),
-                                  F.lit("centres").alias("series"),
+        plots.append(table.select(*tag[1:], F.lit("centres").alias("series"),
                                   F.col("c0").alias("x"), F.col("c1").alias("y")))
-    return _union(scores), _union(centre_rows), _union(plots)
+    # Every run is scored in one pass: each point is compared only with members of its run.
+    scored = cl.silhouette_points(_union(assigned), {run: k for run, (_, k) in enumerate(runs)},
+                                  run_col="run")
+    labels = spark.createDataFrame([(run, prefixes[size][1], k)
+                                    for run, (size, k) in enumerate(runs)],
+                                   "run int, n int, k int")
+    scores = scored.groupBy("run").agg(F.avg("s").alias("silhouette")).join(
+        F.broadcast(labels), "run").select("n", "k", "silhouette")
+    return scores, _union(centre_rows), _union(plots)
 
 
 def _union(frames):

@@ -152,3 +152,20 @@ def test_exact_distances_refuse_unbounded_member_sets(spark, monkeypatch):
     with pytest.raises(ValueError, match="reference_limit"):
         cl.silhouette_points(pts, 2)
     assert cl.silhouette_points(pts, 2, reference_limit=10).count() == 5
+
+
+def test_runs_scored_together_equal_runs_scored_alone(spark):
+    rows = [(1, 0.0, 0.0, 0), (2, 0.0, 0.2, 0), (3, 0.6, 0.0, 1), (4, 0.6, 0.2, 1), (5, 1.0, 1.0, 2)]
+    first = spark.createDataFrame(rows, "line_id long, f0 double, f1 double, cluster_id int")
+    # The same points under a two-cluster assignment, plus a point only this run has.
+    second = spark.createDataFrame([(i, x, y, min(c, 1)) for i, x, y, c in rows] + [(6, 0.9, 0.1, 1)],
+                                   "line_id long, f0 double, f1 double, cluster_id int")
+    alone = {(0, r.line_id): (r.cluster_id, round(r.s, 9))
+             for r in cl.silhouette_points(first, 3).collect()}
+    alone.update({(1, r.line_id): (r.cluster_id, round(r.s, 9))
+                  for r in cl.silhouette_points(second, 2).collect()})
+    both = first.select(F.lit(0).alias("run"), "*").unionByName(
+        second.select(F.lit(1).alias("run"), "*"))
+    together = {(r.run, r.line_id): (r.cluster_id, round(r.s, 9))
+                for r in cl.silhouette_points(both, {0: 3, 1: 2}, run_col="run").collect()}
+    assert together == alone
