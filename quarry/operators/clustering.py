@@ -7,6 +7,7 @@ reference sets ever reach the driver or a broadcast.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -106,37 +107,21 @@ def cluster_centroids(assigned: DataFrame, features: Sequence[str] = ("f0", "f1"
 RUN = "_run"
 
 
-def _member_sets(members: DataFrame, features: Sequence[str], ks: dict[int, int],
-                 limit: int | None) -> dict[tuple[int, int], "np.ndarray"]:
+def _member_sets(members: DataFrame, features: Sequence[str],
+                 ks: dict[int, int]) -> dict[tuple[int, int], "np.ndarray"]:
     """Member positions per ``(run, cluster id)``, for cluster ids 0..k-1 of every run.
 
-    Only bounded reference sets reach the driver: the whole member set when the caller bounds
-    it (prefixes of the points), else a seeded uniform sample of at most ``limit`` members per
-    cluster. ``members`` carries ``_run``, ``cluster_id`` and, with a limit, the hash ``_u``.
+    The member sets must be bounded by the caller (prefixes of the points); more than
+    :data:`EXACT_MEMBER_LIMIT` members is an error, and :func:`estimate_silhouette` is the way
+    to score unbounded point sets. ``members`` carries ``_run`` and ``cluster_id``.
     """
     coords = [col_of(c).cast("double").alias(f"p{i}") for i, c in enumerate(features)]
     keys = [F.col(RUN).cast("int").alias(RUN), F.col("cluster_id").cast("int").alias("cluster_id")]
-    if limit is None:
-        # One row past the limit is enough to know it is exceeded.
-        frame = members.select(*keys, *coords).limit(EXACT_MEMBER_LIMIT + 1).toPandas()
-        if len(frame) > EXACT_MEMBER_LIMIT:
-            raise ValueError(
-                f"more than {EXACT_MEMBER_LIMIT} members exceed the exact limit; "
-                "pass reference_limit to score against a seeded sample of each cluster")
-    else:
-        sizes = {(int(r[RUN]), int(r["cluster_id"])): int(r["size"]) for r in
-                 members.groupBy(RUN, "cluster_id").agg(F.count(F.lit(1)).alias("size")).collect()}
-        # A Bernoulli pre-filter keeps about 1.5x the sample per cluster, so the window that
-        # ranks the survivors never holds more than a bounded number of rows per cluster.
-        rate = F.lit(1.0)
-        for (run, cid), size in sizes.items():
-            rate = F.when((F.col(RUN) == run) & (F.col("cluster_id") == cid),
-                          F.lit(min(1.0, 1.5 * limit / max(size, 1)))).otherwise(rate)
-        keep = members.filter(F.col("_u") < rate).select(*keys, F.col("_u"), *coords)
-        # Hash order is uniform, so the ``limit`` smallest hashes are a uniform sample.
-        ranked = keep.withColumn("_rank", F.row_number().over(
-            Window.partitionBy(RUN, "cluster_id").orderBy("_u")))
-        frame = ranked.filter(F.col("_rank") <= limit).drop("_u", "_rank").toPandas()
+    # One row past the limit is enough to know it is exceeded.
+    frame = members.select(*keys, *coords).limit(EXACT_MEMBER_LIMIT + 1).toPandas()
+    if len(frame) > EXACT_MEMBER_LIMIT:
+        raise ValueError(f"more than {EXACT_MEMBER_LIMIT} members: score the points with "
+                         "estimate_silhouette instead of the exact pairwise means")
     names = [f"p{i}" for i in range(len(features))]
     refs = {}
     for run, k in ks.items():
@@ -147,7 +132,8 @@ def _member_sets(members: DataFrame, features: Sequence[str], ks: dict[int, int]
     return refs
 
 
-#: Largest member set the exact mean distances accept; beyond it pass ``reference_limit``.
+#: Largest member set the exact mean distances accept (a bounded reference set broadcast to
+#: every task); larger point sets are scored by :func:`estimate_silhouette`.
 EXACT_MEMBER_LIMIT = 200_000
 #: Largest probe-by-reference block evaluated at once (doubles), to bound task memory.
 DISTANCE_BLOCK = 2_000_000
@@ -187,17 +173,14 @@ def _cluster_counts(k: int | dict[int, int]) -> dict[int, int]:
 
 def mean_distance_to_clusters(probes: DataFrame, members: DataFrame, k: int | dict[int, int],
                               features: Sequence[str] = ("f0", "f1"), id_col: str = "line_id",
-                              reference_limit: int | None = None, seed: int = 7,
                               carry: Sequence[str] = (), run_col: str | None = None) -> DataFrame:
     """Mean Euclidean distance from every probe point to the members of each cluster 0..k-1.
 
     ``members`` carries ``cluster_id``; a probe that is a member counts itself (distance 0) and
     an empty cluster gives 0. The member positions are a bounded reference set broadcast to
     the tasks, and each task sums the distances of its probes to them block by block in
-    NumPy: the pairwise distances are never emitted as rows. With ``reference_limit`` each
-    cluster keeps a seeded uniform sample of that many members (the mean is then an unbiased
-    estimate); without it the member sets must be bounded by the caller, as for a prefix of
-    the points. ``carry`` names probe columns passed through.
+    NumPy: the pairwise distances are never emitted as rows. The member sets must be bounded
+    by the caller, as for a prefix of the points. ``carry`` names probe columns passed through.
 
     With ``run_col`` both tables hold several independent clusterings told apart by that
     integer column, ``k`` maps each run to its cluster count, and probes are scored only
@@ -206,10 +189,7 @@ def mean_distance_to_clusters(probes: DataFrame, members: DataFrame, k: int | di
     spark = probes.sparkSession
     ks = _cluster_counts(k)
     run = F.col(run_col).cast("int") if run_col else F.lit(0)
-    members = members.withColumn(RUN, run)
-    if reference_limit is not None:
-        members = members.withColumn("_u", uniform_hash(col_of(id_col), seed))
-    refs = _member_sets(members, features, ks, reference_limit)
+    refs = _member_sets(members.withColumn(RUN, run), features, ks)
     refs_bc = spark.sparkContext.broadcast(refs)
     passthrough = [id_col, *carry]
     rows = probes.select(*[col_of(c) for c in passthrough], run.alias(RUN),
@@ -234,9 +214,8 @@ def uniform_hash(key: Column, seed: int) -> Column:
 
 def silhouette_points(points: DataFrame, k: int | dict[int, int],
                       features: Sequence[str] = ("f0", "f1"), id_col: str = "line_id",
-                      reference_limit: int | None = None, probes: DataFrame | None = None,
-                      seed: int = 7, run_col: str | None = None) -> DataFrame:
-    """Silhouette of every point (or of every ``probes`` row), counting it in its own cluster.
+                      run_col: str | None = None) -> DataFrame:
+    """Silhouette of every point of a bounded point set, counting it in its own cluster.
 
     ``a`` = mean distance to the own cluster's members including the point itself (so a
     singleton scores 1), ``b`` = smallest mean distance to another cluster (0 for an empty
@@ -246,11 +225,10 @@ def silhouette_points(points: DataFrame, k: int | dict[int, int],
     """
     if min(_cluster_counts(k).values()) < 2:
         raise ValueError("the silhouette needs at least two clusters")
-    probes = points if probes is None else probes
     runs = [run_col] if run_col else []
-    probe_rows = probes.select(id_col, *runs, F.col("cluster_id").alias("_own"), *features)
-    means = mean_distance_to_clusters(probe_rows, points, k, features, id_col, reference_limit,
-                                      seed, carry=(*runs, "_own"), run_col=run_col)
+    probe_rows = points.select(id_col, *runs, F.col("cluster_id").alias("_own"), *features)
+    means = mean_distance_to_clusters(probe_rows, points, k, features, id_col,
+                                      carry=(*runs, "_own"), run_col=run_col)
     # The k rows of a probe leave one batch together, so the partial aggregate folds them
     # before the shuffle.
     scored = means.groupBy(id_col, *runs, F.col("_own").alias("cluster_id")).agg(
@@ -267,6 +245,176 @@ def silhouette_score(scored: DataFrame) -> DataFrame:
     return scored.agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("silhouette"))
 
 
+# --- silhouette estimate over unbounded point sets ----------------------------------------
+
+#: Probes of the first round of the silhouette estimate.
+ESTIMATE_PROBES = 20_000
+#: Silhouette values lie in [-1, 1]: the range that enters the error bounds.
+SILHOUETTE_RANGE = 2.0
+
+
+def bernstein_half_width(variance: float, count: int, delta: float,
+                         value_range: float = SILHOUETTE_RANGE) -> float:
+    """Two-sided empirical Bernstein bound (Maurer and Pontil, 2009) on the distance between
+    the mean of ``count`` sampled values and the population mean, holding with probability at
+    least ``1 - delta``. ``variance`` is the unbiased sample variance. Sampling without
+    replacement, as here, concentrates at least as well as the independent draws it assumes.
+    """
+    if count < 2:
+        return math.inf
+    log_term = math.log(4.0 / delta)
+    return (math.sqrt(2.0 * variance * log_term / count)
+            + 7.0 * value_range * log_term / (3.0 * (count - 1)))
+
+
+def hoeffding_sample_size(tolerance: float, delta: float,
+                          value_range: float = SILHOUETTE_RANGE) -> int:
+    """Smallest sample whose mean lies within ``tolerance`` of the population mean with
+    probability at least ``1 - delta`` whatever the values (Hoeffding, 1963)."""
+    return math.ceil(value_range ** 2 * math.log(2.0 / delta) / (2.0 * tolerance ** 2))
+
+
+def _probe_sum_batches(batches, probes_bc, k: int, dims: int):
+    import numpy as np
+    import pandas as pd
+
+    probes, own = probes_bc.value
+    sums = np.zeros((len(probes), k))
+    seen = False
+    for pdf in batches:
+        seen = seen or len(pdf) > 0
+        points = pdf[[f"_p{i}" for i in range(dims)]].to_numpy(dtype="float64")
+        clusters = pdf["cluster_id"].to_numpy()
+        for cid in range(k):
+            members = points[clusters == cid]
+            if not len(members):
+                continue
+            step = max(1, DISTANCE_BLOCK // len(members))
+            for lo in range(0, len(probes), step):
+                diff = probes[lo:lo + step, None, :] - members[None, :, :]
+                sums[lo:lo + step, cid] += np.sqrt((diff * diff).sum(axis=2)).sum(axis=1)
+    if seen:
+        yield pd.DataFrame({
+            "probe": np.repeat(np.arange(len(probes), dtype="int32"), k),
+            "own": np.repeat(own.astype("int32"), k),
+            "cluster_id": np.tile(np.arange(k, dtype="int32"), len(probes)),
+            "total": sums.reshape(-1),
+        })
+
+
+def probe_distance_sums(points: DataFrame, probes: "np.ndarray", own: "np.ndarray", k: int,
+                        features: Sequence[str] = ("f0", "f1")) -> DataFrame:
+    """Exact sum of the distances from every probe to every member of each cluster 0..k-1.
+
+    The probes (a bounded sample, ``own`` their cluster ids) are broadcast and the point
+    table is scanned once: each task folds its points into a probes-by-clusters matrix of
+    partial sums in NumPy, and the matrices are added by an ordinary aggregate. The work is
+    spread over at most one task per core, so the partial sums shuffled stay at
+    ``tasks * probes * k`` rows however many points there are; no point is ever left out.
+    Returns ``probe, own, cluster_id, total``.
+    """
+    spark = points.sparkSession
+    probes_bc = spark.sparkContext.broadcast((probes, own))
+    rows = points.select(F.col("cluster_id").cast("int").alias("cluster_id"),
+                         *[col_of(c).cast("double").alias(f"_p{i}")
+                           for i, c in enumerate(features)])
+    schema = T.StructType([T.StructField("probe", T.IntegerType(), False),
+                           T.StructField("own", T.IntegerType(), False),
+                           T.StructField("cluster_id", T.IntegerType(), False),
+                           T.StructField("total", T.DoubleType(), False)])
+    dims = len(features)
+    tasks = spark.sparkContext.defaultParallelism
+    # One task per core: merge many input splits without a shuffle, or spread a table read
+    # as a few splits so that every core takes a share of the points.
+    if rows.rdd.getNumPartitions() < tasks:
+        rows = rows.repartition(tasks)
+    else:
+        rows = rows.coalesce(tasks)
+    ship_code_by_value()
+    partial = rows.mapInPandas(lambda it: _probe_sum_batches(it, probes_bc, k, dims), schema)
+    return partial.groupBy("probe", "own", "cluster_id").agg(F.sum("total").alias("total"))
+
+
+def _seeded_probes(points: DataFrame, count: int, total: int, features: Sequence[str],
+                   id_col: str, seed: int):
+    """Exactly ``min(count, total)`` points drawn uniformly without replacement, as NumPy
+    arrays of positions and cluster ids; the draw depends only on the keys and the seed.
+
+    A Bernoulli pre-filter by seeded hash keeps about 1.2x the wanted count, and the
+    ``count`` smallest hashes among the survivors are taken, so no task ever sorts more than
+    a bounded number of rows.
+    """
+    cols = [F.col("cluster_id").cast("int").alias("cluster_id"),
+            *[col_of(c).cast("double").alias(f"_p{i}") for i, c in enumerate(features)]]
+    if count >= total:
+        frame = points.select(*cols).toPandas()
+    else:
+        u = uniform_hash(col_of(id_col), seed)
+        rate = min(1.0, 1.2 * count / total + 10.0 / total)
+        kept = points.select(u.alias("_u"), *cols).filter(F.col("_u") < F.lit(rate))
+        frame = kept.orderBy("_u").limit(count).drop("_u").toPandas()
+    names = [f"_p{i}" for i in range(len(features))]
+    return frame[names].to_numpy(dtype="float64"), frame["cluster_id"].to_numpy(dtype="int32")
+
+
+def _probe_silhouettes(totals: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
+    """Silhouette of every probe from its exact distance sums and the full cluster sizes."""
+    wide = totals.groupBy("probe", "own").agg(
+        *[F.sum(F.when(F.col("cluster_id") == c, F.col("total"))).alias(f"_t{c}")
+          for c in range(k)])
+    means = [F.lit(0.0) if not sizes.get(c) else F.col(f"_t{c}") / F.lit(float(sizes[c]))
+             for c in range(k)]
+    a = F.element_at(F.array(*means), F.col("own") + 1)
+    b = F.least(*[F.when(F.col("own") != c, means[c]) for c in range(k)])
+    denom = F.greatest(a, b, F.lit(SILHOUETTE_EPSILON))
+    return wide.select("probe", ((b - a) / denom).alias("s"))
+
+
+def estimate_silhouette(points: DataFrame, k: int, features: Sequence[str] = ("f0", "f1"),
+                        id_col: str = "line_id", probes: int = ESTIMATE_PROBES, seed: int = 42,
+                        tolerance: float = 0.01, confidence: float = 0.99) -> DataFrame:
+    """Mean silhouette (own point counted, as in :func:`silhouette_points`) of a point table
+    of any size, within ``tolerance`` of the exact mean with probability ``confidence``.
+
+    Each probe of a seeded uniform sample is scored exactly: its mean distances are taken to
+    every member of every cluster (:func:`probe_distance_sums`), so only the choice of probes
+    is random. The first round draws ``probes`` points; when its empirical Bernstein bound is
+    wider than ``tolerance``, a second, independent round draws as many probes as Hoeffding's
+    bound needs for any data. Each round is allowed half of the failure probability. Where
+    the table holds no more points than a round draws, every point is scored and the result
+    is exact.
+
+    ``points`` carries ``id_col``, the features and ``cluster_id`` in 0..k-1. Returns one
+    row: ``n`` (points), ``silhouette``, ``probes`` scored and ``half_width``, the error bound
+    achieved (0 when exact).
+    """
+    if k < 2:
+        raise ValueError("the silhouette needs at least two clusters")
+    spark = points.sparkSession
+    sizes = {int(r["cluster_id"]): int(r["size"]) for r in
+             points.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size")).collect()}
+    total = sum(sizes.values())
+    if total == 0:
+        raise ValueError("no points to score")
+    delta = (1.0 - confidence) / 2.0
+    rounds = ((probes, seed), (hoeffding_sample_size(tolerance, delta), seed + 1))
+    for number, (count, round_seed) in enumerate(rounds):
+        positions, own = _seeded_probes(points, count, total, features, id_col, round_seed)
+        scored = _probe_silhouettes(probe_distance_sums(points, positions, own, k, features),
+                                    sizes, k)
+        stats = scored.agg(F.count(F.lit(1)).alias("m"), F.avg("s").alias("mean"),
+                           F.var_samp("s").alias("var")).first()
+        exact = stats["m"] == total
+        width = 0.0 if exact else bernstein_half_width(stats["var"] or 0.0, stats["m"], delta)
+        if number == 1 and not exact:
+            width = min(width, tolerance)
+        if exact or width <= tolerance or number == len(rounds) - 1:
+            break
+    schema = "n long, silhouette double, probes long, half_width double"
+    return spark.createDataFrame([(total, float(stats["mean"]), int(stats["m"]), float(width))],
+                                 schema)
+
+
 def kmeans_centres(points: DataFrame, k: int, features: Sequence[str] = ("f0", "f1"),
                    max_iter: int = 100, seed: int = 42, tol: float = 1e-7) -> list[list[float]]:
     """Fit Euclidean k-means (k-means|| start, Lloyd rounds) and return the k centres."""

@@ -26,9 +26,6 @@ KMEANS_K = 4
 #: Sample sizes and cluster counts of the clustering sweep.
 SWEEP_SIZES = (1000, 3000, 5000)
 SWEEP_KS = (3, 4, 5)
-#: Probe and per-cluster reference sample sizes of the silhouette estimate over all points.
-ESTIMATE_PROBES = 20_000
-ESTIMATE_REFERENCES = 20_000
 
 
 def classified_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,24 +107,18 @@ def silhouette_score_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silhouette_score_sampled_query(spark: SparkSession, tables_dir: str,
-                                   probes: int = ESTIMATE_PROBES,
-                                   references: int = ESTIMATE_REFERENCES,
-                                   seed: int = 42) -> DataFrame:
-    """Estimated mean silhouette of all normalised valid lines under the fixed centres.
-
-    ``probes`` points chosen by a seeded hash are scored against a seeded sample of at most
-    ``references`` members per cluster, so the cost stays fixed as the table grows; where the
-    data is smaller than both samples the result is exact.
+                                   probes: int = cl.ESTIMATE_PROBES, seed: int = 42) -> DataFrame:
+    """Mean silhouette of all normalised valid lines under the fixed centres, estimated
+    within 0.01 with probability 0.99.
+
+    A seeded sample of probes is scored exactly against every point, so the cost grows with
+    the table times the (fixed) probe count, never with its square; where the table holds no
+    more points than the sample, the result is exact.
     """
     points = cl.nearest_centre(normalised_points(measurements(spark, tables_dir)),
                                cl.FIXED_CENTRES).persist(StorageLevel.MEMORY_AND_DISK)
-    n = points.count()
-    rate = min(1.0, probes / max(n, 1))
-    chosen = points.filter(cl.uniform_hash(F.col("line_id"), seed) < F.lit(rate))
-    scored = cl.silhouette_points(points, len(cl.FIXED_CENTRES), reference_limit=references,
-                                  probes=chosen, seed=seed + 1)
-    return scored.agg(F.avg("s").alias("silhouette")).select(
-        F.lit(n).cast("long").alias("n"), "silhouette")
+    estimate = cl.estimate_silhouette(points, len(cl.FIXED_CENTRES), probes=probes, seed=seed)
+    return estimate.select("n", "silhouette")
 
 
 def kmeans_query(spark: SparkSession, tables_dir: str) -> DataFrame:

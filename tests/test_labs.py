@@ -104,8 +104,49 @@ def test_sampled_silhouette_is_exact_when_samples_cover(spark, sf001):
 
 def test_sampled_silhouette_estimate_is_close(spark, sf001):
     exact = labs.silhouette_score_sampled_query(spark, sf001).first().silhouette
-    small = labs.silhouette_score_sampled_query(spark, sf001, probes=600, references=500).first()
-    assert abs(small.silhouette - exact) < 0.03
+    small = labs.silhouette_score_sampled_query(spark, sf001, probes=600).first()
+    assert abs(small.silhouette - exact) < 0.01
+
+
+def test_estimate_reports_probes_and_a_bound_within_tolerance(spark, sf001):
+    points = cl.nearest_centre(labs.normalised_points(labs.measurements(spark, sf001)),
+                               cl.FIXED_CENTRES)
+    total = points.count()
+    exact = cl.estimate_silhouette(points, 3, probes=total).first()
+    assert exact.probes == total and exact.half_width == 0.0
+    loose = cl.estimate_silhouette(points, 3, probes=1000, seed=3, tolerance=0.1).first()
+    assert loose.n == total and loose.probes == 1000
+    assert 0 < loose.half_width <= 0.1
+    assert abs(loose.silhouette - exact.silhouette) <= loose.half_width
+    again = cl.estimate_silhouette(points, 3, probes=1000, seed=3, tolerance=0.1).first()
+    assert again.silhouette == loose.silhouette
+    # 500 probes cannot promise 0.01, so the second round draws Hoeffding's sample size,
+    # which here covers every point.
+    strict = cl.estimate_silhouette(points, 3, probes=500, seed=3).first()
+    assert strict.probes == total and strict.silhouette == pytest.approx(exact.silhouette)
+
+
+def test_probe_sums_equal_brute_force(spark):
+    import numpy as np
+
+    # Odd rows: a repeated point, an empty cluster id (2) and a probe that is also a member.
+    rows = [(1, 0.0, 0.0, 0), (2, 0.0, 0.0, 0), (3, 0.5, 0.25, 1), (4, 1.0, 1.0, 1),
+            (5, 0.25, 0.75, 0)]
+    pts = spark.createDataFrame(rows, "line_id long, f0 double, f1 double, cluster_id int")
+    probes = np.array([[0.0, 0.0], [0.3, 0.9]])
+    own = np.array([0, 1], dtype="int32")
+    got = {(r.probe, r.cluster_id): r.total
+           for r in cl.probe_distance_sums(pts, probes, own, 3).collect()}
+    for p, (px, py) in enumerate(probes):
+        for c in range(3):
+            want = sum(((px - x) ** 2 + (py - y) ** 2) ** 0.5 for _, x, y, cid in rows if cid == c)
+            assert got[(p, c)] == pytest.approx(want, abs=1e-12)
+
+
+def test_error_bounds():
+    assert cl.hoeffding_sample_size(0.01, 0.005) == 119830
+    assert cl.bernstein_half_width(0.09, 20000, 0.005) < 0.01
+    assert cl.bernstein_half_width(0.0, 1, 0.005) == float("inf")
 
 
 def test_kmeans_laws(spark, sf001):
@@ -149,9 +190,9 @@ def test_exact_distances_refuse_unbounded_member_sets(spark, monkeypatch):
     monkeypatch.setattr(cl, "EXACT_MEMBER_LIMIT", 3)
     pts = spark.createDataFrame([(i, 0.1 * i, 0.0, i % 2) for i in range(5)],
                                 "line_id long, f0 double, f1 double, cluster_id int")
-    with pytest.raises(ValueError, match="reference_limit"):
+    with pytest.raises(ValueError, match="estimate_silhouette"):
         cl.silhouette_points(pts, 2)
-    assert cl.silhouette_points(pts, 2, reference_limit=10).count() == 5
+    assert cl.estimate_silhouette(pts, 2).first().n == 5
 
 
 def test_runs_scored_together_equal_runs_scored_alone(spark):
