@@ -29,12 +29,19 @@ def load_exams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, EXAM_TABLE)
 
 
+def exam_content(exams: DataFrame):
+    """A hash of an exam's measurements: an exam repeated under a new id gets the same value,
+    so both copies land in the same split and fold, and no test exam is also trained on."""
+    return F.xxhash64(*[F.col(c) for c in features_of(exams)])
+
+
 def labelled(exams: DataFrame) -> DataFrame:
     """Exams with ``label``, ``split`` and a cross-validation ``fold``."""
+    content = exam_content(exams)
     return exams.select(
         "*", clf.binary_label(F.col(TARGET)).alias("label"),
-        clf.split_column(F.col(KEY)).alias("split"),
-        clf.fold_column(F.col(KEY)).alias("fold"))
+        clf.split_column(content).alias("split"),
+        clf.fold_column(content).alias("fold"))
 
 
 def features_of(exams: DataFrame) -> list[str]:
@@ -56,8 +63,10 @@ def assemble_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test_split_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """About 80/20 train/test membership of every exam, seed 42."""
-    return load_exams(spark, tables_dir).select(KEY, clf.split_column(F.col(KEY)).alias("split"))
+    """About 80/20 train/test membership of every exam, seed 42; copies of an exam share
+    their side."""
+    exams = load_exams(spark, tables_dir)
+    return exams.select(KEY, clf.split_column(exam_content(exams)).alias("split"))
 
 
 def _training(spark: SparkSession, tables_dir: str):

@@ -64,6 +64,16 @@ def test_split_is_complete_disjoint_and_near_80_20(spark, sf001):
     assert again == {r.exam_id: r.split for r in rows}
 
 
+def test_repeated_exams_share_their_split_and_fold(spark, sf001):
+    exams = fetal.load_exams(spark, sf001)
+    features = fetal.features_of(exams)
+    sides = fetal.labelled(exams).groupBy(*features).agg(
+        F.countDistinct("split").alias("splits"), F.countDistinct("fold").alias("folds"),
+        F.count(F.lit(1)).alias("copies"))
+    assert sides.filter("copies > 1").count() > 0
+    assert sides.filter("splits > 1 OR folds > 1").count() == 0
+
+
 def test_grids_have_expected_sizes():
     from pyspark.ml.classification import LogisticRegression
     assert len(clf.param_grid(LogisticRegression(), clf.LOGISTIC_GRID)) == 48
