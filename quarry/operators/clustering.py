@@ -26,9 +26,26 @@ SILHOUETTE_EPSILON = 1e-10
 FIXED_CENTRES = ((0.2, 0.2), (0.8, 0.3), (0.5, 0.8))
 
 
-def first_n(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows in ``order`` (a prefix, not a sample). Each task keeps at most n."""
-    return df.orderBy(*[col_of(c).asc() for c in order]).limit(n)
+def first_n(df: DataFrame, n: int, order: Sequence[str], narrow: bool = True) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a prefix, not a sample); ascending, NULLs first.
+
+    A plain top-n merges up to n rows from every partition in one task. With ``narrow`` and
+    more than one order column, the rows are first cut down to the leading groups of the first
+    column (the files, for file order) that can hold the first n rows: one aggregate counts
+    the rows of each group, a running total over that small table finds the groups that start
+    before row n, and a semi-join keeps only their rows. At most n groups qualify (each has a
+    row), so that list is broadcast with a proven size bound.
+    """
+    ordered = [col_of(c).asc() for c in order]
+    if narrow and len(order) > 1:
+        group = col_of(order[0])
+        counts = df.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
+        earlier = F.sum("_rows").over(Window.orderBy(F.col("_group").asc())
+                                      .rowsBetween(Window.unboundedPreceding, -1))
+        needed = counts.select("_group", F.coalesce(earlier, F.lit(0)).alias("_before")).filter(
+            F.col("_before") < n).select("_group")
+        df = df.join(F.broadcast(needed), group.eqNullSafe(F.col("_group")), "left_semi")
+    return df.orderBy(*ordered).limit(n)
 
 
 def feature_ranges(df: DataFrame, features: Sequence[str]) -> DataFrame:

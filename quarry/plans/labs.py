@@ -150,7 +150,7 @@ def clustering_sweep(spark: SparkSession, valid: DataFrame, sizes=SWEEP_SIZES, k
     longest = cl.first_n(valid, max(sizes), FILE_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
     prefixes = {}
     for size in sizes:
-        points = normalised_points(cl.first_n(longest, size, FILE_ORDER)).persist(
+        points = normalised_points(cl.first_n(longest, size, FILE_ORDER, narrow=False)).persist(
             StorageLevel.MEMORY_AND_DISK)
         prefixes[size] = (points, points.count())
     runs = [(size, k) for size in sizes for k in ks]

@@ -210,3 +210,14 @@ def test_runs_scored_together_equal_runs_scored_alone(spark):
     together = {(r.run, r.line_id): (r.cluster_id, round(r.s, 9))
                 for r in cl.silhouette_points(both, {0: 3, 1: 2}, run_col="run").collect()}
     assert together == alone
+
+
+def test_first_n_equals_a_full_sort(spark):
+    # Odd rows: a NULL file name, one-line files, a file holding most rows, repeated line numbers.
+    rows = [(i, f"f{i % 3}" if i % 7 else None, i // 3, float(i)) for i in range(60)]
+    rows += [(100 + i, "a-big", i % 5, 0.5) for i in range(40)] + [(200, "zz", 1, 1.0)]
+    df = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, v double")
+    for n in (1, 5, 39, 41, 58, 200):
+        got = [r.line_id for r in cl.first_n(df, n, ("file_name", "line_no", "line_id")).collect()]
+        want = [r[0] for r in sorted(rows, key=lambda r: (r[1] is not None, r[1] or "", r[2], r[0]))][:n]
+        assert got == want
