@@ -82,14 +82,8 @@ def schema_report(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """NULL count and ratio of every column, in table order, from one aggregate.
-
-    NaN and empty text are values. The ratio is count / rows, NULL for an empty table.
-    """
-    names = df.columns
-    counts = [F.count_if(col_of(c).isNull()).alias(f"n{i}") for i, c in enumerate(names)]
-    wide = df.agg(F.count(F.lit(1)).alias("rows"), *counts)
+def _unpivot_null_counts(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``rows, n0, n1, ...`` (one row) to one row per column, in table order."""
     entries = F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
                  F.col(f"n{i}").alias("null_count"))
@@ -104,6 +98,46 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def null_profile(df: DataFrame) -> DataFrame:
+    """NULL count and ratio of every column, in table order, from one aggregate.
+
+    NaN and empty text are values. The ratio is count / rows, NULL for an empty table.
+    """
+    names = df.columns
+    counts = [F.count_if(col_of(c).isNull()).alias(f"n{i}") for i, c in enumerate(names)]
+    return _unpivot_null_counts(df.agg(F.count(F.lit(1)).alias("rows"), *counts), names)
+
+
+def grouped_reports(df: DataFrame, keys: Sequence[str] = AVG_KEYS, avg_value: str = SALE_YEAR,
+                    sum_value: str = "sale_price") -> DataFrame:
+    """One pass over the table feeding both grouped reports and the NULL profile.
+
+    Per group of ``keys`` (NULL keys their own groups): ``avg_sale_year``,
+    ``total_sale_price``, the row count ``_rows`` and the NULL count ``_n<i>`` of every column.
+    The result has one row per group, so it is small however large the table is; see
+    :func:`reports_from_groups`.
+    """
+    names = df.columns
+    return df.groupBy(*[col_of(k) for k in keys]).agg(
+        F.avg(col_of(avg_value)).alias("avg_sale_year"),
+        F.sum(col_of(sum_value)).alias("total_sale_price"),
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(col_of(c).isNull()).alias(f"_n{i}") for i, c in enumerate(names)])
+
+
+def reports_from_groups(groups: DataFrame, names: Sequence[str],
+                        avg_keys: Sequence[str] = AVG_KEYS,
+                        sum_keys: Sequence[str] = SUM_KEYS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(group_avg, group_sum, null_profile) of the table summarised by :func:`grouped_reports`;
+    ``names`` are the table's columns. The profile adds up the per-group NULL counts."""
+    averages = _ordered(groups.select(*[col_of(k) for k in avg_keys], "avg_sale_year"), avg_keys)
+    totals = _ordered(groups.select(*[col_of(k) for k in sum_keys], "total_sale_price"), sum_keys)
+    wide = groups.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+                      *[F.coalesce(F.sum(f"_n{i}"), F.lit(0)).alias(f"n{i}")
+                        for i in range(len(names))])
+    return averages, totals, _unpivot_null_counts(wide, names)
+
+
 def sparse_column_filter(profile: DataFrame, lower: float = SPARSE_LOWER,
                          upper: float = SPARSE_UPPER, limit: int = SPARSE_LIMIT) -> DataFrame:
     """Profile rows with ``lower < ratio < upper``, the first ``limit`` by position."""

@@ -135,13 +135,15 @@ def sales_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     log.info("sales schema:\n%s", sales.schema.treeString())
     log.info("sales preview:\n%s", "\n".join(str(row) for row in sales.take(5)))
 
-    tabular.group_avg(sales).write.mode("overwrite").parquet(f"{out_dir}/avg_sale_year_by_zip_tax")
-    tabular.group_sum(sales).write.mode("overwrite").parquet(
-        f"{out_dir}/total_sale_price_by_tax_zip")
-
-    # The profile is one small aggregate; it is written so the returned table and the column
-    # choice read the same stored result instead of scanning the sales twice more.
-    tabular.null_profile(sales).write.mode("overwrite").parquet(f"{out_dir}/null_profile")
+    # Both reports share their key set and the NULL profile is a sum of per-group NULL counts,
+    # so one grouped pass over the sales feeds all three. The per-group table (one row per
+    # zip code and tax class) is written once and the reports are read from it.
+    tabular.grouped_reports(sales).write.mode("overwrite").parquet(f"{out_dir}/_groups")
+    groups = spark.read.parquet(f"{out_dir}/_groups")
+    averages, totals, profile = tabular.reports_from_groups(groups, sales.columns)
+    averages.write.mode("overwrite").parquet(f"{out_dir}/avg_sale_year_by_zip_tax")
+    totals.write.mode("overwrite").parquet(f"{out_dir}/total_sale_price_by_tax_zip")
+    profile.write.mode("overwrite").parquet(f"{out_dir}/null_profile")
     profile = spark.read.parquet(f"{out_dir}/null_profile")
     chosen = tabular.choose_sparse_columns(profile)
 

@@ -92,3 +92,21 @@ def test_sales_report_job(spark, sf001, scratch):
     assert cleaned.columns == selected
     assert_same_rows(spark.read.parquet(f"{scratch}/total_sale_price_by_tax_zip"),
                      duck_rows(sf001, sales.GROUP_SUM_SQL))
+    assert_same_rows(spark.read.parquet(f"{scratch}/avg_sale_year_by_zip_tax"),
+                     duck_rows(sf001, sales.GROUP_AVG_SQL))
+    direct = tabular.null_profile(sales.sales_with_age(spark, sf001)).collect()
+    assert_same_rows(out.drop("selected"), [tuple(r) for r in direct])
+
+
+def test_profile_from_groups_counts_empty_and_null_keys(spark):
+    # Odd rows: NULL keys, a column that is always NULL and a NaN that is a value.
+    df = spark.createDataFrame(
+        [(None, "1", None, float("nan")), (None, "1", None, None), (11201, None, None, 1.0)],
+        "zip_code int, tax_class string, always_null string, v double")
+    groups = tabular.grouped_reports(df, avg_value="v", sum_value="v")
+    _, _, profile = tabular.reports_from_groups(groups, df.columns)
+    assert_same_rows(profile, [tuple(r) for r in tabular.null_profile(df).collect()])
+    empty = df.limit(0)
+    _, _, nothing = tabular.reports_from_groups(
+        tabular.grouped_reports(empty, avg_value="v", sum_value="v"), df.columns)
+    assert [(r.null_count, r.null_ratio) for r in nothing.collect()] == [(0, None)] * 4
