@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,26 +27,67 @@ SILHOUETTE_EPSILON = 1e-10
 FIXED_CENTRES = ((0.2, 0.2), (0.8, 0.3), (0.5, 0.8))
 
 
+def _leading_groups(df: DataFrame, order: Sequence[str]) -> list[Column]:
+    """Coarse sort groups of ``order``: the first column and, when the second is an integer
+    column (a line number), the power of two it falls in. Groups follow the sort order."""
+    groups = [col_of(order[0])]
+    second = df.schema[order[1]].dataType
+    if isinstance(second, T.IntegralType):
+        value = col_of(order[1])
+        groups.append(F.when(value >= 1, F.floor(F.log2(value))).otherwise(F.lit(-1)).cast("int"))
+    return groups
+
+
 def first_n(df: DataFrame, n: int, order: Sequence[str], narrow: bool = True) -> DataFrame:
     """The first ``n`` rows in ``order`` (a prefix, not a sample); ascending, NULLs first.
 
     A plain top-n merges up to n rows from every partition in one task. With ``narrow`` and
-    more than one order column, the rows are first cut down to the leading groups of the first
-    column (the files, for file order) that can hold the first n rows: one aggregate counts
+    more than one order column, the rows are first cut down to the leading sort groups that
+    can hold the first n rows: a group is a value of the first column (a file) and, for an
+    integer second column (a line number), the power of two it falls in. One aggregate counts
     the rows of each group, a running total over that small table finds the groups that start
-    before row n, and a semi-join keeps only their rows. At most n groups qualify (each has a
-    row), so that list is broadcast with a proven size bound.
+    before row n, and a semi-join keeps only their rows. So even when one file holds most of
+    the table, only rows up to about twice the line number of the n-th row are kept. At most
+    n groups qualify (each has a row), so that list is broadcast with a proven size bound.
     """
-    ordered = [col_of(c).asc() for c in order]
     if narrow and len(order) > 1:
-        group = col_of(order[0])
-        counts = df.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
-        earlier = F.sum("_rows").over(Window.orderBy(F.col("_group").asc())
-                                      .rowsBetween(Window.unboundedPreceding, -1))
-        needed = counts.select("_group", F.coalesce(earlier, F.lit(0)).alias("_before")).filter(
-            F.col("_before") < n).select("_group")
-        df = df.join(F.broadcast(needed), group.eqNullSafe(F.col("_group")), "left_semi")
-    return df.orderBy(*ordered).limit(n)
+        df = leading_rows(df, n, order)
+    return df.orderBy(*[col_of(c).asc() for c in order]).limit(n)
+
+
+def leading_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
+    """The rows of the leading sort groups that hold the first ``n`` rows in ``order`` (see
+    :func:`first_n`): a superset of those rows, bounded by the position of the n-th row."""
+    if len(order) < 2:
+        raise ValueError("narrowing needs a group column and a position column")
+    groups = _leading_groups(df, order)
+    names = [f"_g{i}" for i in range(len(groups))]
+    # One pass over the rows; the counts have one row per (file, power of two) present.
+    counts = df.groupBy(*[g.alias(nm) for g, nm in zip(groups, names)]).agg(
+        F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Files first (one row each), then the line-number groups of the at most n files needed,
+    # so no running total ever spans more than one row per file or n files' groups.
+    files = counts.groupBy("_g0").agg(F.sum("_rows").alias("_rows"))
+    needed = _starting_before(files, ["_g0"], n)
+    if len(names) > 1:
+        # The needed files are the leading ones, so running totals within them are exact.
+        within = counts.join(F.broadcast(needed), counts["_g0"].eqNullSafe(needed["_g0"]),
+                             "left_semi")
+        needed = _starting_before(within, names, n)
+    match = None
+    for g, nm in zip(groups, names):
+        term = g.eqNullSafe(F.col(nm))
+        match = term if match is None else match & term
+    return df.join(F.broadcast(needed), match, "left_semi")
+
+
+def _starting_before(counts: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """Keys of the groups (in key order, NULLs first) whose earlier groups hold fewer than n
+    rows; at most n of them, since every group has a row."""
+    earlier = F.sum("_rows").over(Window.orderBy(*[F.col(k).asc() for k in keys])
+                                  .rowsBetween(Window.unboundedPreceding, -1))
+    return counts.select(*keys, F.coalesce(earlier, F.lit(0)).alias("_before")).filter(
+        F.col("_before") < n).select(*keys)
 
 
 def feature_ranges(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -216,8 +216,21 @@ def test_first_n_equals_a_full_sort(spark):
     # Odd rows: a NULL file name, one-line files, a file holding most rows, repeated line numbers.
     rows = [(i, f"f{i % 3}" if i % 7 else None, i // 3, float(i)) for i in range(60)]
     rows += [(100 + i, "a-big", i % 5, 0.5) for i in range(40)] + [(200, "zz", 1, 1.0)]
+    # A file holding most rows with line numbers running far past the prefix, and odd numbers.
+    rows += [(300 + i, "b-huge", i + 1, 0.0) for i in range(400)]
+    rows += [(800, "b-huge", None, 0.0), (801, "b-huge", 0, 0.0), (802, "b-huge", -3, 0.0)]
     df = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, v double")
-    for n in (1, 5, 39, 41, 58, 200):
+    for n in (1, 5, 39, 41, 58, 200, 300, 505):
         got = [r.line_id for r in cl.first_n(df, n, ("file_name", "line_no", "line_id")).collect()]
-        want = [r[0] for r in sorted(rows, key=lambda r: (r[1] is not None, r[1] or "", r[2], r[0]))][:n]
+        want = [r[0] for r in sorted(rows, key=lambda r: (r[1] is not None, r[1] or "",
+                                                           r[2] is not None, r[2] or 0, r[0]))][:n]
         assert got == want
+
+
+def test_leading_rows_stay_near_the_prefix_in_one_huge_file(spark):
+    # One file holds every line; most lines are far beyond the prefix.
+    df = spark.range(1, 20001).select(F.col("id").alias("line_id"), F.lit("only").alias("file_name"),
+                                      F.col("id").alias("line_no"))
+    kept = cl.leading_rows(df, 100, ("file_name", "line_no")).count()
+    assert 100 <= kept <= 256
+    assert [r.line_no for r in cl.first_n(df, 3, ("file_name", "line_no")).collect()] == [1, 2, 3]
