@@ -136,7 +136,7 @@ def kmeans_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clustering_sweep(spark: SparkSession, valid: DataFrame, sizes=SWEEP_SIZES, ks=SWEEP_KS,
                      parallelism: int = 9):
     """Fit and score every (N, k) on prefixes of ``valid``: returns (scores, centres, plot
-    data) DataFrames.
+    data) DataFrames, keyed by n = the lines used (N, or every valid line if fewer).
 
     The longest prefix is taken once and persisted; shorter prefixes are taken from it. The
     k-means fits are independent, so they are submitted from a thread pool and run as
@@ -148,12 +148,15 @@ def clustering_sweep(spark: SparkSession, valid: DataFrame, sizes=SWEEP_SIZES, k
     if any(k < 2 for k in ks):
         raise ValueError("the silhouette needs at least two clusters")
     longest = cl.first_n(valid, max(sizes), FILE_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
+    available = longest.count()
+    # Sample sizes beyond the number of valid lines all use every line: they are one clustering,
+    # fitted and reported once under its n.
     prefixes = {}
-    for size in sizes:
+    for size in sorted({min(size, available) for size in sizes}):
         points = normalised_points(cl.first_n(longest, size, FILE_ORDER, narrow=False)).persist(
             StorageLevel.MEMORY_AND_DISK)
-        prefixes[size] = (points, points.count())
-    runs = [(size, k) for size in sizes for k in ks]
+        prefixes[size] = (points, size)
+    runs = [(size, k) for size in prefixes for k in ks]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(runs)))) as pool:
         fitted = list(pool.map(lambda run: cl.kmeans_centres(prefixes[run[0]][0], run[1]), runs))
     assigned, centre_rows, plots = [], [], []

@@ -172,16 +172,16 @@ def test_lab_ingest_fails_without_valid_lines(spark, scratch, tmp_path):
 def test_kidney_cluster_job_laws(spark, sf001, scratch):
     valid = labs.measurements(spark, sf001).count()
     rows = labs.kidney_cluster_job(spark, sf001, scratch).collect()
-    assert sorted((r.n, r.k) for r in rows) == sorted(
-        (min(n, valid), k) for n in labs.SWEEP_SIZES for k in labs.SWEEP_KS)
+    keys = sorted((r.n, r.k) for r in rows)
+    assert keys == sorted({(min(n, valid), k) for n in labs.SWEEP_SIZES for k in labs.SWEEP_KS})
     assert all(-1 <= r.silhouette <= 1 for r in rows)
+    sizes = {min(size, valid) for size in labs.SWEEP_SIZES}
     centres = spark.read.parquet(f"{scratch}/centres")
-    assert centres.count() == sum(labs.SWEEP_KS) * len(labs.SWEEP_SIZES)
+    assert centres.count() == sum(labs.SWEEP_KS) * len(sizes)
     plot = spark.read.parquet(f"{scratch}/plot_data")
     points = plot.filter("series = 'points'").groupBy("n", "k").count().collect()
-    # Sample sizes above the number of valid lines all use every line, so their n coincide.
-    repeats = {n: sum(min(size, valid) == n for size in labs.SWEEP_SIZES) for n in (r.n for r in points)}
-    assert all(r["count"] == r.n * repeats[r.n] for r in points)
+    assert sorted(r.n for r in points) == sorted(n for n in sizes for _ in labs.SWEEP_KS)
+    assert all(r["count"] == r.n for r in points)
     assert plot.filter("series = 'centres' AND (x < 0 OR x > 1 OR y < 0 OR y > 1)").count() == 0
     assert spark.read.parquet(f"{scratch}/rejected").count() > 0
 
