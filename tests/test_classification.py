@@ -97,3 +97,18 @@ def test_tree_tuning_winner_and_predictions(spark, sf001):
     assert preds.count() == test.count()
     assert set(r.prediction for r in preds.collect()) <= {0.0, 1.0}
     assert preds.join(train.select("exam_id"), "exam_id").count() == 0
+
+
+def test_model_job_beats_the_majority_class_on_held_out_exams(spark, sf001, scratch):
+    metrics = fetal.compare_models(spark, sf001, scratch).collect()
+    assert sorted(r.model for r in metrics) == sorted(clf.FAMILIES)
+    test = fetal.labelled(fetal.load_exams(spark, sf001)).filter("split = 'test'")
+    positives = test.filter("label = 1.0").count()
+    total = test.count()
+    majority = max(positives, total - positives) / total
+    for r in metrics:
+        assert r.test_rows == total == r.tn + r.fp + r.fn + r.tp
+        assert r.accuracy == pytest.approx((r.tp + r.tn) / total)
+        assert r.accuracy > majority
+    params = spark.read.parquet(f"{scratch}/best_params").collect()
+    assert len(params) == 6

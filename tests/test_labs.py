@@ -154,6 +154,13 @@ def test_kmeans_laws(spark, sf001):
     valid = labs.measurements(spark, sf001).count()
     assert len(rows) == 4 and sum(r.size for r in rows) == valid
     assert all(0 <= r.c0 <= 1 and 0 <= r.c1 <= 1 for r in rows)
+    # At convergence every centre is the mean of the points nearest to it.
+    points = labs.normalised_points(labs.measurements(spark, sf001))
+    centres = [(r.c0, r.c1) for r in sorted(rows, key=lambda r: r.cluster_id)]
+    means = {r.cluster_id: (r.c0, r.c1) for r in
+             cl.cluster_centroids(cl.nearest_centre(points, centres)).collect()}
+    for cid, (c0, c1) in enumerate(centres):
+        assert abs(means[cid][0] - c0) < 1e-4 and abs(means[cid][1] - c1) < 1e-4
 
 
 def test_lab_ingest_job(spark, sf001, scratch):
