@@ -89,6 +89,9 @@ def test_ingest_job_reports_every_file(spark, sf001, scratch):
     assert report.count() == files.count()
     stored = spark.read.parquet(f"{scratch}/pixels")
     assert stored.count() == sum(r.width * r.height for r in report.collect() if r.decoded)
+    headers = images.bitmap_headers(files).select("path", "decoded", "width", "height")
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, headers.collect()))
+    assert any(not r.decoded for r in report.collect())
 
 
 @pytest.mark.parametrize("job,op", [
