@@ -149,6 +149,8 @@ def clustering_sweep(spark: SparkSession, valid: DataFrame, sizes=SWEEP_SIZES, k
         raise ValueError("the silhouette needs at least two clusters")
     longest = cl.first_n(valid, max(sizes), FILE_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
     available = longest.count()
+    if available == 0:
+        raise ValueError("no lab line parsed as a valid measurement")
     # Sample sizes beyond the number of valid lines all use every line: they are one clustering,
     # fitted and reported once under its n.
     prefixes = {}

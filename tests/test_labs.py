@@ -241,3 +241,9 @@ def test_leading_rows_stay_near_the_prefix_in_one_huge_file(spark):
     kept = cl.leading_rows(df, 100, ("file_name", "line_no")).count()
     assert 100 <= kept <= 256
     assert [r.line_no for r in cl.first_n(df, 3, ("file_name", "line_no")).collect()] == [1, 2, 3]
+
+
+def test_sweep_fails_clearly_without_valid_lines(spark):
+    valid = lab_lines.parse_measurements(lines_frame(spark, ["h;h", "x;y", "7", ""]))
+    with pytest.raises(ValueError, match="no lab line"):
+        labs.clustering_sweep(spark, valid)
