@@ -353,12 +353,11 @@ def _probe_sum_batches(batches, probes_bc, k: int, dims: int):
                 diff = probes[lo:lo + step, None, :] - members[None, :, :]
                 sums[lo:lo + step, cid] += np.sqrt((diff * diff).sum(axis=2)).sum(axis=1)
     if seen:
-        yield pd.DataFrame({
-            "probe": np.repeat(np.arange(len(probes), dtype="int32"), k),
-            "own": np.repeat(own.astype("int32"), k),
-            "cluster_id": np.tile(np.arange(k, dtype="int32"), len(probes)),
-            "total": sums.reshape(-1),
-        })
+        frame = pd.DataFrame({"probe": np.arange(len(probes), dtype="int32"),
+                              "own": own.astype("int32")})
+        for cid in range(k):
+            frame[f"t{cid}"] = sums[:, cid]
+        yield frame
 
 
 def probe_distance_sums(points: DataFrame, probes: "np.ndarray", own: "np.ndarray", k: int,
@@ -369,8 +368,8 @@ def probe_distance_sums(points: DataFrame, probes: "np.ndarray", own: "np.ndarra
     table is scanned once: each task folds its points into a probes-by-clusters matrix of
     partial sums in NumPy, and the matrices are added by an ordinary aggregate. The work is
     spread over at most one task per core, so the partial sums shuffled stay at
-    ``tasks * probes * k`` rows however many points there are; no point is ever left out.
-    Returns ``probe, own, cluster_id, total``.
+    ``tasks * probes`` rows of k sums however many points there are; no point is ever left
+    out. Returns ``probe, own, t0 .. t<k-1>``: the sum over the members of each cluster.
     """
     spark = points.sparkSession
     probes_bc = spark.sparkContext.broadcast((probes, own))
@@ -378,9 +377,8 @@ def probe_distance_sums(points: DataFrame, probes: "np.ndarray", own: "np.ndarra
                          *[col_of(c).cast("double").alias(f"_p{i}")
                            for i, c in enumerate(features)])
     schema = T.StructType([T.StructField("probe", T.IntegerType(), False),
-                           T.StructField("own", T.IntegerType(), False),
-                           T.StructField("cluster_id", T.IntegerType(), False),
-                           T.StructField("total", T.DoubleType(), False)])
+                           T.StructField("own", T.IntegerType(), False)]
+                          + [T.StructField(f"t{c}", T.DoubleType(), False) for c in range(k)])
     dims = len(features)
     tasks = spark.sparkContext.defaultParallelism
     # One task per core: merge many input splits without a shuffle, or spread a table read
@@ -391,7 +389,7 @@ def probe_distance_sums(points: DataFrame, probes: "np.ndarray", own: "np.ndarra
         rows = rows.coalesce(tasks)
     ship_code_by_value()
     partial = rows.mapInPandas(lambda it: _probe_sum_batches(it, probes_bc, k, dims), schema)
-    return partial.groupBy("probe", "own", "cluster_id").agg(F.sum("total").alias("total"))
+    return partial.groupBy("probe", "own").agg(*[F.sum(f"t{c}").alias(f"t{c}") for c in range(k)])
 
 
 def _seeded_probes(points: DataFrame, count: int, total: int, features: Sequence[str],
@@ -418,15 +416,12 @@ def _seeded_probes(points: DataFrame, count: int, total: int, features: Sequence
 
 def _probe_silhouettes(totals: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
     """Silhouette of every probe from its exact distance sums and the full cluster sizes."""
-    wide = totals.groupBy("probe", "own").agg(
-        *[F.sum(F.when(F.col("cluster_id") == c, F.col("total"))).alias(f"_t{c}")
-          for c in range(k)])
-    means = [F.lit(0.0) if not sizes.get(c) else F.col(f"_t{c}") / F.lit(float(sizes[c]))
+    means = [F.lit(0.0) if not sizes.get(c) else F.col(f"t{c}") / F.lit(float(sizes[c]))
              for c in range(k)]
     a = F.element_at(F.array(*means), F.col("own") + 1)
     b = F.least(*[F.when(F.col("own") != c, means[c]) for c in range(k)])
     denom = F.greatest(a, b, F.lit(SILHOUETTE_EPSILON))
-    return wide.select("probe", ((b - a) / denom).alias("s"))
+    return totals.select("probe", ((b - a) / denom).alias("s"))
 
 
 def estimate_silhouette(points: DataFrame, k: int, features: Sequence[str] = ("f0", "f1"),

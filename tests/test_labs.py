@@ -135,8 +135,8 @@ def test_probe_sums_equal_brute_force(spark):
     pts = spark.createDataFrame(rows, "line_id long, f0 double, f1 double, cluster_id int")
     probes = np.array([[0.0, 0.0], [0.3, 0.9]])
     own = np.array([0, 1], dtype="int32")
-    got = {(r.probe, r.cluster_id): r.total
-           for r in cl.probe_distance_sums(pts, probes, own, 3).collect()}
+    got = {(r.probe, c): r[f"t{c}"]
+           for r in cl.probe_distance_sums(pts, probes, own, 3).collect() for c in range(3)}
     for p, (px, py) in enumerate(probes):
         for c in range(3):
             want = sum(((px - x) ** 2 + (py - y) ** 2) ** 0.5 for _, x, y, cid in rows if cid == c)
