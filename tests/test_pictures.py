@@ -57,6 +57,17 @@ def test_bitmap_kinds_decode(spark):
     assert grey == {(x, y): palette[grey_rows[y][x]] for y in range(2) for x in range(4)}
 
 
+def test_palette_index_past_a_short_palette_is_black(spark):
+    # Made up for the test: index 5 points past a two-entry palette.
+    rows = [[0, 5, 1], [1, 1, 0]]
+    palette = [(10, 20, 30), (200, 100, 50)]
+    df = files_frame(spark, [("short.bmp", encode_bmp(rows, bpp=8, palette=palette))])
+    px = {(x, y): v for (_, x, y), v in as_dict(images.decode_pixels(df)).items()}
+    want = {(x, y): palette[rows[y][x]] if rows[y][x] < 2 else (0, 0, 0)
+            for y in range(2) for x in range(3)}
+    assert px == want
+
+
 def test_scan_and_pixels_match_a_plain_decoder(spark, sf001):
     files = load_table(spark, sf001, "image_files")
     expected = {}
