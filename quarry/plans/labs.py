@@ -157,6 +157,8 @@ def clustering_sweep(spark: SparkSession, valid: DataFrame, sizes=SWEEP_SIZES, k
     for size in sorted({min(size, available) for size in sizes}):
         points = normalised_points(cl.first_n(longest, size, FILE_ORDER, narrow=False)).persist(
             StorageLevel.MEMORY_AND_DISK)
+        # Materialised here, once, rather than by the concurrent fits racing to fill the cache.
+        points.count()
         prefixes[size] = (points, size)
     runs = [(size, k) for size in prefixes for k in ks]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(runs)))) as pool:
