@@ -72,6 +72,8 @@ def train_test_split_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _training(spark: SparkSession, tables_dir: str):
     exams = load_exams(spark, tables_dir)
     rows = labelled(exams).persist(StorageLevel.MEMORY_AND_DISK)
+    # Materialised once here, before the concurrent fits of the tuning start reading it.
+    rows.count()
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     return features_of(exams), train, test
