@@ -1,8 +1,10 @@
-"""Point-table clustering: min-max normalisation, nearest-centre assignment, k-means and the
-exact Euclidean silhouette that counts each point inside its own cluster.
+"""Point-table clustering: the first N rows in file order, min-max normalisation,
+nearest-centre assignment, k-means, the exact Euclidean silhouette that counts each point
+inside its own cluster (for bounded point sets) and its estimate with a stated error bound
+(for point tables of any size).
 
-Points are rows ``(id, f0, f1, ...)``. Only centres (k rows), per-feature ranges and bounded
-reference sets ever reach the driver or a broadcast.
+Points are rows ``(id, f0, f1, ...)``. Only centres (k rows), per-feature ranges, bounded
+reference sets and bounded probe samples ever reach the driver or a broadcast.
 """
 
 from __future__ import annotations
