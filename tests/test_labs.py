@@ -32,6 +32,7 @@ def lines_frame(spark, texts, file_name="f.csv"):
 
 
 def test_tolerant_scan_golden(spark):
+    # Made up for the test: export lines with decimal commas, quotes, NaN and other damage.
     texts = ["a;b", "1.0;20", "x;21", "7", " 3.0 ; 20 ;extra", "2,5;22", "5.0;20", "9.0;30",
              "", "NaN;1", "Infinity;2", "1e400;3", "-1.5e2;+.5", '"1";2', "n/a;3", ";4", "a;b"]
     classified = lab_lines.classify_lines(lines_frame(spark, texts))
@@ -52,6 +53,7 @@ def test_tolerant_scan_golden(spark):
 
 
 def test_prefix_and_normalisation_golden(spark):
+    # Made up for the test: a short export with some damaged lines.
     texts = ["h;h", "1.0;20", "x;21", "7", " 3.0 ; 20 ;extra", "2,5;22", "5.0;20", "9.0;30"]
     valid = lab_lines.parse_measurements(lines_frame(spark, texts))
     prefix = cl.first_n(valid, 3, ("file_name", "line_no"))
@@ -171,6 +173,7 @@ def test_lab_ingest_job(spark, sf001, scratch):
 
 
 def test_lab_ingest_fails_without_valid_lines(spark, scratch, tmp_path):
+    # Made up for the test: an export in which no line parses.
     lines = lines_frame(spark, ["h;h", "x;y", "7"])
     with pytest.raises(ValueError, match="no lab line"):
         labs.ingest_lab_lines(lines, scratch)
@@ -244,6 +247,7 @@ def test_leading_rows_stay_near_the_prefix_in_one_huge_file(spark):
 
 
 def test_sweep_fails_clearly_without_valid_lines(spark):
+    # Made up for the test: an export in which no line parses.
     valid = lab_lines.parse_measurements(lines_frame(spark, ["h;h", "x;y", "7", ""]))
     with pytest.raises(ValueError, match="no lab line"):
         labs.clustering_sweep(spark, valid)
