@@ -85,10 +85,13 @@ def leading_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
 
 def _starting_before(counts: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     """Keys of the groups (in key order, NULLs first) whose earlier groups hold fewer than n
-    rows; at most n of them, since every group has a row."""
-    earlier = F.sum("_rows").over(Window.orderBy(*[F.col(k).asc() for k in keys])
+    rows. Every group has a row, so they are among the first n groups: those are taken first
+    and the running total spans at most n rows, however many groups there are."""
+    ordered = [F.col(k).asc() for k in keys]
+    leading = counts.orderBy(*ordered).limit(n)
+    earlier = F.sum("_rows").over(Window.orderBy(*ordered)
                                   .rowsBetween(Window.unboundedPreceding, -1))
-    return counts.select(*keys, F.coalesce(earlier, F.lit(0)).alias("_before")).filter(
+    return leading.select(*keys, F.coalesce(earlier, F.lit(0)).alias("_before")).filter(
         F.col("_before") < n).select(*keys)
 
 
