@@ -215,6 +215,8 @@ def ingest_lab_lines(lines: DataFrame, out_dir: str) -> DataFrame:
         raise ValueError("no lab line parsed as a valid measurement")
     labs.valid_measurements(classified).write.mode("overwrite").parquet(f"{out_dir}/valid")
     labs.rejected_lines(classified).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    # The per-file summary is cached on its own; the parsed lines are not needed any more.
+    classified.unpersist()
     return summary.select("file_name", "lines", "valid_rows", "short_rows", "unparsable_rows")
 
 
@@ -232,6 +234,7 @@ def kidney_cluster_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     centres.write.mode("overwrite").parquet(f"{out_dir}/centres")
     plots.write.mode("overwrite").parquet(f"{out_dir}/plot_data")
     scores.write.mode("overwrite").parquet(f"{out_dir}/silhouettes")
+    classified.unpersist()
     return spark.read.parquet(f"{out_dir}/silhouettes")
 
 
