@@ -115,3 +115,11 @@ def test_picture_jobs_equal_pixel_operators(spark, sf001, scratch, job, op):
     got = as_dict(job(files, scratch))
     expected = as_dict(op(images.decode_pixels(files), key="path"))
     assert got == expected and got
+
+
+def test_decoded_pictures_reach_the_row_pass_without_another_shuffle(spark, sf001):
+    files = load_table(spark, sf001, "image_files")
+    relief = raster.relief(images.decode_pixels(files), key="path")
+    plan = relief._jdf.queryExecution().executedPlan().toString()
+    # One shuffle spreads the scanlines by (path, y), one feeds the column pass.
+    assert plan.count("Exchange hashpartitioning") == 2
