@@ -251,3 +251,9 @@ def test_sweep_fails_clearly_without_valid_lines(spark):
     valid = lab_lines.parse_measurements(lines_frame(spark, ["h;h", "x;y", "7", ""]))
     with pytest.raises(ValueError, match="no lab line"):
         labs.clustering_sweep(spark, valid)
+
+
+def test_first_n_plan_narrows_by_a_broadcast_semi_join(spark, sf001):
+    plan = labs.first_n_valid_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
