@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     dealt = members.withColumnRenamed("node", "doc_id").join(tiles, "root").select(
         "doc_id", "root", F.explode(F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda other: F.struct(
             F.least(mine, other).alias("low"), F.greatest(mine, other).alias("high")))).alias("pair"))
-    units = rows.join(dealt, "doc_id").select("doc_id", "text", F.xxhash64("root", "pair").alias("unit"))
+    units = rows.join(dealt.hint("merge"), "doc_id").select("doc_id", "text", F.xxhash64("root", "pair").alias("unit"))
     tasks = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def link(table: pa.Table) -> pa.Table:
