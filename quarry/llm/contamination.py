@@ -88,7 +88,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
 
     def ask(table: pa.Table) -> pa.Table:
         _, keys = fingerprints(lower_words(table["text"]), passage)
-        return pack(np.unique(keys), table["block"][0].as_py(), buckets)
+        return pack(keys, table["block"][0].as_py(), buckets)
 
     def answer(asked: pa.Table, marks: pa.Table) -> pa.Table:
         mark_keys = marks["key"].to_numpy().view(np.uint64)

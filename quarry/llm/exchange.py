@@ -55,7 +55,9 @@ def ordered(table: pa.Table) -> pa.Table:
 
 
 def pack(keys: np.ndarray, block: int, buckets: int) -> pa.Table:
-    """Sorted distinct keys as one row for each key range that has any."""
+    """The distinct keys, sorted, as one row for each key range that has any."""
+    keys = np.sort(keys)
+    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
     full = np.flatnonzero(np.diff(cuts))

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at once; longer columns are worked through in slices of whole rows.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -96,6 +96,12 @@ def range_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     return mix((total[width:] - total[:-width]) * powers(INVERSE, len(codes) - width + 1))
 
 
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """The keys that occur more than once, sorted; some of them several times."""
+    keys = np.sort(keys)
+    return keys[1:][keys[1:] == keys[:-1]]
+
+
 def slices(ends: np.ndarray, limit: int = SLICE_BYTES):
     """Ranges of rows of about ``limit`` bytes each; a longer row stands alone."""
     first = 0

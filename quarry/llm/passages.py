@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.exchange import (ASKED, contains, found_elsewhere, in_blocks, ordered, pack, unpack)
-from quarry.llm.hashing import WHITESPACE, Words, covered, joined_text, split_words, utf8_bytes
+from quarry.llm.hashing import WHITESPACE, Words, covered, joined_text, repeated, split_words, utf8_bytes
 from quarry.plans.catalog import load_table
 
 #: Every difference modulo 13 occurs between two of these residues.
@@ -47,17 +47,16 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
         _, keys = _anchors(_words(table)[2])
-        return pack(np.unique(keys), key[0].as_py(), buckets)
+        return pack(keys, key[0].as_py(), buckets)
 
     def ask_windows(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         words = _words(table)[2]
         at, keys = _anchors(words)
-        distinct, counts = np.unique(keys, return_counts=True)
-        shared = np.union1d(distinct[counts > 1], unpack(answers["keys"]))
+        shared = np.sort(np.concatenate([repeated(keys), unpack(answers["keys"])]))
         hit = at[contains(shared, keys)]
         near = covered(len(words) + PERIOD, hit, PERIOD)[PERIOD - 1:]
         at, keys = words.windows(WINDOW_WORDS)
-        return pack(np.unique(keys[near[at]]), key[0].as_py(), buckets)
+        return pack(keys[near[at]], key[0].as_py(), buckets)
 
     def drop(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         table = ordered(table)
