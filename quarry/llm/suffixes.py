@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.exchange import ASKED, contains, found_elsewhere, in_blocks, ordered, pack, unpack
-from quarry.llm.hashing import BASE, BYTE_CODES, INVERSE, mix, powers, slices, utf8_bytes
+from quarry.llm.hashing import BASE, BYTE_CODES, INVERSE, mix, powers, repeated, slices, utf8_bytes
 from quarry.plans.catalog import load_table
 
 WINDOW, ANCHOR = 50, 16
 #: Places an anchor can take in a window.
 PLACES = WINDOW - ANCHOR + 1
+#: Key ranges merged apart from each other, for each block; a range's suffixes are Python strings.
+MERGES_PER_BLOCK = 4
 
 
 def _totals(data: np.ndarray) -> np.ndarray:
@@ -172,16 +174,17 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     rows without an id come last.
     """
     blocks, buckets = in_blocks(docs, id_column, text_column)
+    buckets *= MERGES_PER_BLOCK
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
-        return pack(np.unique(segments(*utf8_bytes(table["text"]))[3]), key[0].as_py(), buckets)
+        return pack(segments(*utf8_bytes(table["text"]))[3], key[0].as_py(), buckets)
 
     def send_runs(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         data, ends = utf8_bytes(table["text"])
         found = segments(data, ends)
-        distinct, counts = np.unique(found[3], return_counts=True)
-        found = found[:, contains(np.union1d(distinct[counts > 1], unpack(answers["keys"])), found[3])]
-        found = found[:, np.unique(found[4], return_index=True)[1]]
+        found = found[:, contains(np.sort(unpack(answers["keys"])), found[3])]
+        found = found[:, np.argsort(found[4], kind="stable")]
+        found = found[:, np.diff(found[4], prepend=~found[4][:1]) != 0]
         bucket = (((found[3] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -224,15 +227,23 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
         data = np.frombuffer(b"".join(x for r, i, _ in merged for x in (lefts[r][i], runs[r][0][i])), np.uint8)
         start = np.cumsum(left + right) - left - right
         anchor = start + left
-        totals = _totals(data)
-        mask = np.zeros(len(run), np.uint64)
+        totals, inverse = _totals(data), powers(INVERSE, len(data) + 1)
+
+        def hashed(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+            return mix((totals[last] - totals[first]) * inverse[first])
+
+        # text that an earlier block has whole needs no further look; nor does text without company
+        text = hashed(start, start + left + right)
+        mask = np.where(_earlier(text, block), np.uint64((1 << PLACES) - 1), np.uint64(0))
+        group = np.cumsum(shared < ANCHOR)
+        rest = np.flatnonzero(mask == 0)
+        rest = rest[np.bincount(group[rest])[group[rest]] > 1] if len(rest) else rest
         for place in range(PLACES):
-            has = np.flatnonzero((left >= place) & (right >= WINDOW - place))
+            has = rest[(left[rest] >= place) & (right[rest] >= WINDOW - place)]
             if len(has) > 1:
                 same = np.cumsum(shared < WINDOW - place)[has].astype(np.uint64)
-                key = mix(same) + _ranges(totals, anchor[has] - place, anchor[has])
+                key = mix(same) + hashed(anchor[has] - place, anchor[has])
                 mask[has[_earlier(key, block[has])]] |= np.uint64(1 << place)
-        text = _ranges(totals, start, start + left + right)
         hit = np.flatnonzero(mask)
         hit = hit[np.argsort(block[hit], kind="stable")]
         owners, cuts = np.unique(block[hit], return_index=True)
@@ -254,8 +265,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
         i, window = _expand(low[known], high[known])
         again[window[(mask[i] >> (anchor[known][i] - window).astype(np.uint64)) & np.uint64(1) > 0]] = True
         # windows of earlier documents of this block
-        distinct, counts = np.unique(found[3], return_counts=True)
-        several = np.flatnonzero(contains(distinct[counts > 1], found[3]))
+        several = np.flatnonzero(contains(repeated(found[3]), found[3]))
         _, window = _expand(low[several], high[several])
         keys = np.zeros(len(window), np.uint64)
         for first, last in slices(ends):
