@@ -24,8 +24,8 @@ ASKED = "bucket int, block int, keys binary"
 ANSWERED = "block int, keys binary"
 
 
-def in_blocks(docs: DataFrame, id_column: str = "doc_id",
-              text_column: str = "text") -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+              block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """Rows of (block, doc_id, text) and the number of blocks.
 
     All ids of a block are smaller than those of the next one. Equal ids share a block, and rows
@@ -36,7 +36,7 @@ def in_blocks(docs: DataFrame, id_column: str = "doc_id",
                        docs[text_column].cast("string").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(least, math.ceil(size / BLOCK_BYTES))
+    count = max(least, math.ceil(size / block_bytes))
     shares = [i / count for i in range(1, count)]
     bounds = np.array(rows.approxQuantile("doc_id", shares, 0.2 / count) if shares else [], np.float64)
     bounds = np.unique(bounds.astype(np.int64))

@@ -24,7 +24,9 @@ WINDOW, ANCHOR = 50, 16
 #: Places an anchor can take in a window.
 PLACES = WINDOW - ANCHOR + 1
 #: Key ranges merged apart from each other, for each block; a range's suffixes are Python strings.
-MERGES_PER_BLOCK = 4
+MERGES_PER_BLOCK = 6
+#: Text of one block; its suffixes are Python strings, too.
+BLOCK_BYTES = 4 << 20
 
 
 def _totals(data: np.ndarray) -> np.ndarray:
@@ -173,7 +175,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     character. A null text is empty. Rows that share an id do not count as earlier than each other;
     rows without an id come last.
     """
-    blocks, buckets = in_blocks(docs, id_column, text_column)
+    blocks, buckets = in_blocks(docs, id_column, text_column, BLOCK_BYTES)
     buckets *= MERGES_PER_BLOCK
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
