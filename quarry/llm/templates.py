@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.catalog import load_table
+from quarry.session import scratch_path
 
 LEADING_TOKENS = 3
 #: Share of equal positions from which a line belongs to its leaf's template.
@@ -24,22 +25,28 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
                          min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Keep only the first line of every template that at least ``min_documents`` documents hold.
 
-    The first is that of the smallest id, then the highest up; rows without an id come first.
+    The first is that of the smallest id, then the highest up; rows without an id count as id -1.
     Returns all columns with the text reduced, and ``n_lines`` and ``n_dropped`` (replacing columns of
     these names). Blank lines stay. A null text stays null and has no lines. Rows equal in id and
     text are treated alike.
     """
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[id_column].alias("id"),
-                       docs[text_column].cast("string").alias("text"))
-    rows = rows.withColumn("row", F.xxhash64("id", "text"))
-    masked = F.translate("line", "123456789", "000000000")
-    lines = rows.select("id", "row", F.posexplode(F.split("text", "\n")).alias("n", "line")).where(
-        F.trim("line") != "").select(
-        "id", "row", "n", masked.alias("line"),
-        (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))).alias("spaces"))
-    lines = lines.select("id", "row", "n", "line", F.xxhash64("line").alias("key"), F.xxhash64(
-        "spaces", F.substring_index("line", " ", LEADING_TOKENS)).alias("leaf"))
-    keys = lines.select("id", "row", "n", "key", "leaf")
+    # columns go by their place, so no name can clash
+    place = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    rows = docs.select(*[docs[c].alias(place[c]) for c in docs.columns])
+    text = F.col(place[text_column]).cast("string")
+    rows = rows.withColumn("id", F.coalesce(F.col(place[id_column]), F.lit(-1))).withColumn(
+        "row", F.xxhash64("id", text))
+
+    def masked(line):
+        return F.regexp_replace(line, "[0-9]+", "0")
+
+    lines = rows.select("id", "row", F.posexplode(F.split(text, "\n")).alias("n", "line")).where(
+        F.trim("line") != "").withColumn("line", masked("line"))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    leaf = F.xxhash64(spaces, F.substring_index("line", " ", LEADING_TOKENS))
+    path = scratch_path(docs.sparkSession, "lines")
+    lines.select("id", "row", "n", F.xxhash64("line").alias("key"), leaf.alias("leaf")).write.parquet(path)
+    keys = docs.sparkSession.read.parquet(path)
 
     # a document's copies of one line count once
     distinct = keys.groupBy("leaf", "key", "row").agg(F.min(F.struct("id", "n", "row")).alias("first"))
@@ -47,9 +54,13 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     busy = per_line.groupBy("leaf").agg(F.sum("documents").alias("documents"), F.count("*").alias("variants")).where(
         F.col("documents") >= min_documents)
 
-    # the template of a leaf with several different lines
-    varied = lines.join(busy.where("variants > 1").select("leaf"), "leaf", "left_semi").groupBy("leaf", "key").agg(
-        F.first("line").alias("line"), F.count("*").alias("weight"))
+    # the template of a leaf with several different lines, each read from its first document
+    wanted = per_line.join(busy.where("variants > 1").select("leaf"), "leaf", "left_semi").groupBy(
+        "first.id", "first.row").agg(F.collect_list(F.struct("first.n", "leaf", "key", "documents")).alias("wanted"))
+    parts = F.split(text, "\n")
+    varied = rows.join(wanted, ["id", "row"]).select(F.inline(F.transform("wanted", lambda w: F.struct(
+        w["leaf"].alias("leaf"), w["key"].alias("key"), w["documents"].alias("weight"),
+        masked(F.get(parts, w["n"])).alias("line")))))
     tokens = varied.select("leaf", "weight", F.posexplode(F.split("line", " ")).alias("at", "token"))
     modes = tokens.groupBy("leaf", "at", "token").agg(F.sum("weight").alias("weight")).groupBy("leaf", "at").agg(
         F.max(F.struct("weight", "token"))["token"].alias("token"))
@@ -67,17 +78,16 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     dropped = known.select("leaf", "key", "template").join(recurring, ["leaf", "template"]).select(
         "leaf", "key", F.col("first.row").alias("first_row"), F.col("first.n").alias("first_n"))
     gone = keys.join(dropped, ["leaf", "key"]).where(
-        (F.col("row") != F.col("first_row")) | (F.col("n") != F.col("first_n"))).groupBy("row").agg(
+        (F.col("row") != F.col("first_row")) | (F.col("n") != F.col("first_n"))).groupBy("id", "row").agg(
         F.collect_set("n").alias("gone"))
 
-    parts = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
+    reduced = F.when(F.col("gone").isNull(), text).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n"))
-    others = [F.col("doc")[c].alias(c) if c != text_column else text.alias(c)
-              for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return rows.join(gone, "row", "left").select(
-        *others, F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
+    return rows.join(gone, ["id", "row"], "left").select(
+        *[(reduced if c == text_column else F.col(place[c])).alias(c)
+          for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        F.when(text.isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_dropped"))
 
 
