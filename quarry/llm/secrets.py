@@ -33,6 +33,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-
 CODES = np.zeros(256, np.int64)
 CODES[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(1, len(ALPHABET) + 1)
 SIZE = len(ALPHABET) + 1
+#: Pseudo-counts that every character's followers start with.
+SMOOTHING = 20.0
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -50,23 +52,6 @@ def _transitions(data: np.ndarray) -> np.ndarray:
     return np.bincount(codes[:-1] * SIZE + codes[1:], minlength=SIZE * SIZE)
 
 
-def count_transitions(samples: DataFrame) -> DataFrame:
-    """Character pairs of labelled text: (random, pair, n) from rows of (text, random)."""
-    ship_code_by_value()
-
-    def count(batches):
-        totals = np.zeros((2, SIZE * SIZE), np.int64)
-        for batch in batches:
-            label = batch["random"].to_numpy(zero_copy_only=False).astype(bool)
-            for is_random in (False, True):
-                data, ends = utf8_bytes(batch["text"].filter(pa.array(label == is_random)))
-                for at in range(0, len(data), 1 << 20):
-                    totals[int(is_random)] += _transitions(data[at:at + (1 << 20)])
-        yield _counted(totals)
-
-    return _summed(samples.select("text", "random").mapInArrow(count, "random boolean, pair int, n long"))
-
-
 def _counted(totals: np.ndarray) -> pa.RecordBatch:
     label, pair = np.nonzero(totals)
     return pa.record_batch({"random": pa.array(label == 1), "pair": pa.array(pair, pa.int32()),
@@ -99,10 +84,13 @@ def corpus_transitions(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 def log_ratio(transitions: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each character pair, random against ordinary; at most 2 * 69**2 rows."""
-    counts = np.full((2, SIZE, SIZE), 0.5)
+    counts = np.zeros((2, SIZE, SIZE))
     for row in transitions.collect():
         counts[int(row.random)].flat[row.pair] += row.n
-    chance = np.log(counts / counts.sum(axis=2, keepdims=True))
+    # a character seldom seen in a place counts as it does anywhere
+    letters = counts.sum(axis=1, keepdims=True) + 0.5
+    letters /= letters.sum(axis=2, keepdims=True)
+    chance = np.log((counts + SMOOTHING * letters) / (counts.sum(axis=2, keepdims=True) + SMOOTHING))
     return chance[1] - chance[0]
 
 

@@ -94,8 +94,8 @@ def judge_urls(pages: DataFrame, url_column: str = "url", id_column: str = "page
                false_rejects: float = 0.05) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) of every URL; ``rule`` is null where none fits.
 
-    Without a rule a URL is blocked if its score is lower than that of all but a share of
-    ``false_rejects`` of the URLs that rules accept. Null and empty URLs score 0. Rows are judged one by one, so
+    Without a rule a URL is blocked if the model of rejected URLs explains it better and its score
+    is lower than that of all but a share of ``false_rejects`` of the URLs that rules accept. Null and empty URLs score 0. Rows are judged one by one, so
     repeated ones agree.
     """
     url = pages[url_column].cast("string")
@@ -110,7 +110,7 @@ def judge_urls(pages: DataFrame, url_column: str = "url", id_column: str = "page
             "score", mean_log_ratio(F.col("codes"), F.col("ratios"))).drop("codes", "ratios")
 
     least = scored(labelled.where("accepted")).agg(
-        F.coalesce(F.percentile_approx("score", false_rejects), F.lit(0.0))).scalar()
+        F.least(F.percentile_approx("score", false_rejects), F.lit(0.0))).scalar()
     own = F.when(F.col("score") < least, "block").otherwise("allow")
     return scored(judged).select("page_id", "host", "path", F.col("fits.rule").alias("rule"),
                          F.coalesce("fits.verdict", own).alias("verdict"), "score")
