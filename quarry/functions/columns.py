@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 #: A decimal number with '.' as the decimal point, an optional sign and an optional exponent.
 #: Decimal commas, quotes, 'n/a', empty text, NaN and infinities do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(name: str) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +10,6 @@ from pyspark.sql import functions as F
 from quarry.operators import classification as clf
 from quarry.plans.catalog import load_table
 
-log = logging.getLogger(__name__)
-
 EXAM_TABLE = "ctg_exams"
 KEY = "exam_id"
 TARGET = "fetal_health"
@@ -129,15 +125,15 @@ def predict_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune all three families, score the test split and return one metrics row per family.
 
-    Logs the schema, a 5-row preview and the winning parameters; writes the metrics (and the
+    Prints the schema, a 5-row preview and the winning parameters; writes the metrics (and the
     winning parameters) under ``out_dir`` when given.
     """
     exams = load_exams(spark, tables_dir)
-    log.info("exam schema:\n%s", exams.schema.treeString())
-    log.info("exam preview:\n%s", "\n".join(str(r) for r in exams.take(5)))
+    exams.printSchema()
+    exams.show(5)
     tuned, test = tune(spark, tables_dir)
     params = clf.best_params_table(spark, tuned)
-    log.info("winning parameters: %s", params.collect())
+    params.show(truncate=False)
     scored = _predictions(tuned, test)
     per_model = scored.groupBy("model").agg(
         F.count(F.lit(1)).alias("n"),

@@ -136,7 +136,8 @@ def kmeans_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clustering_sweep(spark: SparkSession, valid: DataFrame, sizes=SWEEP_SIZES, ks=SWEEP_KS,
                      parallelism: int = 9):
     """Fit and score every (N, k) on prefixes of ``valid``: returns (scores, centres, plot
-    data) DataFrames, keyed by n = the lines used (N, or every valid line if fewer).
+    data) DataFrames, keyed by N = ``sample_size``; n is the number of lines used, every valid
+    line if there are fewer than N.
 
     The longest prefix is taken once and persisted; shorter prefixes are taken from it. The
     k-means fits are independent, so they are submitted from a thread pool and run as
@@ -152,7 +153,7 @@ def clustering_sweep(spark: SparkSession, valid: DataFrame, sizes=SWEEP_SIZES, k
     if available == 0:
         raise ValueError("no lab line parsed as a valid measurement")
     # Sample sizes beyond the number of valid lines all use every line: they are one clustering,
-    # fitted and reported once under its n.
+    # fitted once and reported under each N.
     prefixes = {}
     for size in sorted({min(size, available) for size in sizes}):
         points = normalised_points(cl.first_n(longest, size, FILE_ORDER, narrow=False)).persist(
@@ -163,26 +164,28 @@ def clustering_sweep(spark: SparkSession, valid: DataFrame, sizes=SWEEP_SIZES, k
     runs = [(size, k) for size in prefixes for k in ks]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(runs)))) as pool:
         fitted = list(pool.map(lambda run: cl.kmeans_centres(prefixes[run[0]][0], run[1]), runs))
-    assigned, centre_rows, plots = [], [], []
+    assigned, centre_rows, plots, labels = [], [], [], []
     for run, ((size, k), centres) in enumerate(zip(runs, fitted)):
         points, n = prefixes[size]
-        tag = [F.lit(run).alias("run"), F.lit(n).cast("int").alias("n"), F.lit(k).alias("k")]
-        assigned.append(cl.nearest_centre(points, centres).select(*tag, "line_id", "f0", "f1",
-                                                                  "cluster_id"))
+        assigned.append(cl.nearest_centre(points, centres).select(
+            F.lit(run).alias("run"), "line_id", "f0", "f1", "cluster_id"))
         table = cl.centres_table(spark, centres)
-        centre_rows.append(table.select(*tag[1:], "cluster_id", "c0", "c1"))
-        plots.append(points.select(*tag[1:], F.lit("points").alias("series"),
-                                   F.col("f0").alias("x"), F.col("f1").alias("y")))
-        plots.append(table.select(*tag[1:], F.lit("centres").alias("series"),
-                                  F.col("c0").alias("x"), F.col("c1").alias("y")))
+        for requested in sizes:
+            if min(requested, available) != size:
+                continue
+            labels.append((run, requested, n, k))
+            tag = [F.lit(n).cast("int").alias("n"), F.lit(k).alias("k")]
+            centre_rows.append(table.select(F.lit(requested).alias("sample_size"), *tag, "cluster_id", "c0", "c1"))
+            plots.append(points.select(*tag, F.lit("points").alias("series"),
+                                       F.col("f0").alias("x"), F.col("f1").alias("y")))
+            plots.append(table.select(*tag, F.lit("centres").alias("series"),
+                                      F.col("c0").alias("x"), F.col("c1").alias("y")))
     # Every run is scored in one pass: each point is compared only with members of its run.
     scored = cl.silhouette_points(_union(assigned), {run: k for run, (_, k) in enumerate(runs)},
                                   run_col="run")
-    labels = spark.createDataFrame([(run, prefixes[size][1], k)
-                                    for run, (size, k) in enumerate(runs)],
-                                   "run int, n int, k int")
+    labels = spark.createDataFrame(labels, "run int, sample_size int, n int, k int")
     scores = scored.groupBy("run").agg(F.avg("s").alias("silhouette")).join(
-        F.broadcast(labels), "run").select("n", "k", "silhouette")
+        F.broadcast(labels), "run").select("sample_size", "n", "k", "silhouette")
     return scores, _union(centre_rows), _union(plots)
 
 
@@ -198,6 +201,34 @@ def cluster_plot_data_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering_sweep(spark, measurements(spark, tables_dir))[2]
 
 
+def cluster_sweep_centres_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted centres of every (N, k) of the sweep."""
+    return clustering_sweep(spark, measurements(spark, tables_dir))[1]
+
+
+def patient_course_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last visit of every kidney patient, with their measurements.
+
+    A visit is one date of one patient and has the means of its distinct valid lines. Lines without
+    a patient or without a real date are left out.
+    """
+    lines = load_table(spark, tables_dir, LAB_TABLE)
+    fields = F.split("line", ";", -1)
+    noted = lines.select("line_id", F.trim(F.get(fields, 2)).alias("patient_ref"), F.trim(F.get(fields, 3)).alias("day"))
+    day = F.when(F.col("day").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.expr("try_to_date(day, 'yyyy-MM-dd')"))
+    visits = measurements(spark, tables_dir).join(noted, "line_id").select(
+        "patient_ref", day.alias("day"), "creatinine", "hco3").where(
+        "patient_ref != '' and day is not null").distinct().groupBy("patient_ref", "day").agg(
+        F.avg("creatinine").alias("creatinine"), F.avg("hco3").alias("hco3"))
+    values = F.struct("creatinine", "hco3")
+    return visits.groupBy("patient_ref").agg(
+        F.count("*").alias("visits"), F.min("day").alias("first_visit"), F.max("day").alias("last_visit"),
+        F.min_by(values, "day").alias("first"), F.max_by(values, "day").alias("last")).select(
+        "patient_ref", "visits", "first_visit", "last_visit",
+        F.col("first.creatinine").alias("first_creatinine"), F.col("first.hco3").alias("first_hco3"),
+        F.col("last.creatinine").alias("last_creatinine"), F.col("last.hco3").alias("last_hco3"))
+
+
 def lab_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Parse the ``lab_lines`` table of ``tables_dir``; see :func:`ingest_lab_lines`."""
     return ingest_lab_lines(load_table(spark, tables_dir, LAB_TABLE), out_dir)
@@ -224,7 +255,7 @@ def kidney_cluster_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     """The clustering study: for every (N, k) fit k-means and score the silhouette.
 
     Writes the rejected lines, the fitted centres and the plot data under ``out_dir`` and
-    returns ``n, k, silhouette``. Fails clearly when no line is valid.
+    returns ``sample_size, n, k, silhouette``, one row per (N, k). Fails clearly when no line is valid.
     """
     classified = classified_lines(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     labs.rejected_lines(classified).write.mode("overwrite").parquet(f"{out_dir}/rejected")

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.operators import tabular
 from quarry.plans.catalog import load_table
 
-log = logging.getLogger(__name__)
-
 SALES_TABLE = "property_sales"
 
 #: Columns of the fixed NULL-cleanup query, besides the sale id.
@@ -128,12 +125,12 @@ def sales_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     """The whole sales analysis, writing its reports under ``out_dir``.
 
     Writes ``avg_sale_year_by_zip_tax``, ``total_sale_price_by_tax_zip`` and
-    ``sparse_columns_cleaned`` as Parquet, logs the schema, a 5-row preview and the row counts,
+    ``sparse_columns_cleaned`` and ``row_counts`` as Parquet, prints the schema, a 5-row preview and the row counts,
     and returns the NULL profile with a ``selected`` flag per column.
     """
     sales = sales_with_age(spark, tables_dir)
-    log.info("sales schema:\n%s", sales.schema.treeString())
-    log.info("sales preview:\n%s", "\n".join(str(row) for row in sales.take(5)))
+    sales.printSchema()
+    sales.show(5)
 
     # Both reports share their key set and the NULL profile is a sum of per-group NULL counts,
     # so one grouped pass over the sales feeds all three. The per-group table (one row per
@@ -152,7 +149,9 @@ def sales_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     # Both counts come from Parquet footers, not from another pass over the rows.
     before = sales.count()
     after = spark.read.parquet(f"{out_dir}/sparse_columns_cleaned").count()
-    log.info("rows before cleanup: %d, after: %d", before, after)
+    print(f"rows before cleanup: {before}, after: {after}")
+    spark.createDataFrame([(before, after)], "rows_before long, rows_after long").write.mode(
+        "overwrite").parquet(f"{out_dir}/row_counts")
 
     return profile.withColumn("selected", F.col("column_name").isin(chosen)).orderBy("position")
 
@@ -161,3 +160,41 @@ def sales_report_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole sales analysis, writing its reports to a fresh folder of the checkpoint dir."""
     from quarry.session import scratch_path
     return sales_report_job(spark, tables_dir, scratch_path(spark, "sales_report"))
+
+
+def repeated_sales(sales: DataFrame) -> DataFrame:
+    """Sales listed before under a lower id: ``sale_id`` and the ``first_sale_id`` of the same sale.
+
+    The same sale agrees in block, lot, apartment, date and price; a missing apartment or price
+    agrees with a missing one, and rows without block, lot or date repeat nothing.
+    """
+    same = ["block", "lot", "apartment_number", "sale_date", "sale_price"]
+    known = sales.where("block is not null and lot is not null and sale_date is not null")
+    first = F.min("sale_id").over(Window.partitionBy(*same))
+    return known.select("sale_id", first.alias("first_sale_id")).where("sale_id > first_sale_id")
+
+
+def sales_repeats_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Find repeated sales, and write both grouped reports with and without them."""
+    sales = sales_with_age(spark, tables_dir)
+    repeated_sales(sales).write.mode("overwrite").parquet(f"{out_dir}/repeats")
+    repeats = spark.read.parquet(f"{out_dir}/repeats")
+    for name, rows in (("all", sales), ("distinct", sales.join(repeats, "sale_id", "left_anti"))):
+        tabular.group_avg(rows).write.mode("overwrite").parquet(f"{out_dir}/{name}_avg_sale_year")
+        tabular.group_sum(rows).write.mode("overwrite").parquet(f"{out_dir}/{name}_total_sale_price")
+    return repeats
+
+
+def sales_repeats_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated sales, with the reports written to a fresh folder of the checkpoint dir."""
+    from quarry.session import scratch_path
+    return sales_repeats_job(spark, tables_dir, scratch_path(spark, "sales_repeats"))
+
+
+def price_trend_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median sale price of every neighbourhood and year, and its change on the year before."""
+    sales = load_table(spark, tables_dir, SALES_TABLE).where("sale_price > 0 and year_of_sale is not null")
+    medians = sales.groupBy(F.upper(F.trim("neighborhood")).alias("neighborhood"), "year_of_sale").agg(
+        F.count("*").alias("sales"), F.percentile("sale_price", 0.5).alias("median_price"))
+    year = Window.partitionBy("neighborhood").orderBy("year_of_sale").rangeBetween(-1, -1)
+    return medians.withColumn("change", F.col("median_price") / F.first("median_price").over(year) - 1)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import finite_decimal
-from quarry.operators.joins import join_lookup
 
 HEADER, VALID, SHORT, UNPARSABLE = "header", "valid", "short", "unparsable"
 
@@ -25,10 +24,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     and ``fields``: the raw ';'-fields joined by ','.
 
     The header of each file is found by a per-file minimum (partial aggregation, so a very large
-    file costs no more than a small one) joined back with a size-checked broadcast.
+    file costs no more than a small one) joined back; adaptive execution picks the join by size.
     """
     headers = lines.groupBy("file_name").agg(F.min("line_no").alias("_header_no"))
-    with_header = join_lookup(lines, headers, on="file_name")
+    with_header = lines.join(headers, "file_name")
     fields = F.split(F.col("line"), ";", -1)
     parsed = with_header.select(
         "line_id", "file_name", "line_no", "line",

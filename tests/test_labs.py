@@ -1,3 +1,4 @@
+import datetime
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,16 +183,14 @@ def test_lab_ingest_fails_without_valid_lines(spark, scratch, tmp_path):
 def test_kidney_cluster_job_laws(spark, sf001, scratch):
     valid = labs.measurements(spark, sf001).count()
     rows = labs.kidney_cluster_job(spark, sf001, scratch).collect()
-    keys = sorted((r.n, r.k) for r in rows)
-    assert keys == sorted({(min(n, valid), k) for n in labs.SWEEP_SIZES for k in labs.SWEEP_KS})
+    runs = sorted((size, min(size, valid), k) for size in labs.SWEEP_SIZES for k in labs.SWEEP_KS)
+    assert sorted((r.sample_size, r.n, r.k) for r in rows) == runs
     assert all(-1 <= r.silhouette <= 1 for r in rows)
-    sizes = {min(size, valid) for size in labs.SWEEP_SIZES}
     centres = spark.read.parquet(f"{scratch}/centres")
-    assert centres.count() == sum(labs.SWEEP_KS) * len(sizes)
+    assert centres.count() == sum(labs.SWEEP_KS) * len(labs.SWEEP_SIZES)
     plot = spark.read.parquet(f"{scratch}/plot_data")
-    points = plot.filter("series = 'points'").groupBy("n", "k").count().collect()
-    assert sorted(r.n for r in points) == sorted(n for n in sizes for _ in labs.SWEEP_KS)
-    assert all(r["count"] == r.n for r in points)
+    assert plot.filter("series = 'points'").count() == sum(n for _, n, _ in runs)
+    assert plot.filter("series = 'centres'").count() == centres.count()
     assert plot.filter("series = 'centres' AND (x < 0 OR x > 1 OR y < 0 OR y > 1)").count() == 0
     assert spark.read.parquet(f"{scratch}/rejected").count() > 0
 
@@ -257,3 +256,16 @@ def test_first_n_plan_narrows_by_a_broadcast_semi_join(spark, sf001):
     plan = labs.first_n_valid_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_patient_course_takes_first_and_last_visit(spark, tmp_path):
+    # Made up for the test: visits of two patients, a repeated line and a date that does not exist.
+    rows = ["h;h;h;h", "1.0;20;p1;2010-02-01", "3.0;22;p1;2010-02-01", "3.0;22; p1 ;2010-02-01", "5;30;p1;2011-01-01",
+            "2;10;p2;2010-05-05", "2;10;p2;2010-02-30", "2;10;;2010-05-05"]
+    spark.createDataFrame([(i, "f", i, line) for i, line in enumerate(rows, 1)],
+                          "line_id long, file_name string, line_no long, line string").write.parquet(
+        f"{tmp_path}/lab_lines.parquet")
+    got = {r.patient_ref: tuple(r)[1:] for r in labs.patient_course_query(spark, str(tmp_path)).collect()}
+    day = datetime.date
+    assert got == {"p1": (2, day(2010, 2, 1), day(2011, 1, 1), 2.0, 21.0, 5.0, 30.0),
+                   "p2": (1, day(2010, 5, 5), day(2010, 5, 5), 2.0, 10.0, 2.0, 10.0)}
