@@ -22,7 +22,7 @@ from quarry.session import ship_code_by_value
 SLOTS = 1 << 22
 STEMS = (5, 6, 7)
 #: Training documents taken at most. Scores cover all documents.
-MAX_TOXIC, MAX_UNLABELLED = 3000, 6000
+MAX_TOXIC, MAX_UNLABELLED = 2000, 4000
 THRESHOLD = 0.3
 
 
@@ -74,16 +74,17 @@ def fit_risk(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float
     bias = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias)
-    slots = np.concatenate([*toxic, *unlabelled])
-    row = np.repeat(np.arange(len(toxic) + len(unlabelled)), [len(x) for x in [*toxic, *unlabelled]])
-    is_toxic = np.arange(len(toxic) + len(unlabelled)) < len(toxic)
-    chosen, at = np.unique(slots, return_inverse=True)
-    in_toxic = np.bincount(at[is_toxic[row]], minlength=len(chosen))
-    in_rest = np.bincount(at[~is_toxic[row]], minlength=len(chosen))
+    texts = [*toxic, *unlabelled]
+    is_toxic = np.arange(len(texts)) < len(toxic)
+    in_toxic, in_rest = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
+    for i, slots in enumerate(texts):
+        (in_toxic if is_toxic[i] else in_rest)[slots] += 1
     lift = (in_toxic / len(toxic)) / ((in_rest + 0.5) / len(unlabelled))
-    use = (in_toxic >= max(4, 0.01 * len(toxic))) & (lift >= 3)
-    met = use[at]
-    row, at, chosen = row[met], (np.cumsum(use) - 1)[at[met]], chosen[use]
+    use = (in_toxic >= max(4, 0.02 * len(toxic))) & (lift >= 3)
+    chosen = np.flatnonzero(use)
+    used = [slots[use[slots]] for slots in texts]
+    row = np.repeat(np.arange(len(texts)), [len(x) for x in used])
+    at = np.searchsorted(chosen, np.concatenate(used))
 
     weights = np.zeros(len(chosen) + 1)
     weights[-1] = bias
@@ -131,7 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         ids = some.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         texts = rows.join(ids, "doc_id", "left_semi").select("text").distinct()
         found = texts.mapInArrow(features, "slots binary").toArrow()["slots"].to_pylist()
-        return sorted((np.frombuffer(x, np.int32).astype(np.int64) for x in found), key=lambda x: x.tobytes())
+        return sorted((np.frombuffer(x, np.int32) for x in found), key=bytes)
 
     return fit_risk(sample(labels.where("toxic = 1"), max_toxic), sample(rows, max_unlabelled), prior)
 
