@@ -48,6 +48,12 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     lines.select("id", "row", "n", F.xxhash64("line").alias("key"), leaf.alias("leaf")).write.parquet(path)
     keys = docs.sparkSession.read.parquet(path)
 
+    # most lines stand in leaves that too few lines share; they go no further
+    shared = keys.groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_documents)
+    path = scratch_path(docs.sparkSession, "lines")
+    keys.join(shared, "leaf", "left_semi").write.parquet(path)
+    keys = docs.sparkSession.read.parquet(path)
+
     # a document's copies of one line count once
     distinct = keys.groupBy("leaf", "key", "row").agg(F.min(F.struct("id", "n", "row")).alias("first"))
     per_line = distinct.groupBy("leaf", "key").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
