@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.hashing import LOWER, PUNCTUATION, mix, split_words, utf8_bytes
+from quarry.llm.hashing import LOWER, PUNCTUATION, mix, slices, split_words, utf8_bytes
 from quarry.plans.catalog import load_table
 from quarry.session import ship_code_by_value
 
@@ -45,6 +45,11 @@ def text_features(column) -> tuple[np.ndarray, np.ndarray]:
     return pairs // SLOTS, pairs % SLOTS
 
 
+def _parts(texts: pa.Array) -> list[pa.Array]:
+    """The rows in parts of about a megabyte of text, as features take far more room than text."""
+    return [texts.slice(first, last - first) for first, last in slices(utf8_bytes(texts)[1], 1 << 20)]
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the chosen slots (ascending) and the weight that every text gets."""
@@ -123,10 +128,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     def features(batches):
         for batch in batches:
-            row, slot = text_features(batch["text"])
-            cuts = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            yield pa.record_batch({"slots": pa.array(
-                [slot[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
+            for part in _parts(batch["text"]):
+                row, slot = text_features(part)
+                cuts = np.searchsorted(row, np.arange(len(part) + 1))
+                found = [slot[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                yield pa.record_batch({"slots": pa.array(found, pa.binary())})
 
     def sample(some: DataFrame, most: int) -> list[np.ndarray]:
         ids = some.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -143,8 +149,8 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        row, slot = text_features(texts)
-        return pa.array(model.score(row, slot, len(texts)))
+        scores = [model.score(*text_features(part), len(part)) for part in _parts(texts)]
+        return pa.array(np.concatenate(scores) if scores else np.zeros(0))
 
     return score(text.cast("string"))
 
