@@ -26,8 +26,9 @@ SHAPES = {
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
 RANDOM = "random"
-#: Tokens judged by the models: long, with a digit and a letter.
-TOKEN = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+#: Tokens judged by the models hold both a digit and a letter.
+TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
 #: Code of each byte; 0 is everything between tokens.
 CODES = np.zeros(256, np.int64)
@@ -112,6 +113,8 @@ def find_secrets(docs: DataFrame, ratio: np.ndarray, id_column: str = "doc_id",
                 known = known_spans(text)
                 spans = [(start, end, kind) for start, end, kind, _ in known]
                 for m in TOKEN.finditer(text):
+                    if not (DIGIT.search(m[0]) and LETTER.search(m[0])):
+                        continue
                     codes = CODES[np.frombuffer(m[0].encode(), np.uint8)]
                     if ratio[codes[:-1], codes[1:]].mean() > 0 and not any(
                             start < m.end() and m.start() < end for start, end, _, _ in known):
