@@ -69,8 +69,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     """
     spark = docs.sparkSession
     name = F.coalesce(F.concat(F.lit("="), docs[source_column].cast("string")), F.lit(""))
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), name.alias("name"),
-                       docs[id_column].alias("id"), F.coalesce(F.octet_length(docs[text_column].cast("string")), F.lit(0)).cast("long").alias("size"))
+    # columns go by their place, so no name can clash and those that nobody reads are not shuffled
+    place = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    size = F.coalesce(F.octet_length(docs[text_column].cast("string")), F.lit(0)).cast("long")
+    rows = docs.select(*[docs[c].alias(place[c]) for c in docs.columns], name.alias("name"),
+                       docs[id_column].alias("id"), size.alias("size"))
     sizes = {r["name"]: (r["size"], r["n"]) for r in
              rows.groupBy("name").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     if weights is None:
@@ -96,7 +99,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         "turn", F.col("number") % F.col("quota"))
     period = sum(quotas.values())
     return placed.join(slots.drop("quota"), ["name", "turn"]).select(
-        *[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("slot", "block")],
+        *[F.col(place[c]).alias(c) for c in docs.columns if c not in ("slot", "block")],
         (F.floor(F.col("number") / F.col("quota")) * period + F.col("at")).alias("slot"),
         F.col("number").alias("block"))
 
