@@ -1,10 +1,10 @@
 """Point-table clustering: the first N rows in file order, min-max normalisation,
 nearest-centre assignment, k-means, the exact Euclidean silhouette that counts each point
-inside its own cluster (for bounded point sets) and its estimate with a stated error bound
+inside its own cluster and its estimate with a stated error bound
 (for point tables of any size).
 
-Points are rows ``(id, f0, f1, ...)``. Only centres (k rows), per-feature ranges, bounded
-reference sets and bounded probe samples ever reach the driver or a broadcast.
+Points are rows ``(id, f0, f1, ...)``. Only centres (k rows), per-feature ranges
+and bounded probe samples ever reach the driver or a broadcast.
 """
 
 from __future__ import annotations
@@ -171,64 +171,36 @@ def cluster_centroids(assigned: DataFrame, features: Sequence[str] = ("f0", "f1"
 RUN = "_run"
 
 
-def _member_sets(members: DataFrame, features: Sequence[str],
-                 ks: dict[int, int]) -> dict[tuple[int, int], "np.ndarray"]:
-    """Member positions per ``(run, cluster id)``, for cluster ids 0..k-1 of every run.
-
-    The member sets must be bounded by the caller (prefixes of the points); more than
-    :data:`EXACT_MEMBER_LIMIT` members is an error, and :func:`estimate_silhouette` is the way
-    to score unbounded point sets. ``members`` carries ``_run`` and ``cluster_id``.
-    """
-    coords = [col_of(c).cast("double").alias(f"p{i}") for i, c in enumerate(features)]
-    keys = [F.col(RUN).cast("int").alias(RUN), F.col("cluster_id").cast("int").alias("cluster_id")]
-    # One row past the limit is enough to know it is exceeded.
-    frame = members.select(*keys, *coords).limit(EXACT_MEMBER_LIMIT + 1).toPandas()
-    if len(frame) > EXACT_MEMBER_LIMIT:
-        raise ValueError(f"more than {EXACT_MEMBER_LIMIT} members: score the points with "
-                         "estimate_silhouette instead of the exact pairwise means")
-    names = [f"p{i}" for i in range(len(features))]
-    refs = {}
-    for run, k in ks.items():
-        in_run = frame[frame[RUN] == run]
-        for cid in range(k):
-            part = in_run[in_run["cluster_id"] == cid]
-            refs[(run, cid)] = part[names].to_numpy(dtype="float64")
-    return refs
-
-
-#: Largest member set the exact mean distances accept (a bounded reference set broadcast to
-#: every task); larger point sets are scored by :func:`estimate_silhouette`.
-EXACT_MEMBER_LIMIT = 200_000
-#: Largest probe-by-reference block evaluated at once (doubles), to bound task memory.
+#: Members or probes of one block; a task compares one block of each.
+BLOCK_POINTS = 20_000
+#: Largest probe-by-member matrix evaluated at once (doubles), to bound task memory.
 DISTANCE_BLOCK = 2_000_000
 
 
-def _mean_distance_batches(batches, refs_bc, ks: dict[int, int], dims: int,
-                           passthrough: Sequence[str]):
+def _distance_sums(probes, members, ks: dict[int, int], probe_cols: Sequence[str],
+                   member_cols: Sequence[str], passthrough: Sequence[str]):
+    """Distance sum and member count per probe and cluster, for one block of each side."""
     import numpy as np
     import pandas as pd
 
-    refs = refs_bc.value
-    names = [f"_probe{i}" for i in range(dims)]
-    for pdf in batches:
-        out = []
-        for run, rows in pdf.groupby(RUN, sort=False):
-            probes = rows[names].to_numpy(dtype="float64")
-            for cid in range(ks[int(run)]):
-                ref = refs[(int(run), cid)]
-                means = np.zeros(len(probes))
-                if len(ref):
-                    step = max(1, DISTANCE_BLOCK // len(ref))
-                    for lo in range(0, len(probes), step):
-                        block = probes[lo:lo + step]
-                        diff = block[:, None, :] - ref[None, :, :]
-                        means[lo:lo + step] = np.sqrt((diff * diff).sum(axis=2)).mean(axis=1)
-                frame = rows[list(passthrough)].copy()
-                frame["cluster_id"] = np.int32(cid)
-                frame["mean_distance"] = means
-                out.append(frame)
-        if out:
-            yield pd.concat(out, ignore_index=True)
+    out = []
+    for run, rows in probes.groupby(RUN, sort=False):
+        points = rows[list(probe_cols)].to_numpy(dtype="float64")
+        in_run = members[members[RUN] == run]
+        for cid in range(ks[int(run)]):
+            ref = in_run.loc[in_run["_cluster"] == cid, list(member_cols)].to_numpy(dtype="float64")
+            total = np.zeros(len(points))
+            if len(ref):
+                step = max(1, DISTANCE_BLOCK // len(ref))
+                for lo in range(0, len(points), step):
+                    diff = points[lo:lo + step, None, :] - ref[None, :, :]
+                    total[lo:lo + step] = np.sqrt((diff * diff).sum(axis=2)).sum(axis=1)
+            frame = rows[[*passthrough, RUN]].copy()
+            frame["_cluster"] = np.int32(cid)
+            frame["_total"] = total
+            frame["_count"] = np.int64(len(ref))
+            out.append(frame)
+    return pd.concat(out, ignore_index=True)
 
 
 def _cluster_counts(k: int | dict[int, int]) -> dict[int, int]:
@@ -241,10 +213,11 @@ def mean_distance_to_clusters(probes: DataFrame, members: DataFrame, k: int | di
     """Mean Euclidean distance from every probe point to the members of each cluster 0..k-1.
 
     ``members`` carries ``cluster_id``; a probe that is a member counts itself (distance 0) and
-    an empty cluster gives 0. The member positions are a bounded reference set broadcast to
-    the tasks, and each task sums the distances of its probes to them block by block in
-    NumPy: the pairwise distances are never emitted as rows. The member sets must be bounded
-    by the caller, as for a prefix of the points. ``carry`` names probe columns passed through.
+    an empty cluster gives 0. Both sides are dealt into blocks, every block of probes meets every
+    block of members in a task of its own, and the partial sums are added: the pairwise distances
+    are never emitted as rows, and no side has to fit in one task. The work is quadratic; see
+    :func:`estimate_silhouette` for large tables. ``carry`` names probe columns passed through.
+    Probes equal in their id and carried columns are returned once.
 
     With ``run_col`` both tables hold several independent clusterings told apart by that
     integer column, ``k`` maps each run to its cluster count, and probes are scored only
@@ -253,22 +226,39 @@ def mean_distance_to_clusters(probes: DataFrame, members: DataFrame, k: int | di
     spark = probes.sparkSession
     ks = _cluster_counts(k)
     run = F.col(run_col).cast("int") if run_col else F.lit(0)
-    refs = _member_sets(members.withColumn(RUN, run), features, ks)
-    refs_bc = spark.sparkContext.broadcast(refs)
     passthrough = [id_col, *carry]
-    rows = probes.select(*[col_of(c) for c in passthrough], run.alias(RUN),
-                         *[col_of(c).cast("double").alias(f"_probe{i}")
-                           for i, c in enumerate(features)])
-    out_schema = T.StructType([rows.schema[c] for c in passthrough] + [
-        T.StructField("cluster_id", T.IntegerType(), False),
-        T.StructField("mean_distance", T.DoubleType(), False)])
-    dims = len(features)
-    # Probe sets are bounded (a prefix or a sample), so spreading them over every core is a
-    # cheap round-robin shuffle that parallelises the quadratic work.
-    spread = rows.repartition(spark.sparkContext.defaultParallelism)
+    probe_cols = [f"_probe{i}" for i in range(len(features))]
+    member_cols = [f"_member{i}" for i in range(len(features))]
+    sizes = probes.select(F.lit(1).alias("probe")).union(members.select(F.lit(0))).agg(
+        F.count_if(F.col("probe") == 1), F.count_if(F.col("probe") == 0)).first()
+    # small sets still use every core
+    probe_blocks = max(spark.sparkContext.defaultParallelism, -(-sizes[0] // BLOCK_POINTS))
+    member_blocks = max(1, -(-sizes[1] // BLOCK_POINTS))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    rows = probes.select(
+        *[col_of(c) for c in passthrough], run.alias(RUN),
+        *[col_of(c).cast("double").alias(p) for c, p in zip(features, probe_cols, strict=True)],
+        F.pmod(F.xxhash64(col_of(id_col), run), F.lit(probe_blocks)).cast("int").alias("_pb"),
+        every(member_blocks).alias("_mb"))
+    refs = members.select(
+        run.alias(RUN), F.col("cluster_id").cast("int").alias("_cluster"),
+        *[col_of(c).cast("double").alias(m) for c, m in zip(features, member_cols, strict=True)],
+        F.pmod(F.xxhash64(*[col_of(c) for c in members.columns]), F.lit(member_blocks)).cast("int").alias("_mb"),
+        every(probe_blocks).alias("_pb"))
+    partial = T.StructType([rows.schema[c] for c in [*passthrough, RUN]] + [
+        T.StructField("_cluster", T.IntegerType()), T.StructField("_total", T.DoubleType()),
+        T.StructField("_count", T.LongType())])
     ship_code_by_value()
-    return spread.mapInPandas(
-        lambda it: _mean_distance_batches(it, refs_bc, ks, dims, passthrough), out_schema)
+    sums = rows.groupBy("_pb", "_mb").cogroup(refs.groupBy("_pb", "_mb")).applyInPandas(
+        lambda left, right: _distance_sums(left, right, ks, probe_cols, member_cols, passthrough)
+        if len(left) else left.reindex(columns=partial.names), partial)
+    return sums.groupBy(*[col_of(c) for c in passthrough], RUN, "_cluster").agg(
+        F.sum("_total").alias("_total"), F.sum("_count").alias("_count")).select(
+        *[col_of(c) for c in passthrough], F.col("_cluster").alias("cluster_id"),
+        F.when(F.col("_count") > 0, F.col("_total") / F.col("_count")).otherwise(0.0).alias("mean_distance"))
 
 
 def uniform_hash(key: Column, seed: int) -> Column:
@@ -279,7 +269,7 @@ def uniform_hash(key: Column, seed: int) -> Column:
 def silhouette_points(points: DataFrame, k: int | dict[int, int],
                       features: Sequence[str] = ("f0", "f1"), id_col: str = "line_id",
                       run_col: str | None = None) -> DataFrame:
-    """Silhouette of every point of a bounded point set, counting it in its own cluster.
+    """Silhouette of every point, counting it in its own cluster.
 
     ``a`` = mean distance to the own cluster's members including the point itself (so a
     singleton scores 1), ``b`` = smallest mean distance to another cluster (0 for an empty

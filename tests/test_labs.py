@@ -1,4 +1,6 @@
 import datetime
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,13 +197,16 @@ def test_kidney_cluster_job_laws(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/rejected").count() > 0
 
 
-def test_exact_distances_refuse_unbounded_member_sets(spark, monkeypatch):
-    monkeypatch.setattr(cl, "EXACT_MEMBER_LIMIT", 3)
-    pts = spark.createDataFrame([(i, 0.1 * i, 0.0, i % 2) for i in range(5)],
+def test_exact_distances_over_several_blocks(spark, monkeypatch):
+    places = [(0.1 * i, (i * i % 7) / 7, i % 3) for i in range(40)]
+    pts = spark.createDataFrame([(i, x, y, c) for i, (x, y, c) in enumerate(places)],
                                 "line_id long, f0 double, f1 double, cluster_id int")
-    with pytest.raises(ValueError, match="estimate_silhouette"):
-        cl.silhouette_points(pts, 2)
-    assert cl.estimate_silhouette(pts, 2).first().n == 5
+    monkeypatch.setattr(cl, "BLOCK_POINTS", 3)
+    got = {(r.line_id, r.cluster_id): r.mean_distance for r in cl.mean_distance_to_clusters(pts, pts, 4).collect()}
+    assert len(got) == 4 * len(places)
+    for (i, cluster), mean in got.items():
+        away = [math.dist(places[i][:2], (x, y)) for x, y, c in places if c == cluster]
+        assert mean == pytest.approx(sum(away) / len(away) if away else 0.0)
 
 
 def test_runs_scored_together_equal_runs_scored_alone(spark):
