@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.hashing import LOWER, WHITESPACE, mix, powers, BASE, split_words, utf8_bytes
+from quarry.llm.hashing import LOWER, WHITESPACE, mix, powers, BASE, slices, split_words, utf8_bytes
 from quarry.plans.catalog import load_table
 from quarry.session import scratch_path, ship_code_by_value
 
@@ -37,16 +37,18 @@ BORROW = np.argsort(np.random.default_rng(11).random((REGISTERS, REGISTERS)), ax
 def shingle_sets(column) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; fewer words than a shingle make one."""
     data, ends = utf8_bytes(column)
-    words = split_words(LOWER[data], ends, WHITESPACE)
-    at, keys = words.windows(SHINGLE_WORDS)
-    cuts = np.searchsorted(at, words.rows)
     sets = []
-    for i, count in enumerate(words.counts):
-        if count >= SHINGLE_WORDS:
-            sets.append(np.unique(keys[cuts[i]:cuts[i + 1]]))
-        else:
-            few = words.hash[words.rows[i]:words.rows[i + 1]]
-            sets.append(mix((few * powers(BASE, len(few))).sum(keepdims=True) + np.uint64(count)) if count else few)
+    # a megabyte of text at a time, as words take far more room than text
+    for first, last in slices(ends, 1 << 20):
+        words = split_words(LOWER[data[ends[first]:ends[last]]], ends[first:last + 1] - ends[first], WHITESPACE)
+        at, keys = words.windows(SHINGLE_WORDS)
+        cuts = np.searchsorted(at, words.rows)
+        for i, count in enumerate(words.counts):
+            if count >= SHINGLE_WORDS:
+                sets.append(np.unique(keys[cuts[i]:cuts[i + 1]]))
+            else:
+                few = words.hash[words.rows[i]:words.rows[i + 1]]
+                sets.append(mix((few * powers(BASE, len(few))).sum(keepdims=True) + np.uint64(count)) if count else few)
     return sets
 
 
