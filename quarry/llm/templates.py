@@ -34,13 +34,16 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     place = {c: f"c{i}" for i, c in enumerate(docs.columns)}
     rows = docs.select(*[docs[c].alias(place[c]) for c in docs.columns])
     text = F.col(place[text_column]).cast("string")
-    rows = rows.withColumn("id", F.coalesce(F.col(place[id_column]), F.lit(-1))).withColumn(
-        "row", F.xxhash64("id", text))
+    row_id = F.coalesce(F.col(place[id_column]), F.lit(-1))
+    rows = rows.withColumn("row", F.xxhash64(row_id, text))
 
     def masked(line):
         return F.regexp_replace(line, "[0-9]+", "0")
 
-    lines = rows.select("id", "row", F.posexplode(F.split(text, "\n")).alias("n", "line")).where(
+    def of_row(found):
+        return (row_id == found["of_id"]) & (F.col("row") == found["of_row"])
+
+    lines = rows.select(row_id.alias("id"), "row", F.posexplode(F.split(text, "\n")).alias("n", "line")).where(
         F.trim("line") != "").withColumn("line", masked("line"))
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     leaf = F.xxhash64(spaces, F.substring_index("line", " ", LEADING_TOKENS))
@@ -60,11 +63,12 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     busy = per_line.groupBy("leaf").agg(F.sum("documents").alias("documents"), F.count("*").alias("variants")).where(
         F.col("documents") >= min_documents)
 
-    # the template of a leaf with several different lines, each read from its first document
+    # The template of a leaf with several different lines, each read from its first document. This
+    # join and the last one deal the texts out alike, so Spark shuffles them once for both.
     wanted = per_line.join(busy.where("variants > 1").select("leaf"), "leaf", "left_semi").groupBy(
-        "first.id", "first.row").agg(F.collect_list(F.struct("first.n", "leaf", "key", "documents")).alias("wanted"))
+        F.col("first.id").alias("of_id"), F.col("first.row").alias("of_row")).agg(F.collect_list(F.struct("first.n", "leaf", "key", "documents")).alias("wanted"))
     parts = F.split(text, "\n")
-    varied = rows.join(wanted, ["id", "row"]).select(F.inline(F.transform("wanted", lambda w: F.struct(
+    varied = rows.join(wanted, of_row(wanted)).select(F.inline(F.transform("wanted", lambda w: F.struct(
         w["leaf"].alias("leaf"), w["key"].alias("key"), w["documents"].alias("weight"),
         masked(F.get(parts, w["n"])).alias("line")))))
     tokens = varied.select("leaf", "weight", F.posexplode(F.split("line", " ")).alias("at", "token"))
@@ -84,13 +88,13 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     dropped = known.select("leaf", "key", "template").join(recurring, ["leaf", "template"]).select(
         "leaf", "key", F.col("first.row").alias("first_row"), F.col("first.n").alias("first_n"))
     gone = keys.join(dropped, ["leaf", "key"]).where(
-        (F.col("row") != F.col("first_row")) | (F.col("n") != F.col("first_n"))).groupBy("id", "row").agg(
-        F.collect_set("n").alias("gone"))
+        (F.col("row") != F.col("first_row")) | (F.col("n") != F.col("first_n"))).groupBy(
+        F.col("id").alias("of_id"), F.col("row").alias("of_row")).agg(F.collect_set("n").alias("gone"))
 
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
     reduced = F.when(F.col("gone").isNull(), text).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n"))
-    return rows.join(gone, ["id", "row"], "left").select(
+    return rows.join(gone, of_row(gone), "left").select(
         *[(reduced if c == text_column else F.col(place[c])).alias(c)
           for c in docs.columns if c not in ("n_lines", "n_dropped")],
         F.when(text.isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
