@@ -24,6 +24,9 @@ STEMS = (5, 6, 7)
 #: Training documents taken at most. Scores cover all documents.
 MAX_TOXIC, MAX_UNLABELLED = 2000, 4000
 THRESHOLD = 0.3
+#: Log-likelihood ratio from which a feature counts as tied to toxic text. Among 100,000 unrelated
+#: features about one gets so far by chance.
+EVIDENCE = 12
 
 
 def text_features(column) -> tuple[np.ndarray, np.ndarray]:
@@ -68,12 +71,23 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-total.clip(-30, 30)))
 
 
+def _evidence(toxic: np.ndarray, rest: np.ndarray, share: float) -> np.ndarray:
+    """Log-likelihood ratio of two separate frequencies against a common one.
+
+    ``toxic`` and ``rest`` count the documents of each kind that hold a feature; ``share`` is the
+    share of toxic ones among all.
+    """
+    total = np.maximum(toxic + rest, 1)
+    return (toxic * np.log(np.maximum(toxic, 1) / (total * share))
+            + rest * np.log(np.maximum(rest, 1) / (total * (1 - share))))
+
+
 def fit_risk(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
              rounds: int = 400, rate: float = 0.1, decay: float = 1e-3) -> ToxicityModel:
     """Fit the classifier on the feature slots of toxic and of unlabelled documents.
 
-    Only features at least three times as frequent in toxic documents take part; an unrelated word
-    is about as frequent in both. Without toxic documents every score is the prior.
+    Only features at least three times as frequent in toxic documents take part, and only if chance
+    does not explain it; an unrelated word is about as frequent in both. Without toxic documents every score is the prior.
     """
     prior = min(max(prior, 1e-3), 0.99)
     bias = float(np.log(prior / (1 - prior)))
@@ -86,6 +100,7 @@ def fit_risk(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float
         (in_toxic if is_toxic[i] else in_rest)[slots] += 1
     lift = (in_toxic / len(toxic)) / ((in_rest + 0.5) / len(unlabelled))
     use = (in_toxic >= max(4, 0.02 * len(toxic))) & (lift >= 3)
+    use &= _evidence(in_toxic, in_rest, len(toxic) / len(texts)) >= EVIDENCE
     chosen = np.flatnonzero(use)
     used = [slots[use[slots]] for slots in texts]
     row = np.repeat(np.arange(len(texts)), [len(x) for x in used])
