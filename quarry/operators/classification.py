@@ -112,7 +112,9 @@ def tune_family(train: DataFrame, features: Sequence[str], family: str, grid: di
     """k-fold cross-validation of ``[assembler, classifier]`` over the grid, choosing the
     highest mean ROC area on held-out folds, then a refit on all of ``train``.
 
-    ``train`` needs ``label`` and a ``fold`` column (see :func:`fold_column`).
+    ``train`` needs ``label`` and a ``fold`` column (see :func:`fold_column`). Candidates that
+    differ only in ``maxIter`` are fitted from the smallest limit up. Once every fold has converged
+    below a limit, larger limits would give the same models, so they take over its score.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.tuning import CrossValidator
@@ -120,13 +122,34 @@ def tune_family(train: DataFrame, features: Sequence[str], family: str, grid: di
     estimator, default_grid = family_estimator(family, seed)
     grid = grid or default_grid
     maps = param_grid(estimator, grid)
+    combos = list(product(*(grid[n] for n in grid)))
     pipeline = Pipeline(stages=[assembler(features), estimator])
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=roc_evaluator(),
-                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
-    model = cv.fit(train)
-    candidates = [tuple(grid[n]) for n in grid]
-    combos = list(product(*candidates))
-    return TunedFamily(family, list(grid), combos, list(model.avgMetrics), model.bestModel)
+
+    def validate(chosen: list[int]):
+        return CrossValidator(estimator=pipeline, estimatorParamMaps=[maps[i] for i in chosen],
+                              evaluator=roc_evaluator(), numFolds=folds, foldCol="fold", seed=seed,
+                              parallelism=parallelism, collectSubModels="maxIter" in grid).fit(train)
+
+    if "maxIter" not in grid:
+        model = validate(list(range(len(maps))))
+        return TunedFamily(family, list(grid), combos, list(model.avgMetrics), model.bestModel)
+
+    at = list(grid).index("maxIter")
+    others = [combo[:at] + combo[at + 1:] for combo in combos]
+    scores, converged = [0.0] * len(combos), {}
+    for limit in sorted(set(grid["maxIter"])):
+        same_limit = [i for i, combo in enumerate(combos) if combo[at] == limit]
+        to_fit = [i for i in same_limit if others[i] not in converged]
+        model = validate(to_fit) if to_fit else None
+        for place, i in enumerate(to_fit):
+            scores[i] = model.avgMetrics[place]
+            if all(fold[place].stages[-1].summary.totalIterations < limit for fold in model.subModels):
+                converged[others[i]] = scores[i]
+        for i in set(same_limit) - set(to_fit):
+            scores[i] = converged[others[i]]
+    tuned = TunedFamily(family, list(grid), combos, scores, None)
+    tuned.model = pipeline.fit(train, maps[tuned.best_index()])
+    return tuned
 
 
 def candidates_table(spark, tuned: TunedFamily) -> DataFrame:

@@ -112,3 +112,19 @@ def test_model_job_beats_the_majority_class_on_held_out_exams(spark, sf001, scra
         assert r.accuracy > majority
     params = spark.read.parquet(f"{scratch}/best_params").collect()
     assert len(params) == 6
+
+
+def test_converged_fits_stand_for_larger_iteration_limits(spark, sf001):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.tuning import CrossValidator
+
+    features, train, _ = fetal._training(spark, sf001)
+    grid = {"maxIter": (3, 100, 1000), "regParam": (0.1,), "elasticNetParam": (0.0, 0.5)}
+    tuned = clf.tune_family(train, features, "logistic_regression", grid)
+    estimator, _ = clf.family_estimator("logistic_regression")
+    plain = CrossValidator(estimator=Pipeline(stages=[clf.assembler(features), estimator]),
+                           estimatorParamMaps=clf.param_grid(estimator, grid), evaluator=clf.roc_evaluator(),
+                           numFolds=clf.NUM_FOLDS, foldCol="fold", parallelism=8).fit(train)
+    assert tuned.avg_metrics == pytest.approx(plain.avgMetrics, abs=1e-6)
+    assert tuned.avg_metrics[2:4] == tuned.avg_metrics[4:6]
+    assert tuned.best_index() == max(range(6), key=lambda i: plain.avgMetrics[i])
