@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from quarry.llm.hashing import LOWER, PUNCTUATION, mix, slices, split_words, utf8_bytes
 from quarry.plans.catalog import load_table
-from quarry.session import ship_code_by_value
+from quarry.session import scratch_path, ship_code_by_value
 
 #: Feature slots, and the lengths in bytes of the word beginnings used beside whole words.
 SLOTS = 1 << 22
 STEMS = (5, 6, 7)
 #: Training documents taken at most. Scores cover all documents.
-MAX_TOXIC, MAX_UNLABELLED = 2000, 4000
+MAX_TOXIC, MAX_UNLABELLED = 3000, 6000
 THRESHOLD = 0.3
 #: Log-likelihood ratio from which a feature counts as tied to toxic text. Among 100,000 unrelated
 #: features about one gets so far by chance.
@@ -82,12 +82,27 @@ def _evidence(toxic: np.ndarray, rest: np.ndarray, share: float) -> np.ndarray:
             + rest * np.log(np.maximum(rest, 1) / (total * (1 - share))))
 
 
-def fit_risk(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
+def least_toxic(toxic: int) -> float:
+    """Toxic documents, of ``toxic`` in all, that a feature must occur in."""
+    return max(4, 0.01 * toxic)
+
+
+def is_telling(in_toxic: np.ndarray, in_rest: np.ndarray, toxic: int, unlabelled: int) -> np.ndarray:
+    """Which features take part, by the number of documents of each kind that hold them.
+
+    Only those at least three times as frequent in toxic documents do, and only if chance does not
+    explain it; an unrelated word is about as frequent in both.
+    """
+    lift = (in_toxic / toxic) / ((in_rest + 0.5) / unlabelled)
+    return ((in_toxic >= least_toxic(toxic)) & (lift >= 3)
+            & (_evidence(in_toxic, in_rest, toxic / (toxic + unlabelled)) >= EVIDENCE))
+
+
+def fit_risk(toxic: list[np.ndarray], unlabelled: list[np.ndarray], chosen: np.ndarray, prior: float,
              rounds: int = 400, rate: float = 0.1, decay: float = 1e-3) -> ToxicityModel:
-    """Fit the classifier on the feature slots of toxic and of unlabelled documents.
+    """Fit the classifier on toxic and unlabelled documents, each given by its slots among ``chosen``.
 
-    Only features at least three times as frequent in toxic documents take part, and only if chance
-    does not explain it; an unrelated word is about as frequent in both. Without toxic documents every score is the prior.
+    ``chosen`` is ascending. Without toxic documents every score is the prior.
     """
     prior = min(max(prior, 1e-3), 0.99)
     bias = float(np.log(prior / (1 - prior)))
@@ -95,16 +110,8 @@ def fit_risk(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias)
     texts = [*toxic, *unlabelled]
     is_toxic = np.arange(len(texts)) < len(toxic)
-    in_toxic, in_rest = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
-    for i, slots in enumerate(texts):
-        (in_toxic if is_toxic[i] else in_rest)[slots] += 1
-    lift = (in_toxic / len(toxic)) / ((in_rest + 0.5) / len(unlabelled))
-    use = (in_toxic >= max(4, 0.02 * len(toxic))) & (lift >= 3)
-    use &= _evidence(in_toxic, in_rest, len(toxic) / len(texts)) >= EVIDENCE
-    chosen = np.flatnonzero(use)
-    used = [slots[use[slots]] for slots in texts]
-    row = np.repeat(np.arange(len(texts)), [len(x) for x in used])
-    at = np.searchsorted(chosen, np.concatenate(used))
+    row = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
+    at = np.searchsorted(chosen, np.concatenate(texts))
 
     weights = np.zeros(len(chosen) + 1)
     weights[-1] = bias
@@ -133,7 +140,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     At most ``max_toxic`` and ``max_unlabelled`` documents are taken, in the order of a hash of
     their id, equal texts once. Null labels are ignored. The class prior is the mean label.
+    Features are counted by the executors; the driver receives only those that take part.
     """
+    spark = docs.sparkSession
     ship_code_by_value()
     labels = labels.select(labels[id_column].cast("long").alias("doc_id"),
                            labels[label_column].cast("int").alias("toxic")).where("toxic is not null")
@@ -145,17 +154,40 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         for batch in batches:
             for part in _parts(batch["text"]):
                 row, slot = text_features(part)
-                cuts = np.searchsorted(row, np.arange(len(part) + 1))
-                found = [slot[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                yield pa.record_batch({"slots": pa.array(found, pa.binary())})
+                cuts = np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)
+                yield pa.record_batch({"slots": pa.ListArray.from_arrays(cuts, pa.array(slot.astype(np.int32)))})
 
-    def sample(some: DataFrame, most: int) -> list[np.ndarray]:
+    def sample(some: DataFrame, most: int) -> DataFrame:
         ids = some.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         texts = rows.join(ids, "doc_id", "left_semi").select("text").distinct()
-        found = texts.mapInArrow(features, "slots binary").toArrow()["slots"].to_pylist()
-        return sorted((np.frombuffer(x, np.int32) for x in found), key=bytes)
+        return texts.mapInArrow(features, "slots array<int>")
 
-    return fit_risk(sample(labels.where("toxic = 1"), max_toxic), sample(rows, max_unlabelled), prior)
+    path = scratch_path(spark, "features")
+    sample(labels.where("toxic = 1"), max_toxic).withColumn("toxic", F.lit(True)).union(
+        sample(rows, max_unlabelled).withColumn("toxic", F.lit(False))).write.parquet(path)
+    texts = spark.read.parquet(path)
+    toxic, unlabelled = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not toxic or not unlabelled:
+        return fit_risk([], [], np.zeros(0, np.int32), prior)
+    counts = texts.select("toxic", F.explode("slots").alias("slot")).groupBy("slot").agg(
+        F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_rest")).where(
+        F.col("in_toxic") >= least_toxic(toxic)).toArrow()
+    telling = is_telling(counts["in_toxic"].to_numpy(), counts["in_rest"].to_numpy(), toxic, unlabelled)
+    chosen = np.sort(counts["slot"].to_numpy()[telling])
+
+    def only_chosen(batches):
+        for batch in batches:
+            slots = batch["slots"].flatten().to_numpy()
+            ends = np.append(0, np.cumsum(batch["slots"].value_lengths().to_numpy()))
+            met = np.isin(slots, chosen)
+            cuts, kept = np.append(0, np.cumsum(met))[ends], slots[met]
+            found = [kept[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            yield pa.record_batch({"toxic": batch["toxic"], "slots": pa.array(found, pa.binary())})
+
+    found = texts.mapInArrow(only_chosen, "toxic boolean, slots binary").toArrow().to_pylist()
+    kinds = [[np.frombuffer(x, np.int32) for x in sorted(r["slots"] for r in found if r["toxic"] == kind)]
+             for kind in (True, False)]
+    return fit_risk(*kinds, chosen, prior)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

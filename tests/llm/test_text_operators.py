@@ -159,6 +159,19 @@ def test_toxicity_learns_from_positive_and_unlabelled_text(spark):
     assert all(0 <= r.score <= 1 for r in scores)
 
 
+def test_toxicity_learns_wording_of_few_toxic_texts(spark):
+    # Made up for the test: "grobnar" marks most toxic texts, "zimbrick" 19 of 1000.
+    random.seed(4)
+    words = [f"word{i}" for i in range(400)]
+    marks = ["zimbrick"] * 19 + ["grobnar"] * 981 + ["plain"] * 5000
+    rows = [(i, " ".join([*random.choices(words, k=12), mark]), int(i < 1000)) for i, mark in enumerate(marks)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table, table)
+    texts = spark.createDataFrame([("a zimbrick text",), ("a plain text",)], "text string")
+    scores = [r[0] for r in texts.select(toxicity.toxicity_score(texts["text"], model)).collect()]
+    assert scores[0] >= toxicity.THRESHOLD > scores[1]
+
+
 def test_recurring_lines(spark):
     rows = [(i, f"Hello user {i * 7} and welcome back here\nown line {'x' * i}", "en") for i in range(12)]
     rows += [(50, None, "en"), (51, "", "en"), (52, "once only", "en")]
