@@ -1,6 +1,6 @@
 """Grouping near copies of documents by HyperMinHash sketches, confirmed on the full texts.
 
-A document's distinct 4-word shingles fall into 128 buckets by their hash. Each bucket keeps its
+A document's distinct shingles (runs of words) fall into 128 buckets by their hash. Each bucket keeps its
 smallest hash compressed to a leading-zero count and ten further bits. Documents that agree in all
 four registers of a band are candidates. Candidates are gathered into groups, and inside a group
 the Jaccard similarity is first estimated from the registers, corrected for chance collisions, and
@@ -18,7 +18,7 @@ from quarry.llm.hashing import LOWER, WHITESPACE, mix, powers, BASE, slices, spl
 from quarry.plans.catalog import load_table
 from quarry.session import scratch_path, ship_code_by_value
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 #: A link needs 100 * intersection >= PERCENT * union.
 PERCENT = 80
 REGISTERS, BAND_ROWS, MANTISSA_BITS = 128, 4, 10
@@ -34,17 +34,17 @@ TILE = 1000
 BORROW = np.argsort(np.random.default_rng(11).random((REGISTERS, REGISTERS)), axis=1)
 
 
-def shingle_sets(column) -> list[np.ndarray]:
+def shingle_sets(column, shingle_words: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; fewer words than a shingle make one."""
     data, ends = utf8_bytes(column)
     sets = []
     # a megabyte of text at a time, as words take far more room than text
     for first, last in slices(ends, 1 << 20):
         words = split_words(LOWER[data[ends[first]:ends[last]]], ends[first:last + 1] - ends[first], WHITESPACE)
-        at, keys = words.windows(SHINGLE_WORDS)
+        at, keys = words.windows(shingle_words)
         cuts = np.searchsorted(at, words.rows)
         for i, count in enumerate(words.counts):
-            if count >= SHINGLE_WORDS:
+            if count >= shingle_words:
                 sets.append(np.unique(keys[cuts[i]:cuts[i + 1]]))
             else:
                 few = words.hash[words.rows[i]:words.rows[i + 1]]
@@ -148,12 +148,13 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
-    Documents are linked if their sets of distinct 4-word shingles have a Jaccard similarity of at
-    least 0.8; ``component_id`` is the smallest id reachable over links. Letters A-Z count as
-    lower-case. Texts of fewer than four words are one shingle; null texts and those without words
+    Documents are linked if their sets of distinct shingles of ``shingle_words`` words have a Jaccard
+    similarity of at least 0.8; ``component_id`` is the smallest id reachable over links. Letters A-Z
+    count as lower-case. Texts with fewer words than a shingle are one; null texts and those without words
     link with nothing. A row without an id is its own group (null). Rows that share an id are one
     node: a link of either joins both.
     """
@@ -163,7 +164,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def sketch(batches):
         for batch in batches:
-            sets = shingle_sets(batch["text"])
+            sets = shingle_sets(batch["text"], shingle_words)
             some = [x for x in sets if len(x)]
             bands = np.zeros((len(sets), BANDS), np.uint64)
             marks = registers(some).astype(np.uint64).reshape(len(some), BANDS, BAND_ROWS)
@@ -201,7 +202,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("unit")
         ids, unit = table["doc_id"].to_numpy(), table["unit"].to_numpy()
-        sets = shingle_sets(table["text"])
+        sets = shingle_sets(table["text"], shingle_words)
         cuts = np.append(np.flatnonzero(np.diff(unit, prepend=unit[0] - 1)), len(unit))
         found = []
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
@@ -220,6 +221,6 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group of near copies of every document, and whether it is the one to keep."""
-    groups = near_duplicates(load_table(spark, tables_dir, "documents"))
+    """Group of near copies of every document by 4-word shingles, and whether it is the one to keep."""
+    groups = near_duplicates(load_table(spark, tables_dir, "documents"), shingle_words=4)
     return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

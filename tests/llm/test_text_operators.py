@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quarry.llm import (contamination, near_duplicates, passages, secrets, suffixes, templates, toxicity)
 
 DOCS = "doc_id long, text string, block int, n_words string"
@@ -79,23 +80,32 @@ def test_loser_tree_merges_and_knows_shared_prefixes():
         assert [n for *_, n in merged] == [suffixes.common_prefix(a, b) for a, b in zip([b"", *strings], strings)]
 
 
-def test_near_duplicates(corpus, monkeypatch):
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicates(corpus, monkeypatch, size):
     docs, rows = corpus
     monkeypatch.setattr(near_duplicates, "TILE", 3)  # groups of several tiles
     sets = {}
     for i, text in rows:
         words = split(text.lower())
-        sets[i] = {tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
+        sets[i] = {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
     root = {i: i for i in sets}
     for i in sets:
         for j in range(i):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 a, b = root[i], root[j]
                 root = {k: min(a, b) if r in (a, b) else r for k, r in root.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, shingle_words=size).collect()}
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_pipeline_keeps_texts_that_are_near_only_by_short_shingles(spark):
+    # one changed word of 44: similarity 37/45 by 4-word shingles, 35/45 by 5-word ones
+    words = [f"w{i}" for i in range(44)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:20], "edited", *words[21:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 2
+
+
 def test_benchmark_overlap(spark, corpus):
     docs, rows = corpus
     items = [(1, " ".join(split(rows[3][1])[:30])), (2, "Edited"), (3, None), (4, rows[0][1].upper()), (None, "w5 w6"), (2, "Edited")]
