@@ -3,7 +3,8 @@
 Lines are sorted into a fixed-depth tree: first by their number of tokens, then by their leading
 tokens, with digits masked. In a leaf, the most frequent token of each position makes the leaf's
 template. Lines that agree with it in most positions belong to it, whatever their variable fields
-hold; any other line is a template of its own.
+hold; any other line is a template of its own. Variable fields need a few fixed words beside them:
+rows of numbers and short statements that differ in one word are content.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from quarry.session import scratch_path
 LEADING_TOKENS = 3
 #: Share of equal positions from which a line belongs to its leaf's template.
 AGREEMENT = 0.7
+#: Words without digits that a line with numbers must have for these to be masked, and that a
+#: template with other variable fields must have behind its leading tokens.
+FIXED_WORDS = 2
+WORD = r"(?<![^ ])[^ 0-9\p{L}]*+\p{L}[^ 0-9]*+(?![^ ])"
 #: Documents from which a template counts as boilerplate.
 MIN_DOCUMENTS = 10
 
@@ -38,13 +43,14 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     rows = rows.withColumn("row", F.xxhash64(row_id, text))
 
     def masked(line):
-        return F.regexp_replace(line, "[0-9]+", "0")
+        few_words = line.rlike("[0-9]") & ~line.rlike("(?s)" + ".*?".join([WORD] * FIXED_WORDS))
+        return F.when(few_words, line).otherwise(F.regexp_replace(line, "[0-9]+", "0"))
 
     def of_row(found):
         return (row_id == found["of_id"]) & (F.col("row") == found["of_row"])
 
     lines = rows.select(row_id.alias("id"), "row", F.posexplode(F.split(text, "\n")).alias("n", "line")).where(
-        F.trim("line") != "").withColumn("line", masked("line"))
+        F.trim("line") != "").withColumn("line", masked(F.col("line")))
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     leaf = F.xxhash64(spaces, F.substring_index("line", " ", LEADING_TOKENS))
     path = scratch_path(docs.sparkSession, "lines")
@@ -76,9 +82,11 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
         F.max(F.struct("weight", "token"))["token"].alias("token"))
     templates = modes.groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "token"))),
                                                       lambda x: x["token"]).alias("template"))
-    equal = F.zip_with(F.split("line", " "), "template", lambda a, b: (a == b).cast("int"))
+    equal = F.filter(F.zip_with(F.split("line", " "), F.transform("template", lambda token, at: F.struct(
+        token.alias("token"), at.alias("at"))), lambda a, b: F.when(a == b["token"], b)), lambda x: x.isNotNull())
+    fixed = F.filter(equal, lambda x: (x["at"] >= LEADING_TOKENS) & x["token"].rlike(f"^{WORD}$"))
     members = varied.join(templates, "leaf").where(
-        F.aggregate(equal, F.lit(0), lambda a, b: a + b) >= AGREEMENT * F.size("template")).select(
+        (F.size(equal) >= AGREEMENT * F.size("template")) & (F.size(fixed) >= FIXED_WORDS)).select(
         "leaf", "key", F.lit(True).alias("member"))
 
     known = per_line.join(busy.select("leaf"), "leaf", "left_semi").join(members, ["leaf", "key"], "left").select(

@@ -190,3 +190,10 @@ def test_recurring_lines(spark):
     assert got[0] == (rows[0][1], 0)
     assert all(got[i] == (f"own line {'x' * i}", 1) for i in range(1, 12))
     assert got[50] == (None, 0) and got[51] == ("", 0) and got[52] == ("once only", 0)
+
+
+def test_short_statements_and_rows_of_numbers_are_no_templates(spark):
+    rows = [(i, f"The answer is {chr(97 + i) * 3}\n{i} {i * 7} 3\nPage {i} of 20") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in templates.drop_recurring_lines(docs).collect()}
+    assert got == {i: text if i == 0 else text.rsplit("\n", 1)[0] for i, text in rows}
