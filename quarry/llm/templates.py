@@ -1,14 +1,17 @@
 """Dropping lines whose template recurs across many documents.
 
 Lines are sorted into a fixed-depth tree: first by their number of tokens, then by their leading
-tokens, with digits masked. In a leaf, the most frequent token of each position makes the leaf's
-template. Lines that agree with it in most positions belong to it, whatever their variable fields
-hold; any other line is a template of its own. Variable fields need a few fixed words beside them:
+tokens, with digits masked. In a leaf, the most frequent token of each position makes a template.
+Lines that agree with it in most positions belong to it, whatever their variable fields hold. The
+others are parted by the most frequent fixed word they hold, and each part gets a template in the same
+way, until no word is frequent enough. A line that fits nowhere is a template of its own. Variable fields need a few fixed words beside them:
 rows of numbers and short statements that differ in one word are content.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,53 @@ WORD = r"(?<![^ ])[^ 0-9\p{L}]*+\p{L}[^ 0-9]*+(?![^ ])"
 MIN_DOCUMENTS = 10
 
 
+def _fitting(lines: DataFrame, min_documents: int) -> DataFrame:
+    """(leaf, key, node) of the lines that fit a template of ``min_documents`` documents.
+
+    ``lines`` has (leaf, key, weight, line). A node is a leaf or a part of one and has one template.
+    """
+    spark = lines.sparkSession
+
+    def written(rows: DataFrame) -> DataFrame:
+        path = scratch_path(spark, "templates")
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def is_word(token):
+        return token.rlike(f"^{WORD}$")
+
+    left = written(lines.select("leaf", "key", "weight", F.split("line", " ").alias("tokens"),
+                                F.col("leaf").alias("node"), F.array().cast("array<int>").alias("used")))
+    found = []
+    while not found or not left.isEmpty():
+        modes = left.select("node", "weight", F.posexplode("tokens").alias("at", "token")).groupBy(
+            "node", "at", "token").agg(F.sum("weight").alias("weight")).groupBy("node", "at").agg(
+            F.max(F.struct("weight", "token")).alias("best")).select(
+            "node", "at", F.when(F.col("best.weight") > 1, F.col("best.token")).alias("token"))  # null: a variable field
+        templates = modes.groupBy("node").agg(F.transform(
+            F.array_sort(F.collect_list(F.struct("at", "token"))), lambda x: x["token"]).alias("template"))
+        equal = F.filter("template", lambda token, at: token == F.get("tokens", at))
+        fixed = F.filter("template", lambda token, at: (at >= LEADING_TOKENS) & (token == F.get("tokens", at)) & is_word(token))
+        judged = written(left.join(templates, "node").select(*left.columns, (
+            (F.size(equal) >= AGREEMENT * F.size("template")) & (F.size(fixed) >= FIXED_WORDS)).alias("fits")))
+        full = judged.where("fits").groupBy("node").agg(F.sum("weight").alias("documents")).where(
+            F.col("documents") >= min_documents)
+        members = written(judged.where("fits").join(full, "node", "left_semi").select("leaf", "key", "node"))
+        found.append(members)
+
+        rest = judged.join(members, ["node", "key"], "left_anti")
+        words = rest.select("node", "key", "weight", "used", F.posexplode("tokens").alias("at", "token")).where(
+            (F.col("at") >= LEADING_TOKENS) & ~F.array_contains("used", F.col("at")) & is_word(F.col("token")))
+        frequent = words.groupBy("node", "at", "token").agg(F.sum("weight").alias("documents")).where(
+            F.col("documents") >= min_documents)
+        best = words.join(frequent, ["node", "at", "token"]).groupBy("node", "key").agg(
+            F.max(F.struct("documents", "at", "token")).alias("best"))
+        left = written(rest.join(best, ["node", "key"]).select(
+            "leaf", "key", "weight", "tokens", F.xxhash64("node", "best.at", "best.token").alias("node"),
+            F.concat("used", F.array("best.at")).alias("used")))
+    return reduce(DataFrame.union, found)
+
+
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Keep only the first line of every template that at least ``min_documents`` documents hold.
@@ -69,28 +119,17 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     busy = per_line.groupBy("leaf").agg(F.sum("documents").alias("documents"), F.count("*").alias("variants")).where(
         F.col("documents") >= min_documents)
 
-    # The template of a leaf with several different lines, each read from its first document. This
-    # join and the last one deal the texts out alike, so Spark shuffles them once for both.
+    # the lines of leaves with several different ones, each read from its first document
     wanted = per_line.join(busy.where("variants > 1").select("leaf"), "leaf", "left_semi").groupBy(
         F.col("first.id").alias("of_id"), F.col("first.row").alias("of_row")).agg(F.collect_list(F.struct("first.n", "leaf", "key", "documents")).alias("wanted"))
     parts = F.split(text, "\n")
     varied = rows.join(wanted, of_row(wanted)).select(F.inline(F.transform("wanted", lambda w: F.struct(
         w["leaf"].alias("leaf"), w["key"].alias("key"), w["documents"].alias("weight"),
         masked(F.get(parts, w["n"])).alias("line")))))
-    tokens = varied.select("leaf", "weight", F.posexplode(F.split("line", " ")).alias("at", "token"))
-    modes = tokens.groupBy("leaf", "at", "token").agg(F.sum("weight").alias("weight")).groupBy("leaf", "at").agg(
-        F.max(F.struct("weight", "token"))["token"].alias("token"))
-    templates = modes.groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "token"))),
-                                                      lambda x: x["token"]).alias("template"))
-    equal = F.filter(F.zip_with(F.split("line", " "), F.transform("template", lambda token, at: F.struct(
-        token.alias("token"), at.alias("at"))), lambda a, b: F.when(a == b["token"], b)), lambda x: x.isNotNull())
-    fixed = F.filter(equal, lambda x: (x["at"] >= LEADING_TOKENS) & x["token"].rlike(f"^{WORD}$"))
-    members = varied.join(templates, "leaf").where(
-        (F.size(equal) >= AGREEMENT * F.size("template")) & (F.size(fixed) >= FIXED_WORDS)).select(
-        "leaf", "key", F.lit(True).alias("member"))
+    members = _fitting(varied, min_documents)
 
     known = per_line.join(busy.select("leaf"), "leaf", "left_semi").join(members, ["leaf", "key"], "left").select(
-        "leaf", "key", "documents", "first", F.when(F.col("member"), F.lit(0)).otherwise(F.col("key")).alias("template"))
+        "leaf", "key", "documents", "first", F.coalesce("node", "key").alias("template"))
     recurring = known.groupBy("leaf", "template").agg(
         F.sum("documents").alias("documents"), F.min("first").alias("first")).where(F.col("documents") >= min_documents)
     dropped = known.select("leaf", "key", "template").join(recurring, ["leaf", "template"]).select(

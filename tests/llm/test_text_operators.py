@@ -197,3 +197,14 @@ def test_short_statements_and_rows_of_numbers_are_no_templates(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.text for r in templates.drop_recurring_lines(docs).collect()}
     assert got == {i: text if i == 0 else text.rsplit("\n", 1)[0] for i, text in rows}
+
+
+def test_lines_with_equal_beginnings_have_several_templates(spark):
+    # Made up for the test: three kinds of notices with the same first words and length.
+    days = ["Monday", "Tuesday", "Friday"]
+    notices = [*(f"This article was written by {'a' * i}x {'b' * i}y" for i in range(30)),
+               *(f"This article was updated on {days[i % 3]}{'c' * i} morning" for i in range(20)),
+               *(f"This article was written for {'d' * i}z readers" for i in range(12))]
+    docs = spark.createDataFrame([(i, f"{x}\nown {'x' * i}") for i, x in enumerate(notices)], "doc_id long, text string")
+    got = {r.doc_id: r.n_dropped for r in templates.drop_recurring_lines(docs).collect()}
+    assert got == {i: int(i not in (0, 30, 50)) for i in range(len(notices))}
