@@ -1,8 +1,9 @@
 """Words and windows of text columns as NumPy arrays of 64-bit hashes.
 
 All functions work on the UTF-8 bytes of an Arrow column, so no Python string is made per word.
-Sums of ``code * base**position`` modulo 2**64 give the hash of any range from two prefix sums.
-Two different ranges get the same 64-bit hash with a probability of about 2**-64.
+A word's hash is the sum of one random-looking number for each pair of byte and place in the word. Windows
+of words are hashed by joining the hashes of their parts, mixed at every step, so regular patterns
+cannot cancel out. Two different windows get the same 64-bit hash with a probability of about 2**-64.
 """
 
 from __future__ import annotations
@@ -91,9 +92,12 @@ class Words:
 
 def range_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     """Hash of ``codes[i:i + width]`` for each i that has so many."""
-    total = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * powers(BASE, len(codes)), out=total[1:])
-    return mix((total[width:] - total[:-width]) * powers(INVERSE, len(codes) - width + 1))
+    out, size = codes, 1
+    for odd in format(width, "b")[1:]:
+        out, size = mix(out[:-size] * np.uint64(BASE) + out[size:]), 2 * size
+        if odd == "1":
+            out, size = mix(out[:-1] * np.uint64(BASE) + codes[size:]), size + 1
+    return out
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:
@@ -124,10 +128,13 @@ def split_words(data: np.ndarray, ends: np.ndarray, separators: np.ndarray) -> W
         start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | new_row[:-1]))
         end = np.flatnonzero(inside[1:-1] & (~inside[2:] | new_row[1:])) + 1
         if len(start):
-            codes = BYTE_CODES[part] * powers(BASE, len(part))
+            place = np.arange(len(part), dtype=np.uint64)
+            first_of = np.zeros(len(part), np.uint64)
+            first_of[start] = start
+            place -= np.maximum.accumulate(first_of)
             total = np.zeros(len(part) + 1, np.uint64)
-            np.cumsum(codes, out=total[1:])
-            hashes.append(mix((total[end] - total[start]) * powers(INVERSE, len(part))[start]))
+            np.cumsum(mix(BYTE_CODES[part] + place * np.uint64(BASE)), out=total[1:])
+            hashes.append(mix(total[end] - total[start]))
         starts.append(start + ends[first])
         stops.append(end + ends[first])
         counts.append(np.diff(np.searchsorted(start, edges)))

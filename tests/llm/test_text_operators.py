@@ -5,10 +5,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import (contamination, near_duplicates, passages, secrets, suffixes, templates, toxicity)
+from quarry.llm.hashing import WHITESPACE, split_words, utf8_bytes
 
 DOCS = "doc_id long, text string, block int, n_words string"
 
@@ -208,3 +211,21 @@ def test_lines_with_equal_beginnings_have_several_templates(spark):
     docs = spark.createDataFrame([(i, f"{x}\nown {'x' * i}") for i, x in enumerate(notices)], "doc_id long, text string")
     got = {r.doc_id: r.n_dropped for r in templates.drop_recurring_lines(docs).collect()}
     assert got == {i: int(i not in (0, 30, 50)) for i in range(len(notices))}
+
+
+def test_regular_patterns_of_two_letters_differ(spark):
+    # each word is the other with its letters swapped, a pattern on which polynomial hashes collide
+    a, b = "a", "b"
+    for _ in range(10):
+        a, b = a + b, b + a
+    rest = [f"w{i}" for i in range(30)]
+    texts = [(1, " ".join([a, *rest[:12]])), (2, " ".join([b, *rest[:12]])),
+             (3, " ".join(a)), (4, " ".join(b))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert len({h for _, t in texts[:2] for h in split_words(*utf8_bytes(pa.array([t])), WHITESPACE).hash}) == 14
+    few = spark.createDataFrame([(1, a), (2, b)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(few).collect()} == {1, 2}
+    items = docs.where("doc_id = 1").select(F.lit("one").alias("item_id"), "text")
+    assert {r.doc_id: r.n_hit for r in contamination.benchmark_overlap(docs, items).collect()} == {1: 13, 2: 0, 3: 0, 4: 0}
+    same = spark.createDataFrame([(1, f"{a} " + " ".join(rest[:19])), (2, f"{b} " + " ".join(rest[:19]))], "doc_id long, text string")
+    assert {r.n_removed for r in passages.remove_repeated_passages(same).collect()} == {0}
