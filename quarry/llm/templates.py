@@ -1,17 +1,14 @@
 """Dropping lines whose template recurs across many documents.
 
 Lines are sorted into a fixed-depth tree: first by their number of tokens, then by their leading
-tokens, with digits masked. In a leaf, the most frequent token of each position makes a template.
-Lines that agree with it in most positions belong to it, whatever their variable fields hold. The
-others are parted by the most frequent fixed word they hold, and each part gets a template in the same
-way, until no word is frequent enough. A line that fits nowhere is a template of its own. Variable fields need a few fixed words beside them:
-rows of numbers and short statements that differ in one word are content.
+tokens. In a leaf, the tokens that many documents hold at the same place are fixed, the others are
+variable fields. A line's template consists of its most frequent tokens, as many as make up most of
+the line. Variable fields need a few fixed words beside them: rows of numbers and short statements
+that differ in one word are content. A line that fits no template is one of its own.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +16,7 @@ from quarry.plans.catalog import load_table
 from quarry.session import scratch_path
 
 LEADING_TOKENS = 3
-#: Share of equal positions from which a line belongs to its leaf's template.
+#: Share of a line's tokens that its template fixes.
 AGREEMENT = 0.7
 #: Words without digits that a line with numbers must have for these to be masked, and that a
 #: template with other variable fields must have behind its leading tokens.
@@ -27,59 +24,45 @@ FIXED_WORDS = 2
 WORD = r"(?<![^ ])[^ 0-9\p{L}]*+\p{L}[^ 0-9]*+(?![^ ])"
 #: Documents from which a template counts as boilerplate.
 MIN_DOCUMENTS = 10
+#: Tokens from which an unchanged line counts from the second document on. Its numbers are not masked.
+LONG_LINE = 20
+#: Parts into which the lines that hold one frequent token are dealt.
+SALTS = 16
 
 
-def _fitting(lines: DataFrame, min_documents: int) -> DataFrame:
-    """(leaf, key, node) of the lines that fit a template of ``min_documents`` documents.
+def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
+    """(leaf, key, template) of the lines whose template ``min_documents`` documents hold.
 
-    ``lines`` has (leaf, key, weight, line). A node is a leaf or a part of one and has one template.
+    ``lines`` has (leaf, key, documents, line).
     """
-    spark = lines.sparkSession
-
-    def written(rows: DataFrame) -> DataFrame:
-        path = scratch_path(spark, "templates")
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    def is_word(token):
-        return token.rlike(f"^{WORD}$")
-
-    left = written(lines.select("leaf", "key", "weight", F.split("line", " ").alias("tokens"),
-                                F.col("leaf").alias("node"), F.array().cast("array<int>").alias("used")))
-    found = []
-    while not found or not left.isEmpty():
-        modes = left.select("node", "weight", F.posexplode("tokens").alias("at", "token")).groupBy(
-            "node", "at", "token").agg(F.sum("weight").alias("weight")).groupBy("node", "at").agg(
-            F.max(F.struct("weight", "token")).alias("best")).select(
-            "node", "at", F.when(F.col("best.weight") > 1, F.col("best.token")).alias("token"))  # null: a variable field
-        templates = modes.groupBy("node").agg(F.transform(
-            F.array_sort(F.collect_list(F.struct("at", "token"))), lambda x: x["token"]).alias("template"))
-        equal = F.filter("template", lambda token, at: token == F.get("tokens", at))
-        fixed = F.filter("template", lambda token, at: (at >= LEADING_TOKENS) & (token == F.get("tokens", at)) & is_word(token))
-        judged = written(left.join(templates, "node").select(*left.columns, (
-            (F.size(equal) >= AGREEMENT * F.size("template")) & (F.size(fixed) >= FIXED_WORDS)).alias("fits")))
-        full = judged.where("fits").groupBy("node").agg(F.sum("weight").alias("documents")).where(
-            F.col("documents") >= min_documents)
-        members = written(judged.where("fits").join(full, "node", "left_semi").select("leaf", "key", "node"))
-        found.append(members)
-
-        rest = judged.join(members, ["node", "key"], "left_anti")
-        words = rest.select("node", "key", "weight", "used", F.posexplode("tokens").alias("at", "token")).where(
-            (F.col("at") >= LEADING_TOKENS) & ~F.array_contains("used", F.col("at")) & is_word(F.col("token")))
-        frequent = words.groupBy("node", "at", "token").agg(F.sum("weight").alias("documents")).where(
-            F.col("documents") >= min_documents)
-        best = words.join(frequent, ["node", "at", "token"]).groupBy("node", "key").agg(
-            F.max(F.struct("documents", "at", "token")).alias("best"))
-        left = written(rest.join(best, ["node", "key"]).select(
-            "leaf", "key", "weight", "tokens", F.xxhash64("node", "best.at", "best.token").alias("node"),
-            F.concat("used", F.array("best.at")).alias("used")))
-    return reduce(DataFrame.union, found)
+    tokens = lines.select("leaf", "key", "documents", F.posexplode(F.split("line", " ")).alias("at", "token"),
+                          (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("size")
+                          ).where(F.col("at") >= LEADING_TOKENS).select(
+        "leaf", "key", "documents", "size", "at", F.xxhash64("token").alias("token"),
+        F.col("token").rlike(f"^{WORD}$").alias("is_word"), F.pmod("key", F.lit(SALTS)).cast("int").alias("salt"))
+    frequent = tokens.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("held")).where(
+        F.col("held") >= min_documents).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # the leading tokens are fixed anyway
+    needed = F.greatest(F.ceil(AGREEMENT * F.col("size")) - LEADING_TOKENS, F.lit(FIXED_WORDS)).cast("int")
+    least = F.get(F.sort_array(F.transform("found", lambda t: t["held"]), asc=False), needed - 1)
+    fixed = F.filter("found", lambda t: t["held"] >= least)
+    members = tokens.join(frequent, ["leaf", "at", "token", "salt"]).groupBy("leaf", "key", "documents", "size").agg(
+        F.sort_array(F.collect_list(F.struct("at", "token", "held", "is_word"))).alias("found")).where(
+        F.size("found") >= needed).withColumn("fixed", fixed).where(
+        F.size(F.filter("fixed", lambda t: t["is_word"])) >= FIXED_WORDS).select(
+        "leaf", "key", "documents", F.xxhash64("leaf", F.transform("fixed", lambda t: F.struct(t["at"], t["token"]))).alias("template"))
+    path = scratch_path(lines.sparkSession, "templates")
+    members.write.parquet(path)
+    members = lines.sparkSession.read.parquet(path)
+    common = members.groupBy("template").agg(F.sum("documents").alias("n")).where(F.col("n") >= min_documents)
+    return members.join(common, "template", "left_semi").select("leaf", "key", "template")
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Keep only the first line of every template that at least ``min_documents`` documents hold.
 
+    An unchanged line of 20 tokens or more counts from the second document on.
     The first is that of the smallest id, then the highest up; rows without an id count as id -1.
     Returns all columns with the text reduced, and ``n_lines`` and ``n_dropped`` (replacing columns of
     these names). Blank lines stay. A null text stays null and has no lines. Rows equal in id and
@@ -92,9 +75,12 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     row_id = F.coalesce(F.col(place[id_column]), F.lit(-1))
     rows = rows.withColumn("row", F.xxhash64(row_id, text))
 
+    def is_long(line):
+        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) >= LONG_LINE - 1
+
     def masked(line):
         few_words = line.rlike("[0-9]") & ~line.rlike("(?s)" + ".*?".join([WORD] * FIXED_WORDS))
-        return F.when(few_words, line).otherwise(F.regexp_replace(line, "[0-9]+", "0"))
+        return F.when(is_long(line) | few_words, line).otherwise(F.regexp_replace(line, "[0-9]+", "0"))
 
     def of_row(found):
         return (row_id == found["of_id"]) & (F.col("row") == found["of_row"])
@@ -104,34 +90,34 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     leaf = F.xxhash64(spaces, F.substring_index("line", " ", LEADING_TOKENS))
     path = scratch_path(docs.sparkSession, "lines")
-    lines.select("id", "row", "n", F.xxhash64("line").alias("key"), leaf.alias("leaf")).write.parquet(path)
+    lines.select("id", "row", "n", F.xxhash64("line").alias("key"), leaf.alias("leaf"), F.when(
+        is_long(F.col("line")), 2).otherwise(min_documents).alias("enough")).write.parquet(path)
     keys = docs.sparkSession.read.parquet(path)
 
     # most lines stand in leaves that too few lines share; they go no further
-    shared = keys.groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_documents)
+    shared = keys.groupBy("leaf", "enough").agg(F.count("*").alias("lines")).where("lines >= enough")
     path = scratch_path(docs.sparkSession, "lines")
     keys.join(shared, "leaf", "left_semi").write.parquet(path)
     keys = docs.sparkSession.read.parquet(path)
 
     # a document's copies of one line count once
-    distinct = keys.groupBy("leaf", "key", "row").agg(F.min(F.struct("id", "n", "row")).alias("first"))
-    per_line = distinct.groupBy("leaf", "key").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
+    distinct = keys.groupBy("leaf", "key", "enough", "row").agg(F.min(F.struct("id", "n", "row")).alias("first"))
+    per_line = distinct.groupBy("leaf", "key", "enough").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
     busy = per_line.groupBy("leaf").agg(F.sum("documents").alias("documents"), F.count("*").alias("variants")).where(
-        F.col("documents") >= min_documents)
+        (F.col("documents") >= min_documents) & (F.col("variants") > 1))
 
     # the lines of leaves with several different ones, each read from its first document
-    wanted = per_line.join(busy.where("variants > 1").select("leaf"), "leaf", "left_semi").groupBy(
+    wanted = per_line.join(busy, "leaf", "left_semi").groupBy(
         F.col("first.id").alias("of_id"), F.col("first.row").alias("of_row")).agg(F.collect_list(F.struct("first.n", "leaf", "key", "documents")).alias("wanted"))
     parts = F.split(text, "\n")
     varied = rows.join(wanted, of_row(wanted)).select(F.inline(F.transform("wanted", lambda w: F.struct(
-        w["leaf"].alias("leaf"), w["key"].alias("key"), w["documents"].alias("weight"),
+        w["leaf"].alias("leaf"), w["key"].alias("key"), w["documents"].alias("documents"),
         masked(F.get(parts, w["n"])).alias("line")))))
-    members = _fitting(varied, min_documents)
 
-    known = per_line.join(busy.select("leaf"), "leaf", "left_semi").join(members, ["leaf", "key"], "left").select(
-        "leaf", "key", "documents", "first", F.coalesce("node", "key").alias("template"))
-    recurring = known.groupBy("leaf", "template").agg(
-        F.sum("documents").alias("documents"), F.min("first").alias("first")).where(F.col("documents") >= min_documents)
+    known = per_line.join(_templates(varied, min_documents), ["leaf", "key"], "left").select(
+        "leaf", "key", "enough", "documents", "first", F.coalesce("template", "key").alias("template"))
+    recurring = known.groupBy("leaf", "template", "enough").agg(
+        F.sum("documents").alias("documents"), F.min("first").alias("first")).where("documents >= enough")
     dropped = known.select("leaf", "key", "template").join(recurring, ["leaf", "template"]).select(
         "leaf", "key", F.col("first.row").alias("first_row"), F.col("first.n").alias("first_n"))
     gone = keys.join(dropped, ["leaf", "key"]).where(

@@ -213,6 +213,22 @@ def test_lines_with_equal_beginnings_have_several_templates(spark):
     assert got == {i: int(i not in (0, 30, 50)) for i in range(len(notices))}
 
 
+def test_long_lines_count_from_the_second_document_on(spark):
+    paragraph = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"{paragraph}\nown {'x' * i}\nshort and common line here") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in templates.drop_recurring_lines(docs).collect()}
+    assert got == {i: text if i == 0 else text.split("\n", 1)[1] for i, text in rows}
+
+
+def test_long_lines_with_variable_fields(spark):
+    # Made up for the test: one notice of 200 words, of which every twentieth differs.
+    rows = [(i, " ".join(f"n{i}x{k}" if k % 20 == 10 else f"word{'ab'[k % 2] * (k + 1)}" for k in range(200))) for i in range(12)]
+    docs = spark.createDataFrame([*rows, (20, "own " * 200)], "doc_id long, text string")
+    got = {r.doc_id: r.n_dropped for r in templates.drop_recurring_lines(docs).collect()}
+    assert got == {0: 0, 20: 0} | {i: 1 for i in range(1, 12)}
+
+
 def test_regular_patterns_of_two_letters_differ(spark):
     # each word is the other with its letters swapped, a pattern on which polynomial hashes collide
     a, b = "a", "b"
