@@ -27,6 +27,8 @@ MAX_WORDS = 5
 GROUP_ROWS = 2_000_000
 #: Text whose prefixes or suffixes are added up before they leave a task.
 PART_BYTES = 8 << 20
+#: Phrases whose text is put together at once.
+TEXTS = 50_000
 #: Frequent prefixes are marked in this many bits. The size is fixed: a fuller table lets more rare
 #: prefixes through, which costs work but changes no count.
 FILTER_BITS = 1 << 26
@@ -167,10 +169,12 @@ def phrase_counts(docs: DataFrame, text_column: str = "text", language_column: s
             for some, words in ((np.arange(len(depth)), np.ones(len(depth), np.int64)), (np.flatnonzero(depth > 1), depth)):
                 _, first, counts = added_up((part.hash if words is not depth else whole)[some])
                 first = some[first]
-                yield pa.record_batch({
-                    "lang": lang.take(pa.array(row[first])).cast(pa.string()), "phrase": part.texts(first, words[first]),
-                    "words": pa.array(words[first], pa.int32()), "held": pa.array(counts),
-                    "prefix": pa.array(pair[first].view(np.int64)), "suffix": pa.array(whole[first].view(np.int64))})
+                for k in range(0, len(first), TEXTS):
+                    at = first[k:k + TEXTS]
+                    yield pa.record_batch({
+                        "lang": lang.take(pa.array(row[at])).cast(pa.string()), "phrase": part.texts(at, words[at]),
+                        "words": pa.array(words[at], pa.int32()), "held": pa.array(counts[k:k + TEXTS]),
+                        "prefix": pa.array(pair[at].view(np.int64)), "suffix": pa.array(whole[at].view(np.int64))})
 
     path = scratch_path(spark, "suffixes")
     rows.mapInArrow(suffixes, "lang string, phrase string, words int, held long, prefix long, suffix long").write.parquet(path)
