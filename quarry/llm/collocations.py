@@ -23,10 +23,10 @@ from quarry.session import scratch_path, ship_code_by_value
 
 MIN_COUNT = 100
 MAX_WORDS = 5
-#: Suffixes of one part of the tree, and prefixes counted in one task.
-GROUP_ROWS = 2_000_000
+#: Suffixes of one part of the tree.
+GROUP_ROWS = 500_000
 #: Text whose prefixes or suffixes are added up before they leave a task.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: Phrases whose text is put together at once.
 TEXTS = 50_000
 #: Frequent prefixes are marked in this many bits. The size is fixed: a fuller table lets more rare
@@ -47,7 +47,7 @@ class Part:
         self.words = split_words(self.data, ends, WORD_ENDS)
         row = self.words.row_of()
         self.lang = langs[row]
-        piece = np.cumsum(PIECE_ENDS[self.data])[self.words.start] if len(row) else row
+        piece = np.cumsum(PIECE_ENDS[self.data], dtype=np.int32)[self.words.start] if len(row) else row
         self.joined = np.zeros(len(row), bool)
         self.joined[:-1] = (piece[1:] == piece[:-1]) & (row[1:] == row[:-1])
         self.hash = mix(self.words.hash + self.lang.astype(np.uint64) * np.uint64(BASE))
@@ -88,39 +88,22 @@ def parts(batches):
             yield Part(data[ends[first]:ends[last]], ends[first:last + 1] - ends[first], codes[first:last]), lang[first:last]
 
 
-def added_up(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, one place of each, and its total."""
+def added_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, one place of each, and how often it stands."""
     order = np.argsort(keys, kind="stable")
     first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-    counts = np.ones(len(keys), np.int64) if counts is None else counts
-    return keys[order[first]], order[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+    return keys[order[first]], order[first], np.diff(first, append=len(keys))
 
 
-def frequent_prefixes(rows: DataFrame, min_count: int, group_rows: int = GROUP_ROWS) -> DataFrame:
+def frequent_prefixes(rows: DataFrame, min_count: int) -> DataFrame:
     """(prefix, held): hash and count of every run of two words that stands ``min_count`` times in its language."""
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / 16 / group_rows))
-
     def count(batches):
         for part, _ in parts(batches):
             keys, _, counts = added_up(part.extended(part.hash, 2)[part.joined])
-            cuts = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
-            full = np.flatnonzero(np.diff(cuts))
-            counts = counts.astype(np.uint32)
-            yield pa.record_batch({
-                "bucket": pa.array(full, pa.int32()),
-                "keys": pa.array([keys[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
-                "counts": pa.array([counts[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())})
-
-    def total(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.int64)
-        keys, _, counts = added_up(keys, counts)
-        often = counts >= min_count
-        return pa.table({"prefix": pa.array(keys[often].view(np.int64)), "held": pa.array(counts[often])})
+            yield pa.record_batch({"prefix": pa.array(keys.view(np.int64)), "held": pa.array(counts)})
 
-    return rows.mapInArrow(count, "bucket int, keys binary, counts binary").groupBy("bucket").applyInArrow(
-        total, "prefix long, held long")
+    return rows.mapInArrow(count, "prefix long, held long").groupBy("prefix").agg(F.sum("held").alias("held")).where(
+        F.col("held") >= min_count)
 
 
 def marked(prefixes: DataFrame) -> np.ndarray:
@@ -146,7 +129,7 @@ def phrase_counts(docs: DataFrame, text_column: str = "text", language_column: s
     ship_code_by_value()
     rows = docs.select(docs[text_column].cast("string").alias("text"), docs[language_column].cast("string").alias("lang"))
     path = scratch_path(spark, "prefixes")
-    frequent_prefixes(rows, min_count, group_rows).write.parquet(path)
+    frequent_prefixes(rows, min_count).write.parquet(path)
     prefixes = spark.read.parquet(path)
     bits = spark.sparkContext.broadcast(marked(prefixes))
     groups = max(1, math.ceil((prefixes.agg(F.sum("held")).first()[0] or 0) / group_rows))
