@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quarry.operators import raster
+from quarry.operators import bands
 from quarry.sources import images
 
 BINARY_FILE_SCHEMA = T.StructType([
@@ -32,9 +32,7 @@ def start_relief_stream(spark: SparkSession, source_dir: str, checkpoint_dir: st
     files = reader.load(source_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        result = raster.relief(images.decode_pixels(batch), key="path")
-        (images.pixels_to_scanlines(result, key="path").write.mode("overwrite")
-         .parquet(f"{out_dir}/batch={batch_id}"))
+        bands.relief_files(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     writer = files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
