@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import classification as clf
 from quarry.plans.catalog import load_table
+from quarry.streaming import exam_scores
 
 EXAM_TABLE = "ctg_exams"
 KEY = "exam_id"
@@ -82,6 +83,12 @@ def tune(spark: SparkSession, tables_dir: str, families=clf.FAMILIES):
     return tuned, test
 
 
+def train_scorer(spark: SparkSession, tables_dir: str, model_dir: str, family: str = "decision_tree") -> None:
+    """Tune one family on the training split and store its refit winner for scoring."""
+    features, train, _ = _training(spark, tables_dir)
+    exam_scores.store_model(clf.tune_family(train, features, family).model, model_dir)
+
+
 def logistic_regression_cv_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 3-fold ROC area of all 48 logistic-regression candidates."""
     (tuned,), _ = tune(spark, tables_dir, ("logistic_regression",))

@@ -1,3 +1,6 @@
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +131,29 @@ def test_converged_fits_stand_for_larger_iteration_limits(spark, sf001):
     assert tuned.avg_metrics == pytest.approx(plain.avgMetrics, abs=1e-6)
     assert tuned.avg_metrics[2:4] == tuned.avg_metrics[4:6]
     assert tuned.best_index() == max(range(6), key=lambda i: plain.avgMetrics[i])
+
+
+def test_exams_are_scored_once_across_restarts(spark, scratch):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    from quarry.streaming import exam_scores
+
+    rows = [(i, float(i % 10), float(i % 3), 1.0 if i % 10 < 5 else 2.0) for i in range(60)]
+    exams = spark.createDataFrame(rows, "exam_id long, a double, b double, fetal_health double")
+    labelled = exams.withColumn("label", clf.binary_label(F.col("fetal_health")))
+    model = Pipeline(stages=[clf.assembler(["a", "b"]), DecisionTreeClassifier(maxDepth=2)]).fit(labelled)
+    folders = [f"{scratch}/{name}" for name in ("in", "model", "checkpoint", "out")]
+    exam_scores.store_model(model, folders[1])
+    late = spark.createDataFrame([(100, 9.0, None, None), (101, 9.0, 1.0, None)], exams.schema)
+    for wave in (exams.where("exam_id < 30"), exams.where("exam_id >= 30"), late, None):
+        if wave is not None:
+            wave.repartition(2).write.mode("append").parquet(folders[0])
+        exam_scores.start_exam_scores(spark, folders[0], exams.schema, *folders[1:], max_files_per_trigger=1).awaitTermination()
+    # files that a stopped batch left behind are not among the results
+    exams.selectExpr("exam_id", "0.5D as score", "0.0D as prediction").write.mode("append").parquet(f"{scratch}/stray")
+    for name in os.listdir(f"{scratch}/stray"):
+        if name.startswith("part-"):
+            shutil.copy(f"{scratch}/stray/{name}", folders[3])
+    got = sorted(tuple(r) for r in exam_scores.read_exam_scores(spark, folders[3]).collect())
+    assert got == [(i, float(i % 10 >= 5), float(i % 10 >= 5)) for i in range(60)] + [(100, None, None), (101, 1.0, 1.0)]
