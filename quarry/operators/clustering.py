@@ -464,19 +464,99 @@ def estimate_silhouette(points: DataFrame, k: int, features: Sequence[str] = ("f
                                  schema)
 
 
+def _unit_hash(points: "np.ndarray", seed: int) -> "np.ndarray":
+    """A number in (0, 1) for every row of a matrix of doubles, fixed by its values and the seed."""
+    import numpy as np
+
+    state = np.full(len(points), seed, np.uint64)
+    for column in points.T:
+        state = (state ^ (column + 0.0).view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        state ^= state >> np.uint64(29)
+        state *= np.uint64(0xBF58476D1CE4E5B9)
+        state ^= state >> np.uint64(32)
+    return ((state >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0 ** 52
+
+
+def _summaries(batches, centres: "np.ndarray", seed: int):
+    """For each centre what one task knows of its points: weight, weighted sum, the farthest point,
+    and the point drawn as the next centre with a chance of weight times squared distance."""
+    import numpy as np
+    import pyarrow as pa
+
+    best: dict[int, list] = {}
+    for batch in batches:
+        weight = batch["weight"].to_numpy().astype(float)
+        points = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names if name != "weight"], axis=1)
+        if not len(points):
+            continue
+        own, far = np.zeros(len(points), np.int64), np.ones(len(points))
+        if len(centres):
+            distances = np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
+            own = distances.argmin(axis=0)
+            far = distances[own, np.arange(len(points))]
+        # of exponential waiting times with these rates, the shortest is that of a weighted draw
+        wait = -np.log(_unit_hash(points, seed)) / np.maximum(weight * far, 1e-300)
+        wait[far == 0] = np.inf
+        for centre in np.unique(own):
+            at = np.flatnonzero(own == centre)
+            outer, next_ = at[far[at].argmax()], at[wait[at].argmin()]
+            row = [weight[at].sum(), weight[at] @ points[at], (far[outer], points[outer].tolist()), (wait[next_], points[next_].tolist())]
+            if centre in best:
+                old = best[centre]
+                row = [old[0] + row[0], old[1] + row[1], max(old[2], row[2]), min(old[3], row[3])]
+            best[centre] = row
+    yield pa.record_batch({
+        "centre": pa.array(list(best), pa.int32()), "weight": pa.array([r[0] for r in best.values()], pa.float64()),
+        "total": pa.array([r[1].tolist() for r in best.values()], pa.list_(pa.float64())),
+        "far": pa.array([r[2][0] for r in best.values()], pa.float64()), "farthest": pa.array([r[2][1] for r in best.values()], pa.list_(pa.float64())),
+        "wait": pa.array([r[3][0] for r in best.values()], pa.float64()), "drawn": pa.array([r[3][1] for r in best.values()], pa.list_(pa.float64()))})
+
+
 def kmeans_centres(points: DataFrame, k: int, features: Sequence[str] = ("f0", "f1"),
                    max_iter: int = 100, seed: int = 42, tol: float = 1e-7) -> list[list[float]]:
-    """Fit Euclidean k-means (k-means|| start, Lloyd rounds) and return the k centres."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
+    """Fit Euclidean k-means and return its centres: k of them, or all distinct points if there are fewer.
+
+    Equal points are folded into one with a weight. Centres start as in k-means++: each next one is
+    drawn with a chance that grows with the squared distance from those before. Then every round moves
+    them to the mean of their points, until none moves by more than ``tol``. A centre left without points takes
+    the place of the farthest one. The draw depends on the points and the seed only.
+    """
+    import numpy as np
 
     if k < 1:
         raise ValueError("k must be positive")
-    vectors = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
-        points.select(*[col_of(c) for c in features]))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="_features",
-                   distanceMeasure="euclidean").fit(vectors)
-    return [[float(v) for v in c] for c in model.clusterCenters()]
+    ship_code_by_value()
+    folded = points.select(*[col_of(c).cast("double").alias(f"_p{i}") for i, c in enumerate(features)]).groupBy(
+        *[f"_p{i}" for i in range(len(features))]).agg(F.count(F.lit(1)).alias("weight")).persist(StorageLevel.MEMORY_AND_DISK)
+    schema = ("centre int, weight double, total array<double>, far double, farthest array<double>, "
+              "wait double, drawn array<double>")
+
+    def summaries(centres, draw=0):
+        return folded.mapInArrow(lambda batches: _summaries(batches, centres, draw), schema).collect()
+
+    try:
+        centres = np.zeros((0, len(features)))
+        while len(centres) < k:
+            wait, drawn = min(((r.wait, r.drawn) for r in summaries(centres, seed + len(centres))), default=(math.inf, None))
+            if wait == math.inf:
+                break
+            centres = np.vstack([centres, drawn])
+        for _ in range(max_iter if len(centres) else 0):
+            found = summaries(centres)
+            moved, weight = np.zeros_like(centres), np.zeros(len(centres))
+            for row in found:
+                moved[row.centre] += row.total
+                weight[row.centre] += row.weight
+            free = iter(sorted(((r.far, r.farthest) for r in found if r.far > 0), reverse=True))
+            for centre in range(len(centres)):
+                moved[centre] = moved[centre] / weight[centre] if weight[centre] else next(free, (0, centres[centre]))[1]
+            shift = np.sqrt(((moved - centres) ** 2).sum(axis=1)).max()
+            centres = moved
+            if shift <= tol and weight.all():
+                break
+    finally:
+        folded.unpersist()
+    return centres.tolist()
 
 
 def centres_table(spark, centres: Sequence[Sequence[float]], names: Sequence[str] = ("c0", "c1")):

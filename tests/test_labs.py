@@ -1,6 +1,7 @@
 import datetime
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -274,3 +275,19 @@ def test_patient_course_takes_first_and_last_visit(spark, tmp_path):
     day = datetime.date
     assert got == {"p1": (2, day(2010, 2, 1), day(2011, 1, 1), 2.0, 21.0, 5.0, 30.0),
                    "p2": (1, day(2010, 5, 5), day(2010, 5, 5), 2.0, 10.0, 2.0, 10.0)}
+
+
+def test_kmeans_has_as_many_centres_as_distinct_points_allow(spark):
+    points = spark.createDataFrame([(x, 0.5) for x in (0.0, 1.0, 1e-4, 1e-8, 1e-12) for _ in range(3)], "f0 double, f1 double")
+    centres = sorted(x for x, _ in cl.kmeans_centres(points, 5))
+    assert centres == pytest.approx([0.0, 1e-12, 1e-8, 1e-4, 1.0], rel=1e-9, abs=0)
+    assert len(cl.kmeans_centres(points, 9)) == 5
+    assert cl.kmeans_centres(points.limit(0), 2) == []
+
+
+def test_kmeans_finds_separate_groups_whatever_the_partitioning(spark):
+    rows = [(cx + (i % 7) / 100, cy + (i % 5) / 100) for cx, cy in ((0, 0), (0, 1), (1, 0)) for i in range(70)]
+    points = spark.createDataFrame(rows, "f0 double, f1 double")
+    found = [np.array(cl.kmeans_centres(points.repartition(n), 3)) for n in (1, 7)]
+    assert np.allclose(*found)
+    assert np.allclose(sorted(found[0].tolist()), [[0.03, 0.02], [0.03, 1.02], [1.03, 0.02]])
