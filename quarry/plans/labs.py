@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clustering as cl
 from quarry.plans.catalog import load_table
+from quarry.sources import lab_files
 from quarry.sources import lab_lines as labs
 
 log = logging.getLogger(__name__)
@@ -251,6 +252,25 @@ def ingest_lab_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     return summary.select("file_name", "lines", "valid_rows", "short_rows", "unparsable_rows")
 
 
+def load_lab_files(text: DataFrame, out_dir: str) -> DataFrame:
+    """Parse raw export files, read by ``spark.read.text``, and write ``valid`` and ``rejected`` lines.
+
+    The first line of every file is its header. Returns ``file_name, line_no, status, creatinine, hco3``
+    of all others. Fails with ``ValueError`` when no line at all is valid.
+    """
+    lines = labs.classify(lab_files.numbered_lines(text), F.col("line_no") == 1, ("file_name", "line_no"))
+    stored = []
+    for name, kinds, columns in (("valid", [labs.VALID], ("creatinine", "hco3")),
+                                 ("rejected", [labs.SHORT, labs.UNPARSABLE], ("fields",))):
+        lines.where(F.col("kind").isin(kinds)).select(
+            "file_name", "line_no", F.col("kind").alias("status"), *columns).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        stored.append(text.sparkSession.read.parquet(f"{out_dir}/{name}"))
+        if name == "valid" and stored[0].isEmpty():
+            raise ValueError("no lab line parsed as a valid measurement")
+    valid, rejected = stored
+    return valid.unionByName(rejected.drop("fields"), allowMissingColumns=True)
+
+
 def kidney_cluster_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """The clustering study: for every (N, k) fit k-means and score the silhouette.
 

@@ -8,7 +8,9 @@ line is *unparsable*. Extra fields are ignored and repeated lines are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import finite_decimal
@@ -27,12 +29,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     file costs no more than a small one) joined back; adaptive execution picks the join by size.
     """
     headers = lines.groupBy("file_name").agg(F.min("line_no").alias("_header_no"))
-    with_header = lines.join(headers, "file_name")
-    fields = F.split(F.col("line"), ";", -1)
-    parsed = with_header.select(
-        "line_id", "file_name", "line_no", "line",
-        (F.col("line_no") == F.col("_header_no")).alias("_is_header"),
-        fields.alias("_fields"),
+    return classify(lines.join(headers, "file_name"), F.col("line_no") == F.col("_header_no"), ("line_id", "file_name", "line_no"))
+
+
+def classify(lines: DataFrame, is_header: Column, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of every line, with its ``kind``, values and fields."""
+    parsed = lines.select(
+        *keep, is_header.alias("_is_header"), F.split(F.col("line"), ";", -1).alias("_fields"),
     ).select(
         "*",
         finite_decimal(F.trim(F.get(F.col("_fields"), 0))).alias("creatinine"),
@@ -43,7 +46,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             .when(F.col("creatinine").isNotNull() & F.col("hco3").isNotNull(), F.lit(VALID))
             .otherwise(F.lit(UNPARSABLE)))
     return parsed.select(
-        "line_id", "file_name", "line_no", kind.alias("kind"),
+        *keep, kind.alias("kind"),
         F.when(kind == VALID, F.col("creatinine")).alias("creatinine"),
         F.when(kind == VALID, F.col("hco3")).alias("hco3"),
         F.array_join("_fields", ",").alias("fields"),

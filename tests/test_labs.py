@@ -1,5 +1,7 @@
 import datetime
 import math
+import os
+import random
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators import clustering as cl
 from quarry.plans import labs
 from quarry.sources import lab_lines
-from tests.conftest import assert_same_rows, duck_rows
+from tests.conftest import assert_same_rows, canon, duck_rows
 
 SQL_CASES = [
     ("csv_tolerant_scan_query", labs.CSV_TOLERANT_SCAN_SQL),
@@ -291,3 +293,32 @@ def test_kmeans_finds_separate_groups_whatever_the_partitioning(spark):
     found = [np.array(cl.kmeans_centres(points.repartition(n), 3)) for n in (1, 7)]
     assert np.allclose(*found)
     assert np.allclose(sorted(found[0].tolist()), [[0.03, 0.02], [0.03, 1.02], [1.03, 0.02]])
+
+
+@pytest.mark.parametrize("split_bytes", [700, 1 << 27])
+def test_raw_files_are_numbered_however_they_are_split(spark, scratch, split_bytes):
+    random.seed(3)
+    expected, folder = [], f"{scratch}/in"
+    os.makedirs(folder)
+    for name in ("a.csv", "b c.csv", "empty.csv"):
+        lines = [] if name == "empty.csv" else ["head;er", *(random.choice(["1.5;2", "", "x;1", "7", '"1;2', " 3 ;4;é"]) for _ in range(300))]
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write("".join(line + random.choice(["\n", "\r\n", "\r"]) if line else "\r\n" for line in lines))
+        kinds = {"1.5;2": ("valid", 1.5, 2.0), " 3 ;4;é": ("valid", 3.0, 4.0), "": ("short", None, None), "7": ("short", None, None)}
+        expected += [(name, i, *kinds.get(line, ("unparsable", None, None))) for i, line in enumerate(lines, 1) if i > 1]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        text = spark.read.text(folder)
+        got = labs.load_lab_files(text, f"{scratch}/out").select("file_name", "line_no", "status", "creatinine", "hco3").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert canon(got) == canon(expected)
+
+
+def test_files_without_a_valid_line_fail_clearly(spark, scratch):
+    spark.createDataFrame([("a;b",), ("x;y",)], "value string").coalesce(1).write.text(f"{scratch}/in")
+    with pytest.raises(ValueError, match="no lab line"):
+        labs.load_lab_files(spark.read.text(f"{scratch}/in"), f"{scratch}/out")
