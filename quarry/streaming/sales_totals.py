@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.operators.tabular import SUM_KEYS
 
+#: Columns of the list of versions.
+VERSION = "batch long, folder string"
+
 
 def sales_totals(sales: DataFrame) -> DataFrame:
     """The streaming aggregate: keys as stored, NULL keys their own groups, no watermark (a
@@ -21,8 +26,10 @@ def start_sales_totals(spark: SparkSession, source_dir: str, schema: StructType,
     """Start the stream and return its ``StreamingQuery``.
 
     The file source logs which files each batch read and the state store keeps the running
-    sums, both under ``checkpoint_dir``; each batch replaces ``result_dir`` with the complete
-    current totals, so replaying a batch after a failure writes the same table again.
+    sums, both under ``checkpoint_dir``. Each batch writes the complete current totals to a new
+    folder of ``result_dir`` and, when that is whole, adds a row to the list of versions there. A
+    reader takes the newest version listed, so it finds a whole table at any moment, also while a
+    batch is written or after it was cut short. Older versions stay until someone removes them.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -30,7 +37,10 @@ def start_sales_totals(spark: SparkSession, source_dir: str, schema: StructType,
     totals = sales_totals(reader.parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        folder = f"totals-{batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(f"{result_dir}/{folder}")
+        version = batch.sparkSession.createDataFrame([(batch_id, folder)], VERSION)
+        version.coalesce(1).write.mode("append").parquet(f"{result_dir}/versions")
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
@@ -39,6 +49,7 @@ def start_sales_totals(spark: SparkSession, source_dir: str, schema: StructType,
 
 
 def read_sales_totals(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The current result table, in key order."""
-    table = spark.read.parquet(result_dir)
+    """The newest complete result table, in key order."""
+    newest = spark.read.schema(VERSION).parquet(f"{result_dir}/versions").orderBy(F.desc("batch"), "folder").first()
+    table = spark.read.parquet(f"{result_dir}/{newest.folder}")
     return table.orderBy(*[F.col(k).asc_nulls_first() for k in SUM_KEYS])

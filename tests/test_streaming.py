@@ -21,6 +21,10 @@ def test_sales_totals_survive_a_restart(spark, scratch):
     first = {(r.tax_class, r.zip_code): r.total_sale_price
              for r in sales_totals.read_sales_totals(spark, result).collect()}
     assert first[("1", 11201)] == 100
+    # What a batch had written when it was cut short is never read.
+    df.select("tax_class", "zip_code", F.lit(0).alias("total_sale_price")).write.parquet(f"{result}/totals-99-unfinished")
+    assert first == {(r.tax_class, r.zip_code): r.total_sale_price
+                     for r in sales_totals.read_sales_totals(spark, result).collect()}
     # Restart with the same checkpoint after more files arrive: earlier files are not re-read.
     df.filter("sale_id > 4").repartition(3).write.mode("append").parquet(source)
     sales_totals.start_sales_totals(spark, source, df.schema, ckpt, result).awaitTermination()
