@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as cl
+from quarry.operators import silhouette_cells
 from quarry.plans.catalog import load_table
 from quarry.sources import lab_files
 from quarry.sources import lab_lines as labs
@@ -116,10 +117,27 @@ def silhouette_score_sampled_query(spark: SparkSession, tables_dir: str,
     the table times the (fixed) probe count, never with its square; where the table holds no
     more points than the sample, the result is exact.
     """
-    points = cl.nearest_centre(normalised_points(measurements(spark, tables_dir)),
-                               cl.FIXED_CENTRES).persist(StorageLevel.MEMORY_AND_DISK)
+    return silhouette_score_sampled_bounds_query(spark, tables_dir, probes, seed).select("n", "silhouette")
+
+
+def silhouette_score_sampled_bounds_query(spark: SparkSession, tables_dir: str,
+                                          probes: int = cl.ESTIMATE_PROBES, seed: int = 42) -> DataFrame:
+    """The estimated mean silhouette, with the bound that its error keeps with probability 0.99."""
+    points = fixed_clusters(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     estimate = cl.estimate_silhouette(points, len(cl.FIXED_CENTRES), probes=probes, seed=seed)
-    return estimate.select("n", "silhouette")
+    points.unpersist()
+    return estimate.select("n", "silhouette", F.col("half_width").alias("error_bound"))
+
+
+def fixed_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All normalised valid lines with the nearest of the fixed centres."""
+    return cl.nearest_centre(normalised_points(measurements(spark, tables_dir)), cl.FIXED_CENTRES)
+
+
+def silhouette_all_points_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silhouette of every valid line under the fixed centres, each within 0.01."""
+    scored = silhouette_cells.silhouette_all_points(fixed_clusters(spark, tables_dir), len(cl.FIXED_CENTRES))
+    return scored.select("line_id", "cluster_id", "s")
 
 
 def kmeans_query(spark: SparkSession, tables_dir: str) -> DataFrame:
