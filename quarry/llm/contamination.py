@@ -1,9 +1,9 @@
 """Finding benchmark items inside training documents by winnowed fingerprints.
 
-Of every run of k-word hashes as long as the shortest passage to find, the smallest is kept as a
-fingerprint. Equal passages keep equal fingerprints, so each of them meets in the join of document
-and benchmark fingerprints. The items found are then sent to the documents that share one and
-compared window by window.
+Of every run of 5-word hashes within 13 words, the smallest is kept as a fingerprint. Equal passages
+keep equal fingerprints, so each of them meets in the join of document and benchmark fingerprints.
+Items shorter than 13 words have one fingerprint, that of the whole item. The items found are then sent
+to the documents that share one and compared window by window.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.exchange import ASKED, contains, in_blocks, pack, unpack
-from quarry.llm.hashing import (LOWER, PUNCTUATION, Words, covered, range_hashes, split_words,
+from quarry.llm.hashing import (LOWER, PUNCTUATION, Words, covered, mix, range_hashes, split_words,
                                 utf8_bytes)
 from quarry.plans.catalog import load_table
+from quarry.session import scratch_path
 
-WINDOW_WORDS = 13
+WINDOW_WORDS, HASHED_WORDS = 13, 5
 
 
 def lower_words(column) -> Words:
@@ -27,17 +28,22 @@ def lower_words(column) -> Words:
     return split_words(LOWER[data], ends, PUNCTUATION)
 
 
-def fingerprints(words: Words, passage: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and smallest k-word hash of every run of ``passage`` words."""
-    k = (passage + 1) // 2 if passage < WINDOW_WORDS else 5
-    at, _ = words.windows(passage)
-    if not len(at):
-        return at, np.zeros(0, np.uint64)
-    hashes = range_hashes(words.hash, k)
-    least = hashes[:len(words) - passage + 1].copy()
-    for shift in range(1, passage - k + 1):
-        np.minimum(least, hashes[shift:shift + len(least)], out=least)
-    return words.row_of()[at], least[at]
+def fingerprints(words: Words, short: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Row and smallest hash of 5 words in every run of 13, and row and hash of every run of the
+    ``short`` lengths."""
+    at, _ = words.windows(WINDOW_WORDS)
+    rows, keys = [words.row_of()[at]], [np.zeros(0, np.uint64)]
+    if len(at):
+        hashes = range_hashes(words.hash, HASHED_WORDS)
+        least = hashes[:len(words) - WINDOW_WORDS + 1].copy()
+        for shift in range(1, WINDOW_WORDS - HASHED_WORDS + 1):
+            np.minimum(least, hashes[shift:shift + len(least)], out=least)
+        keys = [least[at]]
+    for length in short:
+        at, hashes = words.windows(length)
+        rows.append(words.row_of()[at])
+        keys.append(mix(hashes + np.uint64(length)))
+    return np.concatenate(rows), np.concatenate(keys)
 
 
 def _expand(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,25 +75,31 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
                 pa.binary())})
 
     known = items.mapInArrow(item_words, "item string, n long, words binary").filter("n > 0")
-    passage = min(WINDOW_WORDS, known.agg(F.min("n")).first()[0] or WINDOW_WORDS)
+    path = scratch_path(docs.sparkSession, "items")
+    known.withColumn("mark", F.xxhash64("item", "words")).write.parquet(path)
+    known = docs.sparkSession.read.parquet(path)
+    short = sorted(r.n for r in known.where(F.col("n") < WINDOW_WORDS).select("n").distinct().collect())
 
     def item_fingerprints(batches):
         for batch in batches:
             parts = batch["words"].to_pylist()
             hashes = np.frombuffer(b"".join(parts), np.uint64)
             rows = np.concatenate([[0], np.cumsum([len(p) // 8 for p in parts])]).astype(np.int64)
-            row, keys = fingerprints(Words(hashes, hashes, hashes, rows), passage)
+            row, keys = fingerprints(Words(hashes, hashes, hashes, rows), [])
+            for length in short:
+                own = np.flatnonzero(np.diff(rows) == length)
+                row = np.append(row, own)
+                keys = np.append(keys, mix(range_hashes(hashes, length)[rows[own]] + np.uint64(length)))
             pairs = np.unique(np.rec.fromarrays([row, keys]))
             bucket = ((pairs.f1 >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             yield pa.record_batch({"bucket": pa.array(bucket, pa.int32()),
                                    "key": pa.array(pairs.f1.view(np.int64)),
-                                   "item": batch["item"].take(pa.array(pairs.f0)),
-                                   "words": batch["words"].take(pa.array(pairs.f0))})
+                                   "mark": batch["mark"].take(pa.array(pairs.f0))})
 
-    marks = known.mapInArrow(item_fingerprints, "bucket int, key long, item string, words binary")
+    marks = known.select("mark", "words").mapInArrow(item_fingerprints, "bucket int, key long, mark long")
 
     def ask(table: pa.Table) -> pa.Table:
-        _, keys = fingerprints(lower_words(table["text"]), passage)
+        _, keys = fingerprints(lower_words(table["text"]), short)
         return pack(keys, table["block"][0].as_py(), buckets)
 
     def answer(asked: pa.Table, marks: pa.Table) -> pa.Table:
@@ -100,8 +112,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
         met = contains(mark_keys, keys)
         i, j = _expand(np.searchsorted(mark_keys, keys[met]),
                        np.searchsorted(mark_keys, keys[met], "right"))
-        found = marks.select(["item", "words"]).take(pa.array(order[j]))
-        return found.add_column(0, "block", pa.array(block[met][i], pa.int32()))
+        pairs = pa.table({"block": pa.array(block[met][i], pa.int32()), "mark": marks["mark"].take(pa.array(order[j]))})
+        return pairs.group_by(["block", "mark"]).aggregate([])
 
     def judge(table: pa.Table, found: pa.Table) -> pa.Table:
         words = lower_words(table["text"])
@@ -135,7 +147,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     by_block = blocks.groupBy("block")
     asked = by_block.applyInArrow(ask, ASKED)
     found = asked.groupBy("bucket").cogroup(marks.groupBy("bucket")).applyInArrow(
-        answer, "block int, item string, words binary")
+        answer, "block int, mark long").distinct().join(known, "mark").select("block", "item", "words")
     return by_block.cogroup(found.groupBy("block")).applyInArrow(
         judge, "doc_id long, n_words long, n_hit long, items array<string>")
 

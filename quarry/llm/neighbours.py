@@ -163,9 +163,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
             for first in range(0, len(queries), 256):
                 some = queries[first:first + 256]
                 near = unit(some) @ units.T
-                most = min(k + 4, len(rows))
-                best = np.argpartition(-near, most - 1, axis=1)[:, :most]
-                for query, own, at in zip(asked["id"].to_pylist()[first:first + 256], some, best, strict=True):
+                # one more than k, as a query may find itself; all that tie with the last within rounding stay
+                last = len(rows) - min(k + 1, len(rows))
+                least = np.partition(near, last, axis=1)[:, last] - 1e-9
+                for query, own, score, bound in zip(asked["id"].to_pylist()[first:first + 256], some, near, least, strict=True):
+                    at = np.flatnonzero(score >= bound)
                     score = cosine(own, rows[at])
                     found = sorted((-s, i) for s, j in zip(score.tolist(), at, strict=True) for i in ids[j] if i != query)
                     for s, i in found[:k]:
@@ -187,9 +189,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
 
 
 def cosine(one: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Cosine of a vector with each row, summed in the same order wherever the pair meets."""
-    norms = np.sqrt(np.einsum("ij,ij->i", rows, rows)) * np.sqrt(np.einsum("i,i->", one, one))
-    return np.einsum("ij,j->i", rows, one) / norms
+    """Cosine of a vector with each row, rounded once at the end: multiples of one vector tie."""
+    one, rows = one.astype(np.longdouble), rows.astype(np.longdouble)
+    return ((rows * one).sum(axis=1) / (np.sqrt((rows * rows).sum(axis=1)) * np.sqrt((one * one).sum()))).astype(float)
 
 
 def neighbours_query(spark: SparkSession, tables_dir: str) -> DataFrame:

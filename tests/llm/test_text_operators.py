@@ -134,6 +134,15 @@ def test_benchmark_overlap(spark, corpus):
     assert {r.n_hit for r in contamination.benchmark_overlap(docs, table.limit(0)).collect()} == {0}
 
 
+def test_benchmark_items_of_any_length(spark):
+    long = [f"w{i}" for i in range(45_000)]
+    docs = spark.createDataFrame([(1, "the " + " ".join(long[30_000:30_020])), (2, "the end"), (3, " ".join(long[:12])),
+                                  (4, "no such word")], "doc_id long, text string")
+    items = spark.createDataFrame([("long", " ".join(long)), ("the", "The"), ("twelve", " ".join(long[:12]))], "item_id string, text string")
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in contamination.benchmark_overlap(docs, items).collect()}
+    assert got == {1: (21, ["long", "the"]), 2: (1, ["the"]), 3: (12, ["twelve"]), 4: (0, [])}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert passages.remove_repeated_passages(none).count() == 0

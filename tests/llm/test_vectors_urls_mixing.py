@@ -24,6 +24,14 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_multiples_of_one_vector_tie(spark):
+    one = np.random.default_rng(1).normal(size=8).astype(np.float32).astype(float)
+    rows = [(i, ((i + 1) * one).tolist()) for i in range(40)] + [(50, (one * 1e-200).tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id in (0, 50)")).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [(0, i, i) for i in range(1, 6)] + [(50, i + 1, i) for i in range(5)]
+
+
 def test_url_rules_and_parts(spark):
     rows = {1: "https://A.example.ORG/es/x?y#z", 2: "http://example.org/en/12", 3: "http://x.com/fr/", 4: "http://x.com/de/1",
             5: "http://xorg/", 6: None, 7: "no scheme", 8: "http://org", 9: "http://b.org/a://c"}
