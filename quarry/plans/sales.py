@@ -198,3 +198,46 @@ def price_trend_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("*").alias("sales"), F.percentile("sale_price", 0.5).alias("median_price"))
     year = Window.partitionBy("neighborhood").orderBy("year_of_sale").rangeBetween(-1, -1)
     return medians.withColumn("change", F.col("median_price") / F.first("median_price").over(year) - 1)
+
+
+#: Sales of every year as the register knew them at the end of each later year.
+SALES_COMPLETENESS_SQL = """
+WITH used AS (
+  SELECT year_of_sale, sale_price, year(recorded_at) AS recorded FROM property_sales
+  WHERE year_of_sale IS NOT NULL AND recorded_at IS NOT NULL),
+cells AS (
+  SELECT year_of_sale, unnest(range(year_of_sale, (SELECT max(recorded) + 1 FROM used))) AS known_by
+  FROM (SELECT DISTINCT year_of_sale FROM used))
+SELECT year_of_sale, known_by::INT AS known_by, count(*) FILTER (recorded <= known_by) AS sales,
+       (sum(sale_price) FILTER (recorded <= known_by))::BIGINT AS total_sale_price,
+       count(*) FILTER (recorded <= known_by) / count(*) AS share
+FROM cells JOIN used USING (year_of_sale) GROUP BY ALL
+"""
+
+
+def sales_completeness(sales: DataFrame) -> DataFrame:
+    """``year_of_sale, known_by, sales, total_sale_price, share``: how much of each year's sales the register
+    held by the end of every year up to the latest one recorded.
+
+    Sales are added up by year of sale and of entry, so all later steps see a few rows for each year.
+    """
+    # days since 1970 do not depend on the session's time zone
+    recorded = F.year(F.date_from_unix_date(F.floor(F.unix_micros("recorded_at") / 86_400_000_000).cast("int")))
+    entered = sales.where("year_of_sale is not null and recorded_at is not null").groupBy(
+        "year_of_sale", F.greatest(recorded, "year_of_sale").alias("known_by"), recorded.alias("recorded")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("sale_price").alias("price"))
+    latest = entered.agg(F.max("recorded").alias("latest"))
+    years = entered.select("year_of_sale").distinct().join(F.broadcast(latest)).where("year_of_sale <= latest").select(
+        "year_of_sale", F.explode(F.sequence("year_of_sale", "latest")).alias("known_by"))
+    so_far = Window.partitionBy("year_of_sale").orderBy("known_by").rowsBetween(Window.unboundedPreceding, 0)
+    everything = Window.partitionBy("year_of_sale")
+    yearly = entered.groupBy("year_of_sale", "known_by").agg(F.sum("sales").alias("sales"), F.sum("price").alias("price"))
+    return years.join(yearly, ["year_of_sale", "known_by"], "left").select(
+        "year_of_sale", "known_by", F.coalesce(F.sum("sales").over(so_far), F.lit(0)).alias("sales"),
+        F.sum("price").over(so_far).alias("total_sale_price"), F.sum("sales").over(everything).alias("all")).select(
+        "year_of_sale", "known_by", "sales", "total_sale_price", (F.col("sales") / F.col("all")).alias("share"))
+
+
+def sales_completeness_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each year's sales total grows as late sales enter the register."""
+    return sales_completeness(load_table(spark, tables_dir, "property_sales"))

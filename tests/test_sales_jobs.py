@@ -1,6 +1,9 @@
 import datetime
 
+from pyspark.sql import functions as F
+
 from quarry.plans import sales
+from tests.conftest import assert_same_rows, duck_rows
 
 DAY = datetime.datetime(2010, 1, 1)
 
@@ -28,3 +31,17 @@ def test_sales_report_shows_schema_preview_and_counts(spark, sf0001, scratch, ca
     assert "|-- sale_id: long" in shown and "only showing top 5 rows" in shown
     counts = spark.read.parquet(f"{scratch}/row_counts").first()
     assert f"rows before cleanup: {counts.rows_before}, after: {counts.rows_after}" in shown
+
+
+def test_sales_completeness(spark, sf001):
+    assert_same_rows(sales.sales_completeness_query(spark, sf001), duck_rows(sf001, sales.SALES_COMPLETENESS_SQL))
+
+
+def test_years_without_entries_are_listed(spark):
+    rows = [(2004, "2004-12-31 23:59:59", None), (2004, "2007-01-01 00:00:00", 5), (2006, "2004-05-01 00:00:00", 7), (2009, "2007-02-01 00:00:00", 1),
+            (None, "2015-01-01 00:00:00", 1), (2005, None, 1)]
+    table = spark.createDataFrame(rows, "year_of_sale int, recorded_at string, sale_price long").withColumn(
+        "recorded_at", F.col("recorded_at").cast("timestamp"))
+    assert sorted(tuple(r) for r in sales.sales_completeness(table).collect()) == [
+        (2004, 2004, 1, None, 0.5), (2004, 2005, 1, None, 0.5), (2004, 2006, 1, None, 0.5), (2004, 2007, 2, 5, 1.0),
+        (2006, 2006, 1, 7, 1.0), (2006, 2007, 1, 7, 1.0)]
