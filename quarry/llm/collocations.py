@@ -73,6 +73,24 @@ class Part:
         return pc.binary_slice(spaced.cast(pa.binary()), 0, -1).cast(pa.string())
 
 
+def cut_long_rows(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ends of rows of about ``PART_BYTES`` at most, cut where a piece ends, and the row each stems from."""
+    cuts, owners = [ends[:1]], []
+    for row in range(len(ends) - 1):
+        first, last = int(ends[row]), int(ends[row + 1])
+        while last - first > PART_BYTES:
+            rest = first + PART_BYTES
+            step = next((at + int(found[0]) for at in range(rest, last, PART_BYTES)
+                         if len(found := np.flatnonzero(PIECE_ENDS[data[at:min(at + PART_BYTES, last)]]))), last - 1) + 1
+            cuts.append([step])
+            owners.append(row)
+            first = step
+        if first < last or ends[row] == last:
+            cuts.append([last])
+            owners.append(row)
+    return np.concatenate(cuts).astype(np.int64), np.array(owners, np.int64)
+
+
 def parts(batches):
     """The words of each few megabytes of text, and the languages that their codes stand for."""
     for batch in batches:
@@ -83,6 +101,8 @@ def parts(batches):
         word = split_words(*utf8_bytes(names), np.zeros(256, bool))
         codes = np.zeros(len(names), np.uint64)
         codes[word.row_of()] = word.hash
+        ends, row = cut_long_rows(data, ends)
+        lang = lang.take(pa.array(row))
         codes = codes[lang.indices.to_numpy()]
         for first, last in slices(ends, PART_BYTES):
             yield Part(data[ends[first]:ends[last]], ends[first:last + 1] - ends[first], codes[first:last]), lang[first:last]
@@ -102,7 +122,8 @@ def frequent_prefixes(rows: DataFrame, min_count: int) -> DataFrame:
             keys, _, counts = added_up(part.extended(part.hash, 2)[part.joined])
             yield pa.record_batch({"prefix": pa.array(keys.view(np.int64)), "held": pa.array(counts)})
 
-    return rows.mapInArrow(count, "prefix long, held long").groupBy("prefix").agg(F.sum("held").alias("held")).where(
+    # already added up as far as a task can, so they are dealt before the aggregate
+    return rows.mapInArrow(count, "prefix long, held long").repartition("prefix").groupBy("prefix").agg(F.sum("held").alias("held")).where(
         F.col("held") >= min_count)
 
 

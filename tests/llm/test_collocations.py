@@ -32,7 +32,8 @@ def plain(rows, min_count):
 
 
 @pytest.mark.parametrize("group_rows", [40, 2_000_000])
-def test_collocations_equal_a_plain_count(spark, group_rows):
+def test_collocations_equal_a_plain_count(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(collocations, "PART_BYTES", group_rows * 5)  # the smaller value cuts long texts
     random.seed(9)
     words = ["New", "york", "the", "of", "é", "\x01odd", "from", "a", *(f"w{i}" for i in range(30))]
     marks = [" ", " ", " ", "  ", "\t", ", ", ".\n", "! "]
