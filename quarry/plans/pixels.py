@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import raster
+from quarry.operators import raster, regions
 from quarry.plans.catalog import load_table
+from quarry.session import scratch_path
 
 PIXEL_TABLE = "image_pixels"
 
@@ -65,6 +66,11 @@ def erosion_chain_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raster.erosion(load_pixels(spark, tables_dir))
 
 
+def white_regions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place and size of every white object that thresholding and erosion leave."""
+    return regions.white_regions(erosion_chain_query(spark, tables_dir), scratch_path(spark, "regions"))
+
+
 def relief_float_chain_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit scaling, normalised emboss, exact halving, one final truncation."""
     return raster.relief_float(load_pixels(spark, tables_dir))
