@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import classification as clf
+from quarry.operators import importance
 from quarry.plans.catalog import load_table
+from quarry.session import scratch_path
 from quarry.streaming import exam_scores
 
 EXAM_TABLE = "ctg_exams"
@@ -160,5 +162,11 @@ def compare_models(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def fetal_model_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the three tuned families on the held-out split, writing the metrics."""
-    from quarry.session import scratch_path
     return compare_models(spark, tables_dir, scratch_path(spark, "fetal_models"))
+
+
+def measurement_importance_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area that each tuned classifier loses on the held-out exams when one measurement is shuffled."""
+    tuned, test = tune(spark, tables_dir)
+    models = {t.family: t.model for t in tuned}
+    return importance.shuffled_losses(models, test, features_of(load_exams(spark, tables_dir)), scratch_path(spark, "importance"))

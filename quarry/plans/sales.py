@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.operators import tabular
+from quarry.operators import nearby, tabular
 from quarry.plans.catalog import load_table
 
 SALES_TABLE = "property_sales"
@@ -241,3 +241,24 @@ def sales_completeness(sales: DataFrame) -> DataFrame:
 def sales_completeness_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each year's sales total grows as late sales enter the register."""
     return sales_completeness(load_table(spark, tables_dir, "property_sales"))
+
+
+#: Median price of the sales at most 500 m away in the 365 days before each sale.
+COMPARABLE_SALES_SQL = """
+WITH placed AS (
+  SELECT sale_id, sale_price, sale_date, radians(latitude) AS lat, radians(longitude) AS lon FROM property_sales
+  WHERE sale_date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+near AS (
+  SELECT a.sale_id, b.sale_price FROM placed a JOIN placed b
+  ON b.sale_date < a.sale_date AND b.sale_date >= a.sale_date - INTERVAL 8760 HOUR
+  AND abs(a.lat - b.lat) < 0.0001
+  WHERE b.sale_price > 0 AND 2 * 6371000 * asin(least(1, sqrt(
+    sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 500)
+SELECT s.sale_id, count(near.sale_price) AS comparables, median(near.sale_price)::DOUBLE AS median_price
+FROM property_sales s LEFT JOIN near USING (sale_id) GROUP BY s.sale_id
+"""
+
+
+def comparable_sales_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median price of nearby sales in the year before each sale, to check or replace its own price."""
+    return nearby.comparable_sales(load_sales(spark, tables_dir))
