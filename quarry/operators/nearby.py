@@ -1,7 +1,7 @@
 """Median price of earlier sales near each sale.
 
-The earth is divided into cells at least as wide as the distance asked for, so all that can be near a
-sale lies in its own cell or the ones around it. Prices are compared as arrays inside each cell, and
+The earth is divided into cells wider than the distance asked for. A sale is sent to its own cell and to
+those whose border is near it, so each cell holds all that its sales need. Prices are compared as arrays inside each cell, and
 pairs of sales never become rows.
 """
 
@@ -20,18 +20,20 @@ EARTH_RADIUS = 6_371_000
 DAY = 86_400_000_000
 #: Sales of one cell and period that one task answers; fuller ones are dealt to several tasks.
 TASK_SALES = 20_000
-#: Each period is this many times as long as the time looked back, so few sales count in two of them.
-PERIOD = 3
+#: Cells and periods are this many times as long as the distance and time asked for. Longer ones share
+#: fewer sales with their neighbours, and compare more that turn out too far away.
+CELL, PERIOD = 2, 10
 
 
-def _cells_around(band: Column, longitude: Column, angle: float) -> tuple[Column, Column]:
-    """Number of cells in a band of latitude, and the cell that holds a longitude."""
-    # the band's edge towards the pole, and one band more: there the meridians are closest
-    polar = F.least(F.greatest(F.abs(band), F.abs(band + 1)) * angle + angle, F.lit(math.pi / 2))
+def _cells_near(band: Column, longitude: Column, angle: float) -> list[Column]:
+    """Cells of a band of latitude that hold a longitude and what lies ``angle`` to its west and east."""
+    # the meridians are closest at the band's edge towards the pole
+    polar = F.least(F.greatest(F.abs(band), F.abs(band + 1)) * CELL * angle + angle, F.lit(math.pi / 2))
     turn = F.lit(math.sin(angle)) / F.greatest(F.cos(polar), F.lit(1e-12))
+    reach = F.asin(F.least(turn, F.lit(1.0)))
     # around a pole every longitude is near
-    count = F.when(turn < 1, F.greatest(F.floor(2 * math.pi / F.asin(F.least(turn, F.lit(1.0)))), F.lit(1))).otherwise(1)
-    return count, F.pmod(F.floor((F.radians(longitude) / (2 * math.pi) + 0.5) * count), count)
+    count = F.when(turn < 1, F.greatest(F.floor(2 * math.pi / CELL / reach), F.lit(1))).otherwise(1)
+    return [F.pmod(F.floor(((F.radians(longitude) + reach * step) / (2 * math.pi) + 0.5) * count), count) for step in (0, -1, 1)]
 
 
 def comparable_sales(sales: DataFrame, metres: float = 500, days: int = 365) -> DataFrame:
@@ -50,17 +52,17 @@ def comparable_sales(sales: DataFrame, metres: float = 500, days: int = 365) ->
         "sale_id", F.col("sale_price").alias("price"), F.unix_micros(F.col("sale_date").cast("timestamp")).alias("at"),
         F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"))
     usable = F.coalesce(F.col("at").isNotNull() & (F.abs("lat") <= 90) & (F.abs("lon") < float("inf")), F.lit(False))
-    placed = placed.where(usable).withColumn("band", F.floor(F.radians("lat") / angle)).withColumn(
+    placed = placed.where(usable).withColumn("band", F.floor(F.radians("lat") / (CELL * angle))).withColumn(
         "period", F.expr(f"floor(at / {PERIOD * look_back})"))
 
-    _, own = _cells_around(F.col("band"), F.col("lon"), angle)
+    own = _cells_near(F.col("band"), F.col("lon"), angle)[0]
     asked = placed.select("sale_id", "at", "lat", "lon", "band", "period", own.alias("cell"))
 
     periods = F.array_distinct(F.array("period", F.floor((F.col("at") + look_back) / (PERIOD * look_back))))
-    count, middle = _cells_around(F.col("band"), F.col("lon"), angle)
-    around = F.array_distinct(F.array(*[F.pmod(middle + step, count) for step in (-1, 0, 1)]))
-    offered = placed.where("price > 0").select("price", "at", "lat", "lon", "band", F.explode(periods).alias("period")).withColumn(
-        "band", F.explode(F.array(*[F.col("band") + step for step in (-1, 0, 1)]))).withColumn("cell", F.explode(around))
+    bands = F.array_distinct(F.array(*[F.floor((F.radians("lat") + angle * step) / (CELL * angle)) for step in (-1, 0, 1)]))
+    offered = placed.where("price > 0").select("price", "at", "lat", "lon", F.explode(periods).alias("period")).withColumn(
+        "band", F.explode(bands)).withColumn(
+        "cell", F.explode(F.array_distinct(F.array(*_cells_near(F.col("band"), F.col("lon"), angle)))))
 
     place = ["band", "cell", "period"]
     parts = asked.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / TASK_SALES).alias("parts"))
@@ -91,6 +93,9 @@ def comparable_sales(sales: DataFrame, metres: float = 500, days: int = 365) ->
                          "median_price": pa.array(medians, pa.float64())})
 
     keys = [*place, "part"]
+    # the rows are small and their comparison is not, so tasks are not to be merged by size
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked, offered = asked.repartition(tasks, *keys), offered.repartition(tasks, *keys)
     found = asked.groupBy(*keys).cogroup(offered.groupBy(*keys)).applyInArrow(
         compare, "sale_id long, comparables long, median_price double")
     # sales without date or place are read again instead of being carried through the comparison
