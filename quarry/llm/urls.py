@@ -2,7 +2,8 @@
 
 URLs that a rule allows or blocks train two character models of up to two letters of context. A
 URL without a rule is blocked when its log-likelihood ratio per character is lower than a threshold
-calibrated on the URLs that rules accept.
+calibrated on accepted URLs that the models have not seen. The models do not read the host's last
+part, such as ``com``: rules often cover some of these wholesale, which says nothing about the others.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ RULES = (
 #: Character classes of the model: these, with all digits as 0, and one class for everything else.
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0/.-_"
 SIZE = len(ALPHABET) + 1
+#: One in this many labelled URLs calibrates the threshold; the others train the models.
+HELD_OUT = 5
 #: Pseudo-counts given to the model with one letter less of context.
 SMOOTHING = 2.0
 
@@ -44,8 +47,9 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def character_codes(url: Column) -> Column:
-    """The model's class of each character, 0 for those outside its alphabet."""
-    plain = F.translate(F.lower(F.coalesce(url, F.lit(""))), "123456789", "000000000")
+    """The model's class of each character, 0 for those outside its alphabet, without the host's last part."""
+    read = F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^(.*?://[^/?#]*)\.[^./?#]*", "$1")
+    plain = F.translate(F.lower(read), "123456789", "000000000")
     return F.transform(F.filter(F.split(plain, ""), lambda c: c != ""),
                        lambda c: F.position(c, F.lit(ALPHABET)))
 
@@ -95,21 +99,22 @@ def judge_urls(pages: DataFrame, url_column: str = "url", id_column: str = "page
     """(page_id, host, path, rule, verdict, score) of every URL; ``rule`` is null where none fits.
 
     Without a rule a URL is blocked if the model of rejected URLs explains it better and its score
-    is lower than that of all but a share of ``false_rejects`` of the URLs that rules accept. Null and empty URLs score 0. Rows are judged one by one, so
-    repeated ones agree.
+    is lower than that of all but a share of ``false_rejects`` of the held-out URLs that rules accept. Null and empty
+    URLs score 0. Rows are judged one by one, so repeated ones agree.
     """
     url = pages[url_column].cast("string")
     host, path = split_url(url)
     judged = pages.select(pages[id_column].alias("page_id"), host.alias("host"), path.alias("path"),
                           fitting_rule(host, path, rules).alias("fits"), character_codes(url).alias("codes"))
-    labelled = judged.where("fits is not null").select("codes", (F.col("fits.verdict") == "allow").alias("accepted"))
-    ratios = fit_log_ratio(labelled).scalar()
+    labelled = judged.where("fits is not null").select("codes", (F.col("fits.verdict") == "allow").alias("accepted"),
+                                                         (F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT)) == 0).alias("held_out"))
+    ratios = fit_log_ratio(labelled.where("not held_out")).scalar()
 
     def scored(urls: DataFrame) -> DataFrame:
         return urls.withColumn("ratios", ratios).withColumn(
             "score", mean_log_ratio(F.col("codes"), F.col("ratios"))).drop("codes", "ratios")
 
-    least = scored(labelled.where("accepted")).agg(
+    least = scored(labelled.where("accepted and held_out")).agg(
         F.least(F.percentile_approx("score", false_rejects), F.lit(0.0))).scalar()
     own = F.when(F.col("score") < least, "block").otherwise("allow")
     return scored(judged).select("page_id", "host", "path", F.col("fits.rule").alias("rule"),

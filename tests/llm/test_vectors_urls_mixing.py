@@ -69,3 +69,15 @@ def test_mixture_keeps_every_document(spark):
     first = [r.source for r in got if r.slot < 60]
     assert abs(first.count(None) / len(first) - 0.75) < 0.05  # "small" has no text and runs out at once
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_url_model_does_not_judge_by_the_last_part_of_the_host(spark):
+    rows = [(i, f"http://site{i % 9}.org/en/{i}") for i in range(300)] + [(i, f"http://site{i % 9}.com/de/{i}") for i in range(300, 400)]
+    rows += [(1000 + i, f"http://site{i % 9}.{end}/{lang}/{i}") for i, (end, lang) in enumerate(
+        [("com", "en"), ("net", "en"), ("net", "de")] * 20)]
+    pages = spark.createDataFrame(rows + [(2000, None), (2001, "")], "page_id long, url string")
+    got = urls.judge_urls(pages).where("rule is null").collect()
+    assert len(got) == 62
+    for row in got:
+        assert row.verdict == ("block" if row.path.startswith("/de/") else "allow")
+    assert urls.judge_urls(pages.limit(0)).count() == 0
