@@ -53,6 +53,19 @@ def _transitions(data: np.ndarray) -> np.ndarray:
     return np.bincount(codes[:-1] * SIZE + codes[1:], minlength=SIZE * SIZE)
 
 
+def _text_transitions(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Character pairs of texts laid end to end; ``borders`` are the places where texts start or end."""
+    totals = np.zeros(SIZE * SIZE, np.int64)
+    for at in range(0, len(data), 1 << 20):
+        codes = CODES[data[at:at + (1 << 20) + 1]]
+        totals += np.bincount(codes[:-1] * SIZE + codes[1:], minlength=SIZE * SIZE)
+    borders = np.unique(borders)
+    last, first = CODES[data[borders[borders > 0] - 1]], CODES[data[borders[borders < len(data)]]]
+    inner = borders[(borders > 0) & (borders < len(data))]
+    across = CODES[data[inner - 1]] * SIZE + CODES[data[inner]]
+    return totals + np.bincount(np.concatenate([last * SIZE, first]), minlength=SIZE * SIZE) - np.bincount(across, minlength=SIZE * SIZE)
+
+
 def _counted(totals: np.ndarray) -> pa.RecordBatch:
     label, pair = np.nonzero(totals)
     return pa.record_batch({"random": pa.array(label == 1), "pair": pa.array(pair, pa.int32()),
@@ -60,24 +73,23 @@ def _counted(totals: np.ndarray) -> pa.RecordBatch:
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("random", "pair").agg(F.sum("n").alias("n"))
+    return counts.groupBy("random", "pair").agg(F.greatest(F.sum("n"), F.lit(0)).alias("n"))
 
 
 def corpus_transitions(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Character pairs of a corpus: values of known secrets against all other text."""
+    """Character pairs of a corpus: values of known secrets against all other text. The counts do not
+    depend on how the rows are dealt to tasks."""
     ship_code_by_value()
 
     def count(batches):
         totals = np.zeros((2, SIZE * SIZE), np.int64)
         for batch in batches:
-            data, _ = utf8_bytes(batch["text"])
-            for at in range(0, len(data), 1 << 20):
-                totals[0] += _transitions(data[at:at + (1 << 20)])
+            totals[0] += _text_transitions(*utf8_bytes(batch["text"]))
             for text in batch["text"]:
                 for *_, value in known_spans(text.as_py() or ""):
                     pairs = _transitions(np.frombuffer(value.encode(), np.uint8))
                     totals += np.array([-pairs, pairs])
-        yield _counted(totals.clip(0))
+        yield _counted(totals)
 
     texts = docs.select(docs[text_column].cast("string").alias("text"))
     return _summed(texts.mapInArrow(count, "random boolean, pair int, n long"))

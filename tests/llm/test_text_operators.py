@@ -168,6 +168,19 @@ def test_secrets(spark):
                    6: [("random", 4, 28)], 7: []}
 
 
+def test_secret_models_do_not_depend_on_partitions(spark):
+    # The credentials are made up for the test.
+    texts = [None, "", "a", "password=abcdefgh12", "é", "no secret here", "x" * 1500000 + "yz", "token: 'Zz09Zz09Zz09'", "end"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = [{(r.random, r.pair): r.n for r in secrets.corpus_transitions(docs.repartition(n)).collect() if r.n} for n in (1, 2, 9)]
+    assert counts[0] == counts[1] == counts[2]
+    x, y, z, a = (secrets.ALPHABET.index(c) + 1 for c in "xyza")
+    size = secrets.SIZE
+    assert counts[0][False, x * size + x] == 3 * 1499999 and counts[0][False, y * size + z] == counts[0][False, z * size] == 3
+    assert (False, a * size + x) not in counts[0]
+    assert secrets.corpus_transitions(docs.limit(0)).where("n > 0").count() == 0
+
+
 def test_toxicity_learns_from_positive_and_unlabelled_text(spark):
     # Made up for the test: "grobnar" marks a toxic text.
     random.seed(2)
