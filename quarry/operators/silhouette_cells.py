@@ -9,12 +9,12 @@ tolerance. The number of cells depends on the tolerance and the shape of the dat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import col_of
@@ -110,6 +110,43 @@ def silhouettes(own: np.ndarray, means: np.ndarray, errors: np.ndarray) -> tuple
     return s, np.maximum(best - s, s - worst)
 
 
+def scored_points(rows: DataFrame, cells: dict[int, np.ndarray], k: int) -> DataFrame:
+    """``id, cluster_id, s, error`` of rows with ``id``, ``cluster`` and coordinates ``p0, p1, ...``."""
+    ship_code_by_value()
+    axes = [c for c in rows.columns if c not in ("id", "cluster")]
+    shared = rows.sparkSession.sparkContext.broadcast(cells)
+
+    def score(batches):
+        for batch in batches:
+            places = np.stack([batch[axis].to_numpy() for axis in axes], axis=1)
+            means, errors = np.zeros((len(places), k)), np.zeros((len(places), k))
+            for cluster, members in shared.value.items():
+                means[:, cluster], errors[:, cluster] = mean_distances(places, members)
+            s, error = silhouettes(batch["cluster"].to_numpy(), means, errors)
+            yield pa.record_batch({"id": batch["id"], "cluster_id": batch["cluster"], "s": pa.array(s), "error": pa.array(error)})
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(score, f"id {kind}, cluster_id int, s double, error double")
+
+
+def sample_silhouettes(spark: SparkSession, cells: Callable[[float], dict[int, np.ndarray]], places: np.ndarray,
+                       own: np.ndarray, k: int, tolerance: float, share: float = SHARE) -> tuple[float, float, float, float]:
+    """Mean and variance of the silhouettes of a sample, the mean of their error bounds and that of their squares.
+
+    ``cells`` gives the cells of all points for a share, ``places`` and ``own`` are the sample's positions and
+    clusters. The mean error is at most ``tolerance``.
+    """
+    sample = spark.createDataFrame(pa.table({
+        "id": np.arange(len(own)), "cluster": own.astype(np.int32), **{f"p{i}": axis for i, axis in enumerate(places.T)}}))
+    sample = sample.repartition(spark.sparkContext.defaultParallelism)
+    while True:
+        found = scored_points(sample, cells(share), k).agg(
+            F.avg("s"), F.var_samp("s"), F.avg("error"), F.avg(F.col("error") ** 2)).first()
+        if found[2] <= tolerance:
+            return found[0], found[1] or 0.0, found[2], found[3]
+        share /= 4
+
+
 def silhouette_all_points(points: DataFrame, k: int, features: Sequence[str] = ("f0", "f1"),
                           id_col: str = "line_id", tolerance: float = 0.01, share: float = SHARE) -> DataFrame:
     """``id, cluster_id, s, error``: the silhouette of every point and a bound on its error, at most ``tolerance``.
@@ -120,26 +157,13 @@ def silhouette_all_points(points: DataFrame, k: int, features: Sequence[str] = (
     if k < 2:
         raise ValueError("the silhouette needs at least two clusters")
     spark = points.sparkSession
-    ship_code_by_value()
     axes = [f"p{i}" for i in range(len(features))]
     rows = points.select(F.col(id_col).alias("id"), F.col("cluster_id").cast("int").alias("cluster"), *[
         col_of(c).cast("double").alias(axis) for c, axis in zip(features, axes)]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         while True:
-            cells = spark.sparkContext.broadcast(cluster_cells(rows.select("cluster", *axes), share))
-
-            def score(batches):
-                for batch in batches:
-                    places = np.stack([batch[axis].to_numpy() for axis in axes], axis=1)
-                    means, errors = np.zeros((len(places), k)), np.zeros((len(places), k))
-                    for cluster, members in cells.value.items():
-                        means[:, cluster], errors[:, cluster] = mean_distances(places, members)
-                    s, error = silhouettes(batch["cluster"].to_numpy(), means, errors)
-                    yield pa.record_batch({"id": batch["id"], "cluster_id": batch["cluster"], "s": pa.array(s), "error": pa.array(error)})
-
             path = scratch_path(spark, "silhouettes")
-            kind = rows.schema["id"].dataType.simpleString()
-            rows.mapInArrow(score, f"id {kind}, cluster_id int, s double, error double").write.parquet(path)
+            scored_points(rows, cluster_cells(rows.select("cluster", *axes), share), k).write.parquet(path)
             scored = spark.read.parquet(path)
             if (scored.agg(F.max("error")).first()[0] or 0.0) <= tolerance:
                 return scored.withColumnRenamed("id", id_col)

@@ -113,9 +113,9 @@ def silhouette_score_sampled_query(spark: SparkSession, tables_dir: str,
     """Mean silhouette of all normalised valid lines under the fixed centres, estimated
     within 0.01 with probability 0.99.
 
-    A seeded sample of probes is scored exactly against every point, so the cost grows with
-    the table times the (fixed) probe count, never with its square; where the table holds no
-    more points than the sample, the result is exact.
+    A seeded sample of probes is scored against cells that hold every point, so the distances
+    computed do not grow with the table; where it holds no more points than the sample, the
+    result is exact.
     """
     return silhouette_score_sampled_bounds_query(spark, tables_dir, probes, seed).select("n", "silhouette")
 

@@ -134,6 +134,18 @@ def test_estimate_reports_probes_and_a_bound_within_tolerance(spark, sf001):
     assert strict.probes == total and strict.silhouette == pytest.approx(exact.silhouette)
 
 
+def test_estimate_does_not_compare_probes_with_every_point(spark, monkeypatch):
+    rows = spark.range(4000).select(
+        F.col("id").alias("line_id"), (F.rand(1) ** 3).alias("f0"), F.rand(2).alias("f1"))
+    points = cl.nearest_centre(rows, cl.FIXED_CENTRES).persist()
+    exact = cl.estimate_silhouette(points, 3, probes=4000).first()
+    assert exact.half_width == 0
+    monkeypatch.setattr(cl, "probe_distance_sums", None)
+    got = cl.estimate_silhouette(points, 3, probes=1500, tolerance=0.1).first()
+    assert (got.n, got.probes) == (4000, 1500)
+    assert abs(got.silhouette - exact.silhouette) <= got.half_width <= 0.1
+
+
 def test_probe_sums_equal_brute_force(spark):
     import numpy as np
 
