@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.streaming.arrivals import limit_batches
+
 
 def store_model(model, model_dir: str) -> None:
     """Save a fitted pipeline. Fails if the folder already holds one."""
@@ -42,9 +44,7 @@ def start_exam_scores(spark: SparkSession, source_dir: str, schema: StructType,
     """
     from pyspark.ml import PipelineModel
 
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = limit_batches(spark.readStream.schema(schema), max_files_per_trigger)
     scores = score_exams(reader.parquet(source_dir), PipelineModel.load(model_dir))
     writer = scores.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from quarry.operators import bands
 from quarry.sources import images
+from quarry.streaming.arrivals import limit_batches
 
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
@@ -27,9 +28,7 @@ def start_relief_stream(spark: SparkSession, source_dir: str, checkpoint_dir: st
     after the restart and overwrites its own folder, so no picture is written twice.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(source_dir)
+    files = limit_batches(reader, max_files_per_trigger).load(source_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bands.relief_files(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")

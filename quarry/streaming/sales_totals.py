@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.operators.tabular import SUM_KEYS
+from quarry.streaming.arrivals import limit_batches
 
 #: Columns of the list of versions.
 VERSION = "batch long, folder string"
@@ -31,9 +32,7 @@ def start_sales_totals(spark: SparkSession, source_dir: str, schema: StructType,
     reader takes the newest version listed, so it finds a whole table at any moment, also while a
     batch is written or after it was cut short. Older versions stay until someone removes them.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = limit_batches(spark.readStream.schema(schema), max_files_per_trigger)
     totals = sales_totals(reader.parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import raster
 from quarry.sources import images
-from quarry.streaming import relief_images, sales_totals
+from quarry.streaming import arrivals, relief_images, sales_totals
 from tests.bitmaps import encode_bmp
 
 SALES = "sale_id long, tax_class string, zip_code int, sale_price long"
@@ -56,3 +56,16 @@ def test_relief_stream_processes_each_file_once(spark, scratch):
     files = spark.read.format("binaryFile").load(source).filter(F.col("path").endswith("a.bmp"))
     expected = raster.relief(images.decode_pixels(files), key="path").select("x", "y", "r", "g", "b")
     assert names.filter("name = 'a.bmp'").drop("name").exceptAll(expected).count() == 0
+
+
+def test_bytes_set_the_batch(spark, scratch, monkeypatch):
+    source, ckpt, out = (os.path.join(scratch, n) for n in ("in", "ckpt", "out"))
+    os.makedirs(source)
+    picture = encode_bmp([[(x, y, 0) for x in range(8)] for y in range(8)])
+    for i in range(6):
+        with open(os.path.join(source, f"{i}.bmp"), "wb") as f:
+            f.write(picture)
+    monkeypatch.setattr(arrivals, "BATCH_BYTES", 3 * len(picture))
+    relief_images.start_relief_stream(spark, source, ckpt, out).awaitTermination()
+    assert sorted(n for n in os.listdir(out) if n.startswith("batch")) == ["batch=0", "batch=1"]
+    assert relief_images.read_relief_results(spark, out).count() == 6 * 16
