@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as cl
+from quarry.operators import silhouette_cells
 from quarry.plans import labs
 from quarry.sources import lab_lines
 from tests.conftest import assert_same_rows, canon, duck_rows
@@ -146,6 +147,17 @@ def test_estimate_does_not_compare_probes_with_every_point(spark, monkeypatch):
     assert abs(got.silhouette - exact.silhouette) <= got.half_width <= 0.1
 
 
+def test_both_rounds_of_the_estimate_share_their_cells(spark, monkeypatch):
+    rows = spark.range(4000).select(F.col("id").alias("line_id"), F.rand(1).alias("f0"), F.rand(2).alias("f1"))
+    points = cl.nearest_centre(rows, cl.FIXED_CENTRES).persist()
+    exact = cl.silhouette_score(cl.silhouette_points(points, 3)).first().silhouette
+    built, build = [], silhouette_cells.cluster_cells
+    monkeypatch.setattr(silhouette_cells, "cluster_cells", lambda *args: built.append(1) or build(*args))
+    got = cl.estimate_silhouette(points, 3, probes=100, tolerance=0.2).first()
+    assert 100 < got.probes < 4000 and len(built) == 1
+    assert abs(got.silhouette - exact) <= got.half_width <= 0.2
+
+
 def test_probe_sums_equal_brute_force(spark):
     import numpy as np
 
