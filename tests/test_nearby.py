@@ -44,3 +44,27 @@ def test_comparables_anywhere_on_earth(spark, monkeypatch, centre):
         expected.append((sale, len(near), float(statistics.median(near)) if near else None))
     assert sum(row[1] for row in expected) > 0
     assert_same_rows(nearby.comparable_sales(spark.createDataFrame(rows, SALES)), expected)
+
+
+def test_close_sales_share_their_comparables(monkeypatch):
+    random = np.random.default_rng(3)
+    angle, year = 500 / nearby.EARTH_RADIUS, 365 * nearby.DAY
+    longest = 4 * math.sin(angle / 2) ** 2
+    compared, merge = [], nearby._merged_medians
+    monkeypatch.setattr(nearby, "PAIRS", 20_000)
+    monkeypatch.setattr(nearby, "_merged_medians", lambda own, when, open_, *rest: compared.append(
+        len(when) * len(open_[-1])) or merge(own, when, open_, *rest))
+
+    def sales(count):
+        lat, lon = 0.5 + random.uniform(-1, 1, count) * angle, random.uniform(-1, 1, count) * angle
+        places = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+        return places, random.integers(0, 2 * year, count)
+
+    (places, at), (others, times) = sales(3000), sales(6000)
+    prices = np.sort(random.integers(1, 500, 6000))
+    counts, medians = nearby._medians(places, at, (*others, times, prices), longest, year)
+    for i in range(0, 3000, 10):
+        near = prices[(((others - places[:, i, None]) ** 2).sum(axis=0) <= longest) & (times < at[i]) & (times >= at[i] - year)]
+        assert counts[i] == len(near) and (not len(near) or medians[i] == np.median(near))
+    # each sale has about 3,000 sales in the year before within the same square kilometre
+    assert sum(compared) < 0.5 * 3000 * 3000
