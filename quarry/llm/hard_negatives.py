hard_negatives: score anchors in groups

Symptom: Searching a tile took one pass over its vectors for every anchor, and most of the CPU time went into Python.
Evidence: Where similar vectors are not very close, the sorted coordinate lists leave nearly every row. Each anchor then copied these rows and scored them alone: 570 of 796 CPU seconds per GB were Python, on 51,282 vectors.
Fix: Groups of 32 anchors look up their rows in the lists and score them in one matrix product. Lookups stop once a group has found every row of a bucket, and rows are ranked once for all score bands.
Effect: at 0.6 GB of input CPU 182 -> 179 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3208 -> 894 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 288 -> 46 s, peak JVM execution memory of a task 147 -> 147 MB; with hot keys, at 0.6 GB of input CPU 194 -> 168 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -3,12 +3,14 @@
 Candidates are dealt into tiles, and each tile sorts its vectors into buckets by length. A bucket keeps
 a sorted list of every coordinate of its unit vectors. The score that an anchor still has to reach
 gives the angle, and so the values that each coordinate can take. An anchor looks up the ranges of its
-few largest coordinates, intersects the rows found, and scores only these exactly.
+few largest coordinates and intersects the rows found. Only these are scored exactly, for a group of
+anchors at a time.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ LOWEST, HIGHEST = 50, 95
 SCALE = 256
 #: Candidates of one tile, anchors that visit it together, and vectors of one length bucket.
 TILE_ROWS, BLOCK_ROWS, BUCKET_ROWS = 200_000, 50_000, 2000
+#: Anchors that score the rows they found in one matrix product.
+GROUP_ROWS = 32
 LEAST_TILES = 8
 #: Coordinates whose ranges are looked up.
 FOCUS = 3
@@ -71,6 +75,32 @@ class Bucket:
                 rows = rows[(value >= other[4]) & (value <= other[5])]
         return rows
 
+    def any_candidates(self, units: np.ndarray, focus: np.ndarray, goals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Rows that can reach the goal of at least one anchor. ``bounds`` are the highest scores that lengths allow."""
+        found = np.zeros(len(self.ids), bool)
+        for unit, at, goal, bound in zip(units, focus, goals, bounds):
+            if goal <= 0:
+                found[:] = True
+            else:
+                found[self.candidates(unit, at, min(1.0, goal / bound * (1 - 1e-12)))] = True
+            if found.all():
+                break
+        return np.flatnonzero(found)
+
+
+def keep_best(best: list, least: list, bands: list, rows: list, count: int) -> None:
+    """Add rows to an anchor's best ones of every band, and raise the score that a band still asks for.
+
+    Rows are pairs of a negated score and an id, in order.
+    """
+    for band, limits in enumerate(bands):
+        first = bisect_left(rows, (-limits["high"],))
+        new = [row for row in rows[first:first + count] if -row[0] >= least[band]]
+        if new:
+            best[band] = sorted(best[band] + new)[:count]
+            if len(best[band]) == count:
+                least[band] = max(least[band], -best[band][-1][0])
+
 
 def best_in_tile(tile: pa.Table, anchors: pa.Table, same_label: bool, count: int) -> pa.Table:
     """For every anchor and band, the ``count`` best rows of the tile whose score lies in the band.
@@ -90,33 +120,33 @@ def best_in_tile(tile: pa.Table, anchors: pa.Table, same_label: bool, count: int
     focus = np.argsort(-np.abs(unit), axis=1)[:, :FOCUS]
     anchor_ids, anchor_labels, bands = anchors["id"].to_numpy(), anchors["label"].to_numpy(), anchors["bands"].to_pylist()
     found = []
-    for i in range(len(anchors)):
-        best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in bands[i]]
-        least = [band["low"] for band in bands[i]]
+    for start in range(0, len(anchors), GROUP_ROWS):
+        group = np.arange(start, min(start + GROUP_ROWS, len(anchors)))
+        best = {i: [[] for _ in bands[i]] for i in group}
+        least = {i: [band["low"] for band in bands[i]] for i in group}
         for bucket in buckets:
-            goal = min(least)
-            bound = reach[i] * bucket.longest
-            if goal > bound * (1 + 1e-12):
+            goals = np.array([min(least[i]) for i in group])
+            bounds = reach[group] * bucket.longest
+            near = goals <= bounds * (1 + 1e-12)
+            group, goals, bounds = group[near], goals[near], bounds[near]
+            if not len(group):
                 break  # the following buckets are shorter still
-            rows = bucket.candidates(unit[i], focus[i], min(1.0, goal / bound * (1 - 1e-12))) if goal > 0 else np.arange(len(bucket.ids))
-            rows = rows[((bucket.labels[rows] == anchor_labels[i]) == same_label) & (bucket.ids[rows] != anchor_ids[i])]
-            if not len(rows):
-                continue
+            rows = bucket.any_candidates(unit[group], focus[group], goals, bounds)
             if exact:
-                score = (bucket.vectors[rows] @ wanted[i]).astype(np.int64)
+                scores = (wanted[group] @ bucket.vectors[rows].T).astype(np.int64)
             else:
-                score = bucket.vectors[rows].astype(np.int64) @ wanted[i].astype(np.int64)
-            for band, limits in enumerate(bands[i]):
-                fit = (score >= least[band]) & (score <= limits["high"])
-                if fit.any():
-                    scores = np.concatenate([best[band][0], score[fit]])
-                    names = np.concatenate([best[band][1], bucket.ids[rows[fit]]])
-                    top = np.lexsort([names, -scores])[:count]
-                    best[band] = scores[top], names[top]
-                    if len(top) == count:
-                        least[band] = max(least[band], int(scores[top[-1]]))
-        for band, (scores, names) in enumerate(best):
-            found += [(anchor_ids[i], band, name, score) for name, score in zip(names.tolist(), scores.tolist())]
+                scores = wanted[group].astype(np.int64) @ bucket.vectors[rows].astype(np.int64).T
+            fit = (bucket.labels[rows] == anchor_labels[group][:, None]) == same_label
+            fit &= (bucket.ids[rows] != anchor_ids[group][:, None]) & (scores >= goals[:, None])
+            who, at = np.nonzero(fit)
+            names, score = bucket.ids[rows[at]], scores[who, at]
+            first_best = np.lexsort([names, -score, who])
+            ranked = list(zip((-score[first_best]).tolist(), names[first_best].tolist()))
+            cuts = np.searchsorted(who, np.arange(len(group) + 1)).tolist()
+            for i, first, last in zip(group, cuts[:-1], cuts[1:]):
+                if first < last:
+                    keep_best(best[i], least[i], bands[i], ranked[first:last], count)
+        found += [(anchor_ids[i], band, name, -score) for i in best for band, top in enumerate(best[i]) for score, name in top]
     columns = list(zip(*found)) or [[], [], [], []]
     return pa.table({"anchor_id": pa.array(columns[0], pa.int64()), "band": pa.array(columns[1], pa.int32()),
                      "id": pa.array(columns[2], pa.int64()), "score": pa.array(columns[3], pa.int64())})

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,29 @@ def test_coordinate_ranges_keep_every_row_within_the_angle():
             assert cosine < 0.9 or len(rows) < 100
 
 
+@pytest.mark.parametrize("scale", [1, 10 ** 7])  # sums of the larger numbers are not exact as doubles
+@pytest.mark.parametrize("same_label", [True, False])
+def test_anchors_look_up_rows_only_until_every_row_is_found(monkeypatch, scale, same_label):
+    asked = []
+    look_up = hard_negatives.Bucket.candidates
+    monkeypatch.setattr(hard_negatives.Bucket, "candidates", lambda *given: asked.append(1) or look_up(*given))
+    monkeypatch.setattr(hard_negatives, "GROUP_ROWS", 16)
+    vectors = np.random.default_rng(7).integers(-30, 30, size=(200, 6)) * scale
+    rows = [{"id": i, "label": i % 3, "vector": v.astype(float).tolist()} for i, v in enumerate(vectors)]
+    bands = [(scale ** 2, 10 ** 3 * scale ** 2), (5 * scale ** 2, 2 ** 62)]
+    anchors = [row | {"bands": [{"low": low, "high": high} for low, high in bands]} for row in rows[:40]]
+    got = hard_negatives.best_in_tile(pa.Table.from_pylist(rows), pa.Table.from_pylist(anchors), same_label, 4)
+
+    wanted = set()
+    for i in range(40):
+        scores = [(-sum(a * b for a, b in zip(vectors[i].tolist(), v.tolist())), j) for j, v in enumerate(vectors)
+                  if j != i and (j % 3 == i % 3) == same_label]
+        for band, (low, high) in enumerate(bands):
+            wanted |= {(i, band, j, -s) for s, j in sorted(x for x in scores if low <= -x[0] <= high)[:4]}
+    assert {tuple(row.values()) for row in got.to_pylist()} == wanted
+    assert 0 < len(asked) < 40
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert hard_negatives.hard_negatives(none, F.col("id") % 5 == 0).count() == 0
