image_convolve_normalized: shuffle pixels once, in tiles

Symptom: The normalised emboss shuffled every pixel twice, the second time with nine partial sums in each row.
Evidence: 1,231,699 pixels wrote 31 MB before the row pass and 52 MB before the column pass, because one was dealt by row and the other by column.
Fix: Pixels are dealt once into tiles of 60 x 60, with the pixels that border on a tile. Both passes are windows over the same order of a tile, so there is one shuffle and one sort. Emboss before a downscale keeps its two shuffles, as the downscale reuses the second.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 445 -> 283 s, shuffle 0.97 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 1715 -> 698 s, shuffle 5.62 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 268 -> 436 MB; with hot keys, at 1 GB of input CPU 433 -> 251 s, shuffle 1.00 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -5,6 +5,8 @@ picture into one task: a row pass is a window over ``(key, y)`` ordered by ``x``
 pass is a window over ``(key, x div 2)`` ordered by ``(x, y)``, so a very large picture spreads
 over as many tasks as it has rows or column pairs. The column-pass partitioning is reused by
 the 2x2 downscale that follows it, so emboss + downscale costs two shuffles in total.
+Where no downscale follows, pixels can be dealt into square tiles instead, together with the pixels
+that border on a tile. Both passes then stay inside a tile, which takes one shuffle and one sort.
 
 Neighbour values come from ``lag``/``lead`` guarded by the neighbour's coordinate, so a missing
 pixel is treated like one outside the picture rather than shifting its neighbours.
@@ -35,6 +37,11 @@ WHITE_LEVEL = 200
 #: Erosion radius: the neighbourhood is (2r + 1) x (2r + 1).
 EROSION_RADIUS = 2
 
+#: Side of the square tiles that pixels can be dealt into.
+TILE_SIDE = 60
+#: Difference between the numbers of a place and the one below it.
+ROW_STEP = 2 ** 32
+
 CHANNELS = ("r", "g", "b")
 DEFAULT_KEY = "image_id"
 
@@ -77,6 +84,27 @@ def quantize(df: DataFrame, key=DEFAULT_KEY) -> DataFrame:
 
 # --- neighbourhood passes ----------------------------------------------------------------
 
+def _tile(place: Column) -> Column:
+    return F.floor(place / TILE_SIDE).cast("int")
+
+
+def _in_tiles(df: DataFrame, key) -> DataFrame:
+    """Every pixel in its own tile (``_tx``, ``_ty``) and in those that it borders on, so that a tile
+    has all neighbours of its pixels. ``_at`` numbers the places of a picture row by row."""
+    def tiles(c):
+        return F.explode(F.array_distinct(F.array(_tile(F.col(c) - 1), _tile(F.col(c) + 1))))
+
+    copies = df.select(*_base(df, key), "x", "y", *CHANNELS, tiles("x").alias("_tx")).select("*", tiles("y").alias("_ty"))
+    # Pixels without a y are one row, in tiles of their own.
+    at = F.coalesce(F.col("y"), F.lit(0)) * F.lit(ROW_STEP) + F.col("x")
+    # Numbered after the shuffle, which then carries one column less.
+    return copies.repartition(*_keys(key), "_tx", "_ty").withColumn("_at", at)
+
+
+def _tile_window(key) -> Window:
+    return Window.partitionBy(*_keys(key), "_tx", "_ty").orderBy("_at")
+
+
 def _row_window(key) -> Window:
     return Window.partitionBy(*_keys(key), "y").orderBy("x")
 
@@ -85,12 +113,19 @@ def _column_window(key) -> Window:
     return Window.partitionBy(*_keys(key), "_xb").orderBy("x", "y")
 
 
-def _kernel_row_sums(df: DataFrame, kernel, key) -> DataFrame:
+def _kernel_row_sums(df: DataFrame, kernel, key, tiled: bool) -> DataFrame:
     """Row pass: for each channel and kernel row, the weighted sum of the in-bounds pixels
     to the left, at and to the right of every pixel (``_R{dy}_{c}``)."""
-    w = _row_window(key)
-    left_ok = F.lag("x", 1).over(w) == F.col("x") - 1
-    right_ok = F.lead("x", 1).over(w) == F.col("x") + 1
+    extra = [F.expr("x div 2").cast("int").alias("_xb")]
+    if tiled:
+        df, w, at = _in_tiles(df, key), _tile_window(key), F.col("_at")
+        before, after = F.lag("_at", 1).over(w), F.lead("_at", 1).over(w)
+        left_ok, right_ok = before == at - 1, after == at + 1
+        extra += ["_tx", "_ty", "_at", before.eqNullSafe(at).alias("_repeats"), after.eqNullSafe(at).alias("_repeated")]
+    else:
+        w = _row_window(key)
+        left_ok = F.lag("x", 1).over(w) == F.col("x") - 1
+        right_ok = F.lead("x", 1).over(w) == F.col("x") + 1
     cols = []
     for c in CHANNELS:
         left = F.when(left_ok, F.lag(c, 1).over(w)).otherwise(F.lit(0))
@@ -100,22 +135,32 @@ def _kernel_row_sums(df: DataFrame, kernel, key) -> DataFrame:
             total = (F.lit(weights[0]) * left + F.lit(weights[1]) * F.col(c)
                      + F.lit(weights[2]) * right)
             cols.append(total.alias(f"_R{dy + 1}_{c}"))
-    return df.select(*_base(df, key), "x", "y", *[F.col(c) for c in CHANNELS],
-                     F.expr("x div 2").cast("int").alias("_xb"), *cols)
-
-
-def _kernel_sums(df: DataFrame, kernel, key) -> DataFrame:
-    """Column pass: ``_S_{c}`` = sum over in-bounds taps of weight times level."""
-    rows = _kernel_row_sums(df, kernel, key)
-    w = _column_window(key)
-    up_ok = (F.lag("x", 1).over(w) == F.col("x")) & (F.lag("y", 1).over(w) == F.col("y") - 1)
-    down_ok = (F.lead("x", 1).over(w) == F.col("x")) & (F.lead("y", 1).over(w) == F.col("y") + 1)
+    return df.select(*_base(df, key), "x", "y", *[F.col(c) for c in CHANNELS], *extra, *cols)
+
+
+def _kernel_sums(df: DataFrame, kernel, key, tiled: bool = False) -> DataFrame:
+    """Column pass: ``_S_{c}`` = sum over in-bounds taps of weight times level.
+
+    Where a pixel is repeated, only its first row meets the pixel above and only its last the one below."""
+    rows = _kernel_row_sums(df, kernel, key, tiled)
+    if tiled:
+        above, below = (_tile_window(key).rangeBetween(step, step) for step in (-ROW_STEP, ROW_STEP))
+        up_ok = F.last("_at").over(above).isNotNull() & ~F.col("_repeats")
+        down_ok = F.first("_at").over(below).isNotNull() & ~F.col("_repeated")
+    else:
+        w = _column_window(key)
+        up_ok = (F.lag("x", 1).over(w) == F.col("x")) & (F.lag("y", 1).over(w) == F.col("y") - 1)
+        down_ok = (F.lead("x", 1).over(w) == F.col("x")) & (F.lead("y", 1).over(w) == F.col("y") + 1)
     sums = []
     for c in CHANNELS:
-        up = F.when(up_ok, F.lag(f"_R0_{c}", 1).over(w)).otherwise(F.lit(0))
-        down = F.when(down_ok, F.lead(f"_R2_{c}", 1).over(w)).otherwise(F.lit(0))
+        over = F.last(f"_R0_{c}").over(above) if tiled else F.lag(f"_R0_{c}", 1).over(w)
+        under = F.first(f"_R2_{c}").over(below) if tiled else F.lead(f"_R2_{c}", 1).over(w)
+        up, down = F.when(up_ok, over).otherwise(F.lit(0)), F.when(down_ok, under).otherwise(F.lit(0))
         sums.append((up + F.col(f"_R1_{c}") + down).alias(f"_S_{c}"))
-    return rows.select(*_base(rows, key), "x", "y", "_xb", *[F.col(c) for c in CHANNELS], *sums)
+    summed = rows.select("*", *sums)
+    if tiled:
+        summed = summed.where(_tile(F.col("x")).eqNullSafe(F.col("_tx")) & _tile(F.col("y")).eqNullSafe(F.col("_ty")))
+    return summed.select(*_base(rows, key), "x", "y", "_xb", *CHANNELS, *[f"_S_{c}" for c in CHANNELS])
 
 
 def in_bounds_weight(kernel=RELIEF_KERNEL) -> Column:
@@ -175,7 +220,7 @@ def _emboss_columns(df, kernel, padding, divisor, offset, key) -> DataFrame:
 def convolve_normalized(df: DataFrame, kernel=RELIEF_KERNEL, key=DEFAULT_KEY) -> DataFrame:
     """Normalised emboss on unit values: ``clamp(sum(w*v) / sum(w), 0, 1)`` over the in-bounds
     taps, the pixel's own value where the in-bounds weights sum to 0. Channels are doubles."""
-    sums = _kernel_sums(df, kernel, key)
+    sums = _kernel_sums(df, kernel, key, tiled=True)
     weight = in_bounds_weight(kernel)
     out = []
     for c in CHANNELS:

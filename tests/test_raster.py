@@ -7,6 +7,12 @@ from tests.conftest import assert_same_rows, duck_rows
 SCHEMA = "image_id long, width int, height int, x int, y int, r int, g int, b int"
 G = [[10, 20, 30, 40, 50], [15, 25, 35, 45, 55], [60, 50, 40, 30, 20], [5, 0, 90, 100, 7]]
 
+#: (y, x, level) of pixels that are missing neighbours, repeated, or without a place.
+ODD_ROWS = [
+    (0, 0, 10.2), (0, 1, 11.75), (0, 1, 2.5), (0, 1, 2.5), (0, 2, 10.0), (0, 3, 47.0), (1, 0,
+    21.5), (1, 1, 92.0), (1, 3, 0.0), (1, None, 7.0), (2, 0, 31.0), (2, 1, 0.0), (2, 2, 0.0),
+    (2, 3, 0.0), (2, 3, 9.0), (None, 0, 0.0), (None, 1, 10.0)]
+
 
 def picture(spark, matrix, image_id=1, partitions=3):
     h, w = len(matrix), len(matrix[0])
@@ -104,6 +110,23 @@ def test_pixel_queries_match_sql(spark, sf001, name, sql):
     assert_same_rows(df, duck_rows(sf001, sql))
 
 
+@pytest.mark.parametrize("side", [2, 3, 60])
+def test_neighbours_of_odd_rows(spark, monkeypatch, side):
+    monkeypatch.setattr(raster, "TILE_SIDE", side, raising=False)
+    places = [(x, y) for y in range(3) for x in range(4) if (x, y) != (2, 1)]  # one pixel is missing
+    places += [(1, 0), (1, 0), (3, 2)]  # repeated
+    places += [(0, None), (1, None), (None, 1)]
+    rows = [(None, 4, 3, x, y, *[10 * (x or 0) + 7 * (y or 0)] * 3) for x, y in places]
+    got = raster.convolve_normalized(spark.createDataFrame(rows, SCHEMA).repartition(1)).collect()
+    assert sorted(((r.y, r.x, None if r.r is None else round(r.r * 255, 2)) for r in got), key=str) == ODD_ROWS
+    assert all(r.image_id is None and r.r == r.g == r.b for r in got)
+
+
+def test_normalised_emboss_costs_one_shuffle(spark, sf001):
+    plan = pixels.image_convolve_normalized_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_relief_adds_no_shuffle_for_the_downscale(spark, sf001):
     plan = pixels.relief_chain_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
