image_convolve_normalized: compute the in-bounds weight once

Symptom: The last stage took 18 of about 20 CPU seconds for 1,231,699 pixels, though it only sorts, adds and divides.
Evidence: The kernel's in-bounds weight, seven conditions on a pixel's place, stood in the plan six times, twice for each channel.
Fix: The weight is a column of its own, computed once for each pixel.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 445 -> 283 s, shuffle 0.97 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 1715 -> 698 s, shuffle 5.62 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 268 -> 436 MB; with hot keys, at 1 GB of input CPU 433 -> 251 s, shuffle 1.00 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -220,8 +220,9 @@ def _emboss_columns(df, kernel, padding, divisor, offset, key) -> DataFrame:
 def convolve_normalized(df: DataFrame, kernel=RELIEF_KERNEL, key=DEFAULT_KEY) -> DataFrame:
     """Normalised emboss on unit values: ``clamp(sum(w*v) / sum(w), 0, 1)`` over the in-bounds
     taps, the pixel's own value where the in-bounds weights sum to 0. Channels are doubles."""
-    sums = _kernel_sums(df, kernel, key, tiled=True)
-    weight = in_bounds_weight(kernel)
+    # A column of its own, so that the long expression is not repeated for every channel.
+    sums = _kernel_sums(df, kernel, key, tiled=True).withColumn("_weight", in_bounds_weight(kernel))
+    weight = F.col("_weight")
     out = []
     for c in CHANNELS:
         e = F.when(weight == 0, F.col(c) / 255.0).otherwise(

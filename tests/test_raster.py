@@ -127,6 +127,11 @@ def test_normalised_emboss_costs_one_shuffle(spark, sf001):
     assert plan.count("Exchange") == 1
 
 
+def test_in_bounds_weight_is_computed_once_for_all_channels(spark):
+    plan = raster.convolve_normalized(picture(spark, G))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" < width#") == sum(weight != 0 for row in raster.RELIEF_KERNEL for weight in row)
+
+
 def test_relief_adds_no_shuffle_for_the_downscale(spark, sf001):
     plan = pixels.relief_chain_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
